@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import archive, records, serve, warehouse
+from .operators import archive, crawl, fetches, records, serve, warehouse
 from .runtime import Tables
 from .sources.envelopes import parse_envelopes, read_envelopes as _read_envelopes
 
@@ -164,3 +164,103 @@ def title_metrics_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 def pack_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.pack_envelopes(_warehouse(spark, base))
+
+
+# --- fetch log ------------------------------------------------------------
+
+
+def _story(spark: SparkSession, base: str) -> DataFrame:
+    return Tables(spark, base)("story_html")
+
+
+def page_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Author line and description of every successful page fetch."""
+    return fetches.page_metadata(_story(spark, base)).select("fetch_id", "url", "author", "description")
+
+
+def fetch_failure_report(spark: SparkSession, base: str) -> DataFrame:
+    return fetches.fetch_failure_report(_story(spark, base))
+
+
+def late_fetch_report(spark: SparkSession, base: str) -> DataFrame:
+    return fetches.late_fetch_report(_story(spark, base))
+
+
+def url_fetch_daily(spark: SparkSession, base: str) -> DataFrame:
+    return fetches.url_fetch_daily(_story(spark, base))
+
+
+def approx_fetch_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return fetches.fetch_delay_quantiles(_story(spark, base))
+
+
+def page_change_count(spark: SparkSession, base: str) -> DataFrame:
+    return fetches.page_change_count(_story(spark, base))
+
+
+def latest_page_per_url(spark: SparkSession, base: str) -> DataFrame:
+    """The latest successful page per story URL (see ``plans.maintain`` for the merged table)."""
+    return fetches.latest_page_per_url(fetches.page_metadata(_story(spark, base)))
+
+
+# --- crawl pages ----------------------------------------------------------
+
+
+def _crawl_inputs(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    return t("listing_html"), t("story_html"), t("crawls"), t("sites")
+
+
+def extract_anchors(spark: SparkSession, base: str) -> DataFrame:
+    """Every anchor of every stored listing page."""
+    return crawl.extract_anchors(Tables(spark, base)("listing_html"))
+
+
+def crawl_links(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered, deduplicated story links per crawl."""
+    listing, _, crawls, sites = _crawl_inputs(spark, base)
+    return crawl.crawl_links(crawl.raw_anchors(listing), crawl.crawl_info(crawls, sites))
+
+
+def fallback_usage(spark: SparkSession, base: str) -> DataFrame:
+    listing, _, crawls, sites = _crawl_inputs(spark, base)
+    info = crawl.crawl_info(crawls, sites)
+    return crawl.fallback_usage(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
+
+
+def enrich_links(spark: SparkSession, base: str) -> DataFrame:
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    info = crawl.crawl_info(crawls, sites)
+    links = crawl.crawl_links(crawl.raw_anchors(listing), info)
+    return crawl.enrich_links(links, info, fetches.page_metadata(story))
+
+
+def backfill_links(spark: SparkSession, base: str) -> DataFrame:
+    listing, _, crawls, sites = _crawl_inputs(spark, base)
+    info = crawl.crawl_info(crawls, sites)
+    return crawl.backfill_links(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
+
+
+def crawl_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """One envelope per crawl, without writing it."""
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    return crawl.crawl_envelopes(listing, story, crawls, sites)
+
+
+def author_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return crawl.author_coverage(crawl_envelopes(spark, base))
+
+
+def crawl_yield_report(spark: SparkSession, base: str) -> DataFrame:
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    return crawl.crawl_yield(listing, story, crawls, sites)
+
+
+def orphan_story_fetches(spark: SparkSession, base: str) -> DataFrame:
+    return crawl.orphan_fetches(_story(spark, base), crawl_links(spark, base))
+
+
+def story_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    listing, _, crawls, sites = _crawl_inputs(spark, base)
+    info = crawl.crawl_info(crawls, sites)
+    return crawl.story_first_last_seen(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
