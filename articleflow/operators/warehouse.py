@@ -20,12 +20,12 @@ from ..functions.text import PY_WHITESPACE, canonical_url, code_points, has_text
 
 WAREHOUSE_COLUMNS = ARTICLE_FIELDS + ("processed_at", "session_id", "timestamp", "articles_count")
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz")
+_EPOCH = _dt.datetime(1970, 1, 1).isoformat(sep=" ")
 
 
 def micros_desc(ts: Column) -> Column:
     """A sort key that orders timestamps latest first under ascending order."""
-    return F.timestamp_diff("MICROSECOND", ts, _EPOCH)
+    return F.timestamp_diff("MICROSECOND", ts, F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def known_author(c: Column | str = "author") -> Column:

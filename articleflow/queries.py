@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import archive, crawl, fetches, records, serve, warehouse
-from .runtime import Tables
+from .plans import crawl as crawl_plan
+from .plans import load, maintain
+from .plans.tables import VersionedTable
+from .runtime import Tables, new_run_dir
 from .sources.envelopes import parse_envelopes, read_envelopes as _read_envelopes
+from .sources.sinks import TableTarget, load_snapshot, save_snapshot, write_json_lines, write_table
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -264,3 +268,156 @@ def story_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
     return crawl.story_first_last_seen(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
+
+
+# --- loads, writes and maintained tables ----------------------------------
+
+# Watermark used by the incremental jobs when none is stored yet.
+INITIAL_WATERMARK = "2025-07-01 00:00:00"
+
+
+def _files_sites(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    return t("envelope_files"), t("sites")
+
+
+def load_articles(spark: SparkSession, base: str) -> DataFrame:
+    """Run the full load into a fresh target and return the rows it appended."""
+    files, sites = _files_sites(spark, base)
+    run = new_run_dir(spark, "load_articles")
+    target = TableTarget(path=f"{run}/warehouse")
+    load.load_articles(files, sites, target, quarantine_dir=f"{run}/quarantine")
+    return target.read(spark)
+
+
+def run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The metrics row of one full load."""
+    files, sites = _files_sites(spark, base)
+    run = new_run_dir(spark, "run_metrics")
+    report = load.load_articles(files, sites, TableTarget(path=f"{run}/warehouse"), quarantine_dir=f"{run}/quarantine")
+    return report.metrics_frame(spark)
+
+
+def load_articles_simple(spark: SparkSession, base: str) -> DataFrame:
+    """Append records with metrics only; return the rows written, read back."""
+    files, _ = _files_sites(spark, base)
+    target = TableTarget(path=f"{new_run_dir(spark, 'load_articles_simple')}/warehouse")
+    load.load_articles_simple(files, target)
+    return target.read(spark)
+
+
+def table_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of a copy of the warehouse before and after one appended load."""
+    files, sites = _files_sites(spark, base)
+    target = TableTarget(path=f"{new_run_dir(spark, 'table_count')}/warehouse")
+    before = write_table(_warehouse(spark, base), target, mode="replace")
+    report = load.load_articles(files, sites, target)
+    after = target.read(spark).count()
+    return spark.createDataFrame(
+        [(before, report.metrics["records_inserted"], after)], "rows_before long, rows_appended long, rows_after long"
+    )
+
+
+def write_table_modes(spark: SparkSession, base: str) -> DataFrame:
+    """Replace, then append, then a refused fail-mode write; the table read back."""
+    rows = transformed_articles(spark, base)
+    run = new_run_dir(spark, "write_table_modes")
+    ns = "articleflow_" + run.rsplit("-", 1)[-1]
+    target = TableTarget(table=f"{ns}.articles", location=f"{run}/articles")
+    rows = rows.persist()
+    try:
+        write_table(rows, target, mode="replace")
+        write_table(rows, target, mode="append")
+        try:
+            write_table(rows, target, mode="fail")
+        except Exception as exc:  # the fail mode must refuse an existing table
+            if "already exists" not in str(exc).lower() and "TABLE_OR_VIEW_ALREADY_EXISTS" not in str(exc):
+                raise
+        else:
+            raise RuntimeError("fail mode wrote to an existing table")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(f"{run}/articles")
+
+
+def write_table_batched(spark: SparkSession, base: str, batch_size: int = 500) -> DataFrame:
+    """Append the loaded rows in slices of at most ``batch_size``; the total written."""
+    rows = transformed_articles(spark, base)
+    target = TableTarget(path=f"{new_run_dir(spark, 'write_table_batched')}/warehouse")
+    n = write_table(rows, target, mode="append", batch_size=batch_size)
+    return spark.createDataFrame([(n,)], "rows_written long")
+
+
+def snapshot_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot the raw records with their schema and read the snapshot back."""
+    path = save_snapshot(unnest_articles(spark, base), new_run_dir(spark, "snapshots"), "raw_articles")
+    return load_snapshot(spark, path)
+
+
+def incremental_load_new_files(spark: SparkSession, base: str) -> DataFrame:
+    """Load files newer than the stored watermark whose session is not loaded yet."""
+    files, sites = _files_sites(spark, base)
+    run = new_run_dir(spark, "incremental_load")
+    batch, _ = load.load_new_files(
+        files, _warehouse(spark, base), sites, f"{run}/warehouse", f"{run}/state", INITIAL_WATERMARK
+    )
+    return spark.read.parquet(batch)
+
+
+def merge_articles_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge loaded rows into a copy of the warehouse keyed by session and URL."""
+    files, sites = _files_sites(spark, base)
+    run = new_run_dir(spark, "merge_articles")
+    table = VersionedTable(f"{run}/warehouse")
+    table.commit(_warehouse(spark, base))
+    load.merge_articles(table, files, sites, quarantine_dir=f"{run}/quarantine")
+    return table.read(spark)
+
+
+def dedup_warehouse_reruns(spark: SparkSession, base: str) -> DataFrame:
+    """Collapse rerun duplicates in a copy of the warehouse, replacing it."""
+    table = VersionedTable(f"{new_run_dir(spark, 'dedup_reruns')}/warehouse")
+    table.commit(_warehouse(spark, base))
+    maintain.dedup_reruns_in_place(spark, table)
+    return table.read(spark)
+
+
+def partitioned_warehouse_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export by source and scrape day, and read the export back."""
+    path = f"{new_run_dir(spark, 'warehouse_export')}/export"
+    wh = _warehouse(spark, base)
+    maintain.export_by_source_day(wh, path)
+    schema = wh.withColumn("day", warehouse.scrape_day()).schema
+    return spark.read.schema(schema).parquet(path).select(*warehouse.WAREHOUSE_COLUMNS, "day")
+
+
+def latest_page_table(spark: SparkSession, base: str) -> DataFrame:
+    """The latest-page table maintained by merge, built from the fetch log."""
+    table = VersionedTable(f"{new_run_dir(spark, 'latest_pages')}/pages")
+    maintain.merge_latest_pages(table, fetches.page_metadata(_story(spark, base)))
+    return table.read(spark)
+
+
+def crawl_to_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Write one JSON envelope per crawl with its author coverage; return the envelopes."""
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    env = crawl.crawl_envelopes(listing, story, crawls, sites)
+    result = crawl_plan.export_envelopes(env, new_run_dir(spark, "crawl_envelopes"))
+    return crawl_plan.read_envelope_lines(spark, result.envelopes_path)
+
+
+def write_envelopes_jsonl(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes written as JSON Lines and read back with the envelope schema."""
+    path = f"{new_run_dir(spark, 'envelopes_jsonl')}/envelopes"
+    write_json_lines(crawl_envelopes(spark, base).select(*crawl.ENVELOPE_COLUMNS), path)
+    return crawl_plan.read_envelope_lines(spark, path)
+
+
+def crawl_to_envelopes_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes of crawls started after the stored watermark."""
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    run = new_run_dir(spark, "crawl_envelopes_incremental")
+    batch, _ = crawl_plan.export_new_envelopes(
+        listing, story, crawls, sites, f"{run}/envelopes", f"{run}/state", INITIAL_WATERMARK
+    )
+    return crawl_plan.read_envelope_lines(spark, batch)
