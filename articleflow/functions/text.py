@@ -85,3 +85,22 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 def has_non_ascii(c: Column | str) -> Column:
     """True when the text holds a code point above U+007F."""
     return _col(c).rlike(r"[^\x{00}-\x{7F}]")
+
+
+_EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: Column | str) -> Column:
+    """A naive timestamp as the instant with the same wall-clock reading in UTC.
+
+    Event-time operators (watermarks, windows) need ``TIMESTAMP``; this
+    conversion is exact and ignores the session time zone, so hourly windows
+    stay aligned to the naive clock and no DST gap can shift a value.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(c: Column | str) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH_TEXT).cast("timestamp_ntz"))

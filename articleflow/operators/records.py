@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..contract import DEFAULT_CONTRACT, RECORD_FIELDS, ArticleContract
-from ..functions.text import PY_WHITESPACE, code_points, word_count
+from ..functions.text import PY_WHITESPACE, code_points, has_non_ascii, word_count
 from ..runtime import bounded_broadcast, run_clock
 from ..sources.envelopes import ENVELOPE, HEADER_ONLY, LIST, MALFORMED
 
@@ -302,3 +302,26 @@ def author_style_report(unnested: DataFrame) -> DataFrame:
         F.count_if(unspaced).alias("unspaced"),
         F.count_if(~F.coalesce(unknown | spaced | unspaced, F.lit(False))).alias("other"),
     )
+
+
+def title_metrics_by_source(rows: DataFrame) -> DataFrame:
+    """Per source of loaded rows: title length and word statistics."""
+    return rows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("title_length").cast("double").alias("avg_title_length"),
+        F.avg("title_word_count").cast("double").alias("avg_title_word_count"),
+        F.max("title_length").cast("long").alias("max_title_length"),
+        F.count_if(has_non_ascii("title")).alias("non_ascii_titles"),
+    )
+
+
+def title_length_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source: approximate 50th, 90th and 99th percentile of title length."""
+    q = F.percentile_approx("title_length", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "source",
+        "n",
+        F.col("_q")[0].cast("double").alias("p50"),
+        F.col("_q")[1].cast("double").alias("p90"),
+        F.col("_q")[2].cast("double").alias("p99"),
+    )

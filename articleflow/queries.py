@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import archive, crawl, fetches, records, serve, warehouse
+from .operators import archive, crawl, fetches, records, serve, similarity, warehouse
+from .operators import crawls as crawls_ops
 from .plans import crawl as crawl_plan
 from .plans import load, maintain
 from .plans.tables import VersionedTable
@@ -421,3 +422,35 @@ def crawl_to_envelopes_incremental(spark: SparkSession, base: str) -> DataFrame:
         listing, story, crawls, sites, f"{run}/envelopes", f"{run}/state", INITIAL_WATERMARK
     )
     return crawl_plan.read_envelope_lines(spark, batch)
+
+
+# --- crawl table, load rows and similarity --------------------------------
+
+
+def crawl_schedule_gaps(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return crawls_ops.crawl_schedule_gaps(t("crawls"), t("sites"))
+
+
+def session_id_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return crawls_ops.session_id_collisions(Tables(spark, base)("crawls"))
+
+
+def title_metrics_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: title length and word statistics of the rows a load produces."""
+    return records.title_metrics_by_source(transformed_articles(spark, base))
+
+
+def approx_title_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: approximate title-length percentiles of the rows a load produces."""
+    return records.title_length_quantiles(transformed_articles(spark, base))
+
+
+def near_duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of stories whose current titles share almost all words."""
+    return similarity.similar_pairs(warehouse.latest_story_version(_warehouse(spark, base)))
+
+
+def story_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Connected components of the near-duplicate title relation."""
+    return similarity.story_clusters(near_duplicate_titles(spark, base))
