@@ -20,6 +20,8 @@ from .plans.tables import VersionedTable
 from .runtime import Tables, new_run_dir
 from .sources.envelopes import parse_envelopes, read_envelopes as _read_envelopes
 from .sources.sinks import TableTarget, load_snapshot, save_snapshot, write_json_lines, write_table
+from .streaming import jobs as streams
+from .streaming.jobs import StreamPaths
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -454,3 +456,71 @@ def near_duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
 def story_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Connected components of the near-duplicate title relation."""
     return similarity.story_clusters(near_duplicate_titles(spark, base))
+
+
+# --- streaming jobs over the stored tables ----------------------------------
+
+
+def _stream_paths(spark: SparkSession, base: str, table: str, job: str, side: bool = False) -> StreamPaths:
+    run = new_run_dir(spark, job)
+    return StreamPaths(
+        source=Tables(spark, base).stream_source(table),
+        output=f"{run}/output",
+        checkpoint=f"{run}/checkpoint",
+        side_output=f"{run}/late" if side else None,
+    )
+
+
+def stream_dedup_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the fetch log and write each fetch once; the clean table read back."""
+    t = Tables(spark, base)
+    paths = _stream_paths(spark, base, "story_html", "stream_dedup_fetches")
+    streams.dedup_fetches(spark, paths, t("story_html").schema)
+    return streams.read_batches(spark, paths.output)
+
+
+def _windowed(spark: SparkSession, base: str, job: str, run, results, end_col: str) -> DataFrame:
+    t = Tables(spark, base)
+    paths = _stream_paths(spark, base, "story_html", job, side=True)
+    q = run(spark, paths, t("story_html").schema)
+    streams.close_bounded(
+        spark, streams.on_time_batch(t("story_html")), results, end_col, streams.last_watermark(q), paths.output
+    )
+    return streams.read_batches(spark, paths.output)
+
+
+def stream_fetch_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly per-host fetch counts from the fetch stream, late records set aside."""
+    return _windowed(spark, base, "stream_fetch_windows", streams.fetch_windows, streams.window_counts, "window_end")
+
+
+def stream_fetch_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Per-host activity sessions from the fetch stream, late records set aside."""
+    return _windowed(spark, base, "stream_fetch_sessions", streams.fetch_sessions, streams.session_counts, "session_end")
+
+
+def stream_latest_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Latest successful page per story URL, upserted as fetch records stream in."""
+    t = Tables(spark, base)
+    paths = _stream_paths(spark, base, "story_html", "stream_latest_pages")
+    streams.latest_pages(spark, paths, t("story_html").schema)
+    return VersionedTable(paths.output).read(spark)
+
+
+def stream_load_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Envelope files loaded as they arrive, with the full load's rules."""
+    t = Tables(spark, base)
+    paths = _stream_paths(spark, base, "envelope_files", "stream_load_envelopes")
+    run = paths.output.rsplit("/", 1)[0]
+    streams.load_envelopes(
+        spark, paths, t("envelope_files").schema, t("sites"), quarantine=f"{run}/quarantine", metrics=f"{run}/metrics"
+    )
+    return streams.read_batches(spark, paths.output)
+
+
+def stream_author_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Running per-source counts of loaded rows and known authors."""
+    t = Tables(spark, base)
+    paths = _stream_paths(spark, base, "envelope_files", "stream_author_coverage")
+    streams.author_coverage(spark, paths, t("envelope_files").schema, t("sites"))
+    return VersionedTable(paths.output).read(spark)

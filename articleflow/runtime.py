@@ -76,6 +76,15 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.base, f"{name}.parquet")
 
+    def stream_source(self, name: str) -> str:
+        """A path a file stream can read the stored table from.
+
+        A file stream source lists a folder or a glob; a table stored as a
+        single file is named through a glob that matches exactly that file.
+        """
+        p = self.path(name)
+        return p if os.path.isdir(p) else p[:-1] + "[" + p[-1] + "]"
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
