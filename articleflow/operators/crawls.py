@@ -67,3 +67,23 @@ def session_id_collisions(crawls: DataFrame) -> DataFrame:
 def sites_lookup(sites: DataFrame) -> DataFrame:
     """The site table, broadcast when its size is proven small."""
     return bounded_broadcast(sites, max_rows=100_000)
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+
+SESSION_ID_COLLISIONS_SQL = """
+SELECT session_id, COUNT(*) AS crawls, list_sort(list(crawl_id)) AS crawl_ids, COUNT(DISTINCT site_id) AS sites,
+       MIN(started_at) AS first_started_at, MAX(started_at) AS last_started_at
+FROM crawls GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+CRAWL_SCHEDULE_GAPS_SQL = """
+WITH g AS (
+  SELECT site_id, started_at, finished_at,
+         (epoch_us(started_at) - epoch_us(lag(started_at) OVER (PARTITION BY site_id ORDER BY started_at))) / 1e6 AS gap
+  FROM crawls)
+SELECT s.site_id, s.site_name, COUNT(g.site_id) AS crawls, MIN(g.started_at) AS first_started_at,
+       MAX(g.started_at) AS last_started_at, MAX(g.gap) AS max_gap_seconds,
+       COUNT(g.site_id) FILTER (WHERE g.finished_at IS NULL) AS aborted
+FROM sites s LEFT JOIN g ON g.site_id = s.site_id GROUP BY 1, 2
+"""

@@ -183,3 +183,31 @@ def latest_page_per_url(meta: DataFrame) -> DataFrame:
         F.col("_b.author").alias("author"),
         F.col("_b.description").alias("description"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+_HOST_SQL = "lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)', 1))"
+_ONE_PER_FETCH_SQL = "(SELECT * FROM story_html QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1)"
+
+FETCH_FAILURE_REPORT_SQL = f"""
+SELECT {_HOST_SQL} AS host,
+       CASE WHEN status = 200 AND html IS NOT NULL THEN 'ok' WHEN status = 404 THEN 'not_found'
+            WHEN status BETWEEN 500 AND 599 THEN 'server_error' WHEN status IS NULL THEN 'timeout'
+            ELSE 'other' END AS outcome,
+       COUNT(*) AS fetches
+FROM {_ONE_PER_FETCH_SQL} GROUP BY 1, 2
+"""
+
+LATE_FETCH_REPORT_SQL = f"""
+SELECT {_HOST_SQL} AS host, CAST(fetched_at AS DATE) AS day, COUNT(*) AS fetches,
+       COUNT(*) FILTER (WHERE epoch_us(stored_at) - epoch_us(fetched_at) > 3600000000) AS late,
+       MAX(epoch_us(stored_at) - epoch_us(fetched_at)) / 1e6 AS max_delay_seconds
+FROM {_ONE_PER_FETCH_SQL} GROUP BY 1, 2
+"""
+
+URL_FETCH_DAILY_SQL = f"""
+SELECT split_part(url, '#', 1) AS canonical_url, CAST(fetched_at AS DATE) AS day, COUNT(*) AS fetches,
+       COUNT(*) FILTER (WHERE status = 200 AND html IS NOT NULL) AS ok_fetches,
+       COUNT(crawl_id) AS crawl_fetches
+FROM {_ONE_PER_FETCH_SQL} GROUP BY 1, 2
+"""

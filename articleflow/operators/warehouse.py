@@ -236,3 +236,85 @@ def pack_envelopes(wh: DataFrame) -> DataFrame:
         F.size("_items").cast("long").alias("articles_count"),
         F.transform("_items", lambda x: x["a"]).alias("articles"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+# ``WS`` stands for the Python whitespace class and is substituted on import.
+
+SITE_DAILY_VOLUME_SQL = """
+SELECT source, CAST(TRY_CAST(scraped_at AS TIMESTAMP) AS DATE) AS day,
+       COUNT(*) AS rows, COUNT(DISTINCT split_part(url, '#', 1)) AS stories
+FROM warehouse_articles WHERE scraped_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+AUTHOR_LEADERBOARD_SQL = """
+WITH named AS (
+  SELECT source, author, split_part(url, '#', 1) AS story FROM warehouse_articles
+  WHERE source IS NOT NULL AND author NOT IN ('By Unknown', '')
+    AND NOT regexp_full_match(author, 'By[WS]*')),
+per AS (SELECT source, author, COUNT(DISTINCT story) AS stories FROM named GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY stories DESC, author ASC) AS rank FROM per)
+SELECT source, CAST(rank AS INTEGER) AS rank, author, stories FROM ranked WHERE rank <= 10
+"""
+
+DESCRIPTION_COVERAGE_SQL = """
+SELECT source, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE description IS NOT NULL AND regexp_matches(description, '[^WS]')) AS with_description,
+       (COUNT(*) FILTER (WHERE description IS NOT NULL AND regexp_matches(description, '[^WS]')))::DOUBLE / COUNT(*) AS share
+FROM warehouse_articles GROUP BY 1
+"""
+
+FRAGMENT_TWINS_SQL = """
+SELECT split_part(url, '#', 1) AS canonical_url, COUNT(DISTINCT url) AS variants,
+       list_sort(list_distinct(list(url))) AS urls, COUNT(*) AS rows
+FROM warehouse_articles GROUP BY 1 HAVING COUNT(DISTINCT url) >= 2
+"""
+
+DEDUP_RERUNS_SQL = """
+SELECT url, title, author, description, scraped_at, source, MIN(processed_at) AS processed_at,
+       session_id, timestamp, articles_count, COUNT(*) AS copies
+FROM warehouse_articles
+GROUP BY url, title, author, description, scraped_at, source, session_id, timestamp, articles_count
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT session_id, COUNT(*) AS rows, COUNT(DISTINCT url) AS distinct_urls, COUNT(DISTINCT processed_at) AS loads,
+       COUNT(*) FILTER (WHERE author NOT IN ('By Unknown', '')) AS known_authors,
+       MIN(processed_at) AS first_processed_at, MAX(processed_at) AS last_processed_at
+FROM warehouse_articles WHERE session_id IS NOT NULL GROUP BY 1
+"""
+
+TITLE_METRICS_BACKFILL_SQL = """
+SELECT url, title, author, description, scraped_at, source, processed_at, session_id, timestamp, articles_count,
+       CAST(length(title) AS BIGINT) AS title_length,
+       CAST(len(regexp_extract_all(title, '[^WS]+')) AS BIGINT) AS title_word_count
+FROM warehouse_articles
+"""
+
+LATEST_STORY_VERSION_SQL = """
+WITH r AS (
+  SELECT *, split_part(url, '#', 1) AS canonical_url,
+         row_number() OVER (PARTITION BY split_part(url, '#', 1)
+           ORDER BY TRY_CAST(scraped_at AS TIMESTAMP) DESC NULLS LAST, processed_at DESC,
+                    title ASC, author ASC, description ASC, url ASC) AS rn,
+         COUNT(DISTINCT session_id) OVER (PARTITION BY split_part(url, '#', 1)) AS sessions,
+         COUNT(*) OVER (PARTITION BY split_part(url, '#', 1)) AS rows
+  FROM warehouse_articles)
+SELECT canonical_url, url, title, author, description, source, scraped_at, session_id, sessions, rows
+FROM r WHERE rn = 1
+"""
+
+TITLE_HISTORY_SQL = """
+WITH s AS (
+  SELECT split_part(url, '#', 1) AS c, TRY_CAST(scraped_at AS TIMESTAMP) AS ts, title, COUNT(*) AS n
+  FROM warehouse_articles WHERE TRY_CAST(scraped_at AS TIMESTAMP) IS NOT NULL GROUP BY 1, 2, 3),
+m AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND (lag(title) OVER w IS NOT DISTINCT FROM title) THEN 0 ELSE 1 END AS new
+  FROM s WINDOW w AS (PARTITION BY c ORDER BY ts, title)),
+p AS (SELECT *, SUM(new) OVER (PARTITION BY c ORDER BY ts, title ROWS UNBOUNDED PRECEDING) AS pid FROM m),
+g AS (SELECT c, pid, MIN(ts) AS valid_from, arg_min(title, ts) AS title, SUM(n) AS sightings FROM p GROUP BY 1, 2)
+SELECT c AS canonical_url, valid_from, lead(valid_from) OVER (PARTITION BY c ORDER BY pid) AS valid_to, title,
+       lead(valid_from) OVER (PARTITION BY c ORDER BY pid) IS NULL AS is_current, CAST(sightings AS BIGINT) AS sightings
+FROM g
+"""

@@ -2,10 +2,33 @@
 
 Each entry is DuckDB SQL over the crawl tables registered as views under
 their own names.  Tests run the Spark job and the SQL on the same folder and
-compare the results as multisets.  The SQL constants live beside the modules
-whose jobs they check; this module only gathers them by query name.
+compare the results as multisets.  The SQL constants live beside the code of
+the jobs they check; this module only gathers them by query name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from .functions.text import PY_WHITESPACE
+from .operators import crawls, fetches, warehouse
+
+
+def _ws(sql: str) -> str:
+    return sql.replace("WS", PY_WHITESPACE)
+
+
+ORACLE_SQL: dict[str, str] = {
+    "site_daily_volume": warehouse.SITE_DAILY_VOLUME_SQL,
+    "author_leaderboard": _ws(warehouse.AUTHOR_LEADERBOARD_SQL),
+    "description_coverage": _ws(warehouse.DESCRIPTION_COVERAGE_SQL),
+    "fragment_twins": warehouse.FRAGMENT_TWINS_SQL,
+    "dedup_warehouse_reruns": warehouse.DEDUP_RERUNS_SQL,
+    "warehouse_session_summary": warehouse.SESSION_SUMMARY_SQL,
+    "title_metrics_backfill": _ws(warehouse.TITLE_METRICS_BACKFILL_SQL),
+    "latest_story_version": warehouse.LATEST_STORY_VERSION_SQL,
+    "story_title_history": warehouse.TITLE_HISTORY_SQL,
+    "fetch_failure_report": fetches.FETCH_FAILURE_REPORT_SQL,
+    "late_fetch_report": fetches.LATE_FETCH_REPORT_SQL,
+    "url_fetch_daily": fetches.URL_FETCH_DAILY_SQL,
+    "session_id_collisions": crawls.SESSION_ID_COLLISIONS_SQL,
+    "crawl_schedule_gaps": crawls.CRAWL_SCHEDULE_GAPS_SQL,
+}
