@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,7 +49,10 @@ def _ensure_namespace(spark: SparkSession, table: str, location: str | None) ->
     if len(parts) < 2:
         return
     ns = ".".join(parts[:-1])
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+    where = ""
+    if location:
+        where = f" LOCATION '{location.rstrip('/').rsplit('/', 1)[0]}/{parts[-2]}.db'"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}{where}")
 
 
 def write_table(df: DataFrame, target: TableTarget, mode: str = "append", batch_size: int | None = None) -> int:
@@ -62,7 +66,7 @@ def write_table(df: DataFrame, target: TableTarget, mode: str = "append", batch_
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}")
-    obs = Observation("rows_written")
+    obs = Observation(f"rows_written_{uuid.uuid4().hex}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(SAVE_MODES[mode])
     if target.jdbc_url:
