@@ -28,13 +28,10 @@ ANCHOR_COLUMNS = ("crawl_id", "page_rank", "dom_pos", "selector_rank", "href", "
 LINK_COLUMNS = ("crawl_id", "pos", "url", "title", "page_rank", "selector_rank", "dom_pos")
 ENVELOPE_COLUMNS = ("crawl_id", "session_id", "timestamp", "articles_count", "articles")
 
-# Crawl dimension rows broadcast at most; beyond this the joins shuffle on crawl_id.
-CRAWL_BROADCAST_ROWS = 500_000
-
 
 def crawl_info(crawls: DataFrame, sites: DataFrame) -> DataFrame:
     """Per crawl: its thresholds, times and its site's marker and source name."""
-    site_cols = bounded_broadcast(sites.select("site_id", "url_marker", "source_name"), max_rows=100_000)
+    site_cols = bounded_broadcast(sites.select("site_id", "url_marker", "source_name"))
     return crawls.select(
         "crawl_id", "site_id", "session_id", "started_at", "finished_at", "min_articles", "max_fetch"
     ).join(site_cols, "site_id", "left")
@@ -46,8 +43,14 @@ def raw_anchors(listing: DataFrame) -> DataFrame:
 
 
 def extract_anchors(listing: DataFrame) -> DataFrame:
-    """Every anchor of every distinct listing page, in document order."""
-    return raw_anchors(listing).dropDuplicates(["crawl_id", "page_rank", "dom_pos"]).select(*ANCHOR_COLUMNS)
+    """Every anchor of every distinct listing page, in document order.
+
+    Copies of a stored page give identical anchors, removed here.  The result
+    is hash-partitioned by ``crawl_id``: the dedup, the joins with the crawl
+    table and every per-crawl window downstream reuse this one shuffle.
+    """
+    anchors = raw_anchors(listing).repartition("crawl_id")
+    return anchors.dropDuplicates(["crawl_id", "page_rank", "dom_pos"]).select(*ANCHOR_COLUMNS)
 
 
 def candidate_test(min_text: int = 5):
@@ -62,14 +65,14 @@ def candidate_test(min_text: int = 5):
 def crawl_links(anchors: DataFrame, info: DataFrame, max_title: int = 200) -> DataFrame:
     """Ordered, filtered, deduplicated story links of each crawl.
 
-    Candidates are ordered by (page_rank, selector_rank, dom_pos) and the first
-    of each exact URL is kept; page 1 links count only when page 0 gave fewer
-    than the crawl's ``min_articles``.  Copies of a stored page give identical
-    anchors, which the URL dedup removes as well.
+    ``anchors`` is the output of ``extract_anchors``.  Candidates are ordered
+    by (page_rank, selector_rank, dom_pos) and the first of each exact URL is
+    kept; page 1 links count only when page 0 gave fewer than the crawl's
+    ``min_articles``.
     """
-    cand = anchors.where(F.col("selector_rank").isNotNull() & (F.length("text") > 5)).repartition("crawl_id")
+    cand = anchors.where(F.col("selector_rank").isNotNull() & (F.length("text") > 5))
     cand = cand.join(
-        bounded_broadcast(info.select("crawl_id", "url_marker", "min_articles"), CRAWL_BROADCAST_ROWS),
+        bounded_broadcast(info.select("crawl_id", "url_marker", "min_articles")),
         "crawl_id",
     ).where(candidate_test())
     order = ["page_rank", "selector_rank", "dom_pos"]
@@ -126,7 +129,7 @@ def enrich_links(links: DataFrame, info: DataFrame, meta: DataFrame, keep_time:
     lose their fragment; unmatched links get ``By Unknown`` and ''.
     """
     first = links.join(
-        bounded_broadcast(info.select("crawl_id", "max_fetch"), CRAWL_BROADCAST_ROWS), "crawl_id"
+        bounded_broadcast(info.select("crawl_id", "max_fetch")), "crawl_id"
     ).where(F.col("pos") <= F.col("max_fetch"))
     first = first.withColumn("_canon", canonical_url("url"))
     joined = first.join(best_fetch_per_link(meta), ["crawl_id", "_canon"], "left")
@@ -146,7 +149,7 @@ def enrich_links(links: DataFrame, info: DataFrame, meta: DataFrame, keep_time:
 
 def backfill_links(links: DataFrame, info: DataFrame) -> DataFrame:
     """Placeholder articles for links past ``max_fetch`` up to ``min_articles``."""
-    bounds = bounded_broadcast(info.select("crawl_id", "max_fetch", "min_articles"), CRAWL_BROADCAST_ROWS)
+    bounds = bounded_broadcast(info.select("crawl_id", "max_fetch", "min_articles"))
     return (
         links.join(bounds, "crawl_id")
         .where((F.col("pos") > F.col("max_fetch")) & (F.col("pos") <= F.col("min_articles")))
@@ -162,21 +165,24 @@ def backfill_links(links: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def envelope_articles(links: DataFrame, info: DataFrame, meta: DataFrame) -> DataFrame:
-    """All articles of every crawl, one row each, with the matched fetch id."""
-    enriched = enrich_links(links, info, meta, keep_time=True)
-    placeholders = backfill_links(links, info).withColumn("fetch_id", F.lit(None).cast("long")).withColumn(
-        "fetched_at", F.lit(None).cast("timestamp_ntz")
-    )
-    arts = enriched.unionByName(placeholders)
-    times = bounded_broadcast(info.select("crawl_id", "started_at", "source_name"), CRAWL_BROADCAST_ROWS)
-    return arts.join(times, "crawl_id").select(
+    """All articles of every crawl, one row each, with the matched fetch id.
+
+    One pass over the links: those up to ``max(max_fetch, min_articles)`` are
+    articles, and only those up to ``max_fetch`` look up a page (the others
+    are placeholders).
+    """
+    dims = bounded_broadcast(info.select("crawl_id", "max_fetch", "min_articles", "started_at", "source_name"))
+    arts = links.join(dims, "crawl_id").where(F.col("pos") <= F.greatest("max_fetch", "min_articles"))
+    arts = arts.withColumn("_canon", F.when(F.col("pos") <= F.col("max_fetch"), canonical_url("url")))
+    joined = arts.join(best_fetch_per_link(meta), ["crawl_id", "_canon"], "left")
+    return joined.select(
         "crawl_id",
         "pos",
         "fetch_id",
         "url",
         "title",
-        "author",
-        "description",
+        F.coalesce("author", F.lit(UNKNOWN_AUTHOR)).alias("author"),
+        F.coalesce("description", F.lit("")).alias("description"),
         iso_text(F.coalesce("fetched_at", "started_at")).alias("scraped_at"),
         F.col("source_name").alias("source"),
     )
@@ -204,7 +210,7 @@ def crawl_envelopes(listing: DataFrame, story: DataFrame, crawls: DataFrame, sit
     from .fetches import page_metadata
 
     info = crawl_info(crawls, sites)
-    links = crawl_links(raw_anchors(listing), info)
+    links = crawl_links(extract_anchors(listing), info)
     meta = meta if meta is not None else page_metadata(story)
     return pack_crawl_envelopes(envelope_articles(links, info, meta), info)
 
@@ -226,15 +232,14 @@ def crawl_yield(listing: DataFrame, story: DataFrame, crawls: DataFrame, sites:
     from .fetches import page_metadata
 
     info = crawl_info(crawls, sites)
-    raw = raw_anchors(listing)
-    anchors = raw.dropDuplicates(["crawl_id", "page_rank", "dom_pos"])
+    anchors = extract_anchors(listing)
     marked = anchors.join(
-        bounded_broadcast(info.select("crawl_id", "url_marker"), CRAWL_BROADCAST_ROWS), "crawl_id", "left"
+        bounded_broadcast(info.select("crawl_id", "url_marker")), "crawl_id", "left"
     )
     anchor_counts = marked.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("anchors"), F.count_if(F.coalesce(candidate_test(), F.lit(False))).alias("candidates")
     )
-    links = crawl_links(raw, info)
+    links = crawl_links(anchors, info)
     link_counts = links.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("links"))
     meta = page_metadata(story)
     arts = envelope_articles(links, info, meta)
@@ -267,7 +272,7 @@ def orphan_fetches(story: DataFrame, links: DataFrame) -> DataFrame:
 
 def story_first_last_seen(links: DataFrame, info: DataFrame) -> DataFrame:
     """Per story linked from listing pages: first and last crawl time, crawls, best position."""
-    started = bounded_broadcast(info.select("crawl_id", "started_at"), CRAWL_BROADCAST_ROWS)
+    started = bounded_broadcast(info.select("crawl_id", "started_at"))
     return (
         links.join(started, "crawl_id")
         .groupBy(canonical_url("url").alias("canonical_url"))

@@ -66,7 +66,7 @@ def session_id_collisions(crawls: DataFrame) -> DataFrame:
 
 def sites_lookup(sites: DataFrame) -> DataFrame:
     """The site table, broadcast when its size is proven small."""
-    return bounded_broadcast(sites, max_rows=100_000)
+    return bounded_broadcast(sites)
 
 
 # Reference SQL (DuckDB, tables registered as views) for the reports above.

@@ -33,6 +33,21 @@ def distinct_fetches(story: DataFrame, *cols: str | Column) -> DataFrame:
     return story.select("fetch_id", *cols).dropDuplicates(["fetch_id"])
 
 
+# A whole <meta ...> tag; quoted attribute values may hold '>'.
+META_TAG = r"""(?i)<meta\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+
+
+def meta_markup(html: Column | str) -> Column:
+    """Only the ``<meta>`` tags of a page, outside comments, cut out JVM-side.
+
+    The HTML reader then parses a few hundred bytes per page instead of the
+    whole body, which keeps the Python step small on the largest table.
+    """
+    h = F.col(html) if isinstance(html, str) else html
+    no_comments = F.regexp_replace(h, r"(?s)<!--.*?-->", "")
+    return F.array_join(F.regexp_extract_all(no_comments, F.lit(META_TAG), 0), "")
+
+
 def page_metadata(story: DataFrame) -> DataFrame:
     """Author line and description of every successful page fetch.
 
@@ -54,7 +69,7 @@ def page_metadata(story: DataFrame) -> DataFrame:
     )
     desc = F.coalesce(F.get(F.filter(metas, lambda m: m["name"] == "description"), 0)["content"], F.lit(""))
     ok = story.where(is_ok())
-    read = ok.select("fetch_id", "url", "crawl_id", "fetched_at", meta_tags("html").alias("_metas"))
+    read = ok.select("fetch_id", "url", "crawl_id", "fetched_at", meta_tags(meta_markup("html")).alias("_metas"))
     return read.select(
         "fetch_id", "url", "crawl_id", "fetched_at", author.alias("author"), desc.alias("description")
     ).dropDuplicates(["fetch_id"])

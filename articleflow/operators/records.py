@@ -96,7 +96,6 @@ def site_source(files: DataFrame, sites: DataFrame) -> DataFrame:
     )
     lookup = bounded_broadcast(
         sites.select(F.col("session_prefix").alias("_site_prefix"), F.col("source_name").alias("site_source")),
-        max_rows=100_000,
     )
     joined = keyed.join(
         lookup,

@@ -226,26 +226,26 @@ def extract_anchors(spark: SparkSession, base: str) -> DataFrame:
 def crawl_links(spark: SparkSession, base: str) -> DataFrame:
     """Ordered, deduplicated story links per crawl."""
     listing, _, crawls, sites = _crawl_inputs(spark, base)
-    return crawl.crawl_links(crawl.raw_anchors(listing), crawl.crawl_info(crawls, sites))
+    return crawl.crawl_links(crawl.extract_anchors(listing), crawl.crawl_info(crawls, sites))
 
 
 def fallback_usage(spark: SparkSession, base: str) -> DataFrame:
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
-    return crawl.fallback_usage(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
+    return crawl.fallback_usage(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
 
 
 def enrich_links(spark: SparkSession, base: str) -> DataFrame:
     listing, story, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
-    links = crawl.crawl_links(crawl.raw_anchors(listing), info)
+    links = crawl.crawl_links(crawl.extract_anchors(listing), info)
     return crawl.enrich_links(links, info, fetches.page_metadata(story))
 
 
 def backfill_links(spark: SparkSession, base: str) -> DataFrame:
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
-    return crawl.backfill_links(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
+    return crawl.backfill_links(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
 
 
 def crawl_envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +270,7 @@ def orphan_story_fetches(spark: SparkSession, base: str) -> DataFrame:
 def story_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
-    return crawl.story_first_last_seen(crawl.crawl_links(crawl.raw_anchors(listing), info), info)
+    return crawl.story_first_last_seen(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
 
 
 # --- loads, writes and maintained tables ----------------------------------

@@ -86,11 +86,16 @@ class Tables:
         return p if os.path.isdir(p) else p[:-1] + "[" + p[-1] + "]"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    A larger side is returned unchanged, so the join falls back to a shuffle
-    join (or to AQE's own size-checked broadcast decision).
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Broadcast ``df`` only when the optimizer's size estimate proves it small.
+
+    Scans are estimated from their file sizes, so the check costs no job.  A
+    larger side is returned unchanged and the join shuffles instead (AQE may
+    still switch to a broadcast at run time under its own size threshold).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
