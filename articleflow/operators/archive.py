@@ -77,3 +77,11 @@ def load_reconciliation(parsed: DataFrame, warehouse: DataFrame) -> DataFrame:
         .otherwise(F.lit("loaded"))
     )
     return out.withColumn("state", state)
+
+
+# Reference SQL (DuckDB, tables registered as views) for ``duplicate_envelope_files``.
+DUPLICATE_ENVELOPE_FILES_SQL = """
+SELECT arg_min(file_path, (modified_at, file_path)) AS canonical_path, COUNT(*) AS files,
+       list_sort(list(file_path)) AS paths, MIN(modified_at) AS first_modified_at, MAX(modified_at) AS last_modified_at
+FROM envelope_files GROUP BY payload HAVING COUNT(*) >= 2
+"""

@@ -324,3 +324,13 @@ def title_length_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("_q")[1].cast("double").alias("p90"),
         F.col("_q")[2].cast("double").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) over the ``read_envelopes`` reference as a CTE named ``env``.
+DECLARED_VS_ACTUAL_SQL = """
+SELECT file_path, session_id, articles_count AS declared, n_records AS actual,
+       CASE WHEN NOT has_count THEN 'absent' WHEN articles_count IS NULL THEN 'null'
+            WHEN articles_count = n_records THEN 'match' ELSE 'mismatch' END AS state,
+       articles_count - n_records AS diff
+FROM env WHERE kind = 'envelope'
+"""

@@ -9,13 +9,18 @@ the jobs they check; this module only gathers them by query name.
 from __future__ import annotations
 
 from .functions.text import PY_WHITESPACE
-from .operators import crawls, fetches, warehouse
+from .operators import archive, crawls, fetches, records, serve, warehouse
+from .sources.envelopes import READ_ENVELOPES_SQL
 
 
 def _ws(sql: str) -> str:
     return sql.replace("WS", PY_WHITESPACE)
 
 
+def _over_envelopes(sql: str) -> str:
+    return f"WITH env AS ({READ_ENVELOPES_SQL}) {sql}"
+
+
 ORACLE_SQL: dict[str, str] = {
     "site_daily_volume": warehouse.SITE_DAILY_VOLUME_SQL,
     "author_leaderboard": _ws(warehouse.AUTHOR_LEADERBOARD_SQL),
@@ -31,4 +36,9 @@ ORACLE_SQL: dict[str, str] = {
     "url_fetch_daily": fetches.URL_FETCH_DAILY_SQL,
     "session_id_collisions": crawls.SESSION_ID_COLLISIONS_SQL,
     "crawl_schedule_gaps": crawls.CRAWL_SCHEDULE_GAPS_SQL,
+    "read_envelopes": READ_ENVELOPES_SQL,
+    "serve_article_count": _over_envelopes(serve.SERVE_ARTICLE_COUNT_SQL),
+    "serve_session_info": _over_envelopes(serve.SERVE_SESSION_INFO_SQL),
+    "declared_vs_actual_count": _over_envelopes(records.DECLARED_VS_ACTUAL_SQL),
+    "duplicate_envelope_files": archive.DUPLICATE_ENVELOPE_FILES_SQL,
 }

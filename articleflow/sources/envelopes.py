@@ -101,3 +101,22 @@ def envelope_files_from_path(spark: SparkSession, path: str) -> DataFrame:
             F.decode(F.col("content"), "UTF-8").alias("payload"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for ``read_envelopes``.
+READ_ENVELOPES_SQL = """
+WITH v AS (
+  SELECT file_path, CASE WHEN json_valid(payload) THEN payload END AS p FROM envelope_files),
+t AS (SELECT file_path, p, json_type(p::JSON) AS jt FROM v)
+SELECT file_path,
+       CASE WHEN jt = 'OBJECT' AND json_exists(p, '$.articles') THEN 'envelope'
+            WHEN jt = 'OBJECT' THEN 'header_only'
+            WHEN jt = 'ARRAY' THEN 'list' ELSE 'malformed' END AS kind,
+       CASE WHEN jt = 'OBJECT' THEN json_extract_string(p, '$.session_id') END AS session_id,
+       CASE WHEN jt = 'OBJECT' THEN json_extract_string(p, '$.timestamp') END AS timestamp,
+       CASE WHEN jt = 'OBJECT' THEN TRY_CAST(json_extract(p, '$.articles_count') AS BIGINT) END AS articles_count,
+       COALESCE(jt = 'OBJECT' AND json_exists(p, '$.articles_count'), false) AS has_count,
+       CAST(CASE WHEN jt = 'OBJECT' AND json_exists(p, '$.articles') THEN json_array_length(p, '$.articles')
+                 WHEN jt = 'ARRAY' THEN json_array_length(p) END AS BIGINT) AS n_records
+FROM t
+"""

@@ -29,7 +29,7 @@ def _duck(base, sql):
     return cols, res.fetchall()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
