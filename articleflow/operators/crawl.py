@@ -284,3 +284,30 @@ def story_first_last_seen(links: DataFrame, info: DataFrame) -> DataFrame:
             F.min("pos").cast("int").alias("best_pos"),
         )
     )
+
+
+def crawl_health_by_site(envelopes: DataFrame, info: DataFrame) -> DataFrame:
+    """Per site and week of crawl start: crawls, aborted runs, mean articles per
+    envelope and the share of articles with a known author.
+
+    A sudden drop in articles or known authors for one site usually means its
+    page markup changed and the selectors or meta tags no longer match.
+    """
+    known = F.size(F.filter("articles", lambda a: ~a["author"].eqNullSafe(F.lit(UNKNOWN_AUTHOR))))
+    per_crawl = envelopes.select("crawl_id", "articles_count", known.alias("_known")).join(
+        info.select("crawl_id", "site_id", "started_at", "finished_at"), "crawl_id"
+    )
+    week = F.date_trunc("week", F.col("started_at")).cast("date")
+    return (
+        per_crawl.groupBy("site_id", week.alias("week"))
+        .agg(
+            F.count(F.lit(1)).alias("crawls"),
+            F.count_if(F.col("finished_at").isNull()).alias("aborted"),
+            F.avg("articles_count").alias("avg_articles"),
+            F.sum("articles_count").cast("long").alias("articles"),
+            F.sum("_known").cast("long").alias("known_authors"),
+        )
+        .withColumn(
+            "known_share", F.when(F.col("articles") > 0, F.col("known_authors") / F.col("articles"))
+        )
+    )

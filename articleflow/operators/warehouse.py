@@ -318,3 +318,28 @@ SELECT c AS canonical_url, valid_from, lead(valid_from) OVER (PARTITION BY c ORD
        lead(valid_from) OVER (PARTITION BY c ORDER BY pid) IS NULL AS is_current, CAST(sightings AS BIGINT) AS sightings
 FROM g
 """
+
+
+def author_alias_candidates(wh: DataFrame) -> DataFrame:
+    """Author lines that name the same person in different spellings.
+
+    The name is the author line without its leading "By" and whitespace,
+    lower-cased with runs of whitespace collapsed; "ByAnn Lee", "By Ann Lee"
+    and "by ann  lee" share the name "ann lee".  One row per name written in
+    two or more ways, with every spelling and the rows of each.
+    """
+    ws = f"[{PY_WHITESPACE}]"
+    name = F.lower(
+        F.regexp_replace(F.regexp_replace(F.col("author"), f"^(?i:by){ws}*", ""), f"{ws}+", " ")
+    )
+    named = wh.where(known_author()).select(F.trim(name).alias("name"), "author")
+    per_spelling = named.where(F.col("name") != "").groupBy("name", "author").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        per_spelling.groupBy("name")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sort_array(F.collect_list(F.struct("author", "rows"))).alias("variants"),
+            F.sum("rows").cast("long").alias("rows"),
+        )
+        .where(F.col("spellings") >= 2)
+    )

@@ -524,3 +524,18 @@ def stream_author_coverage(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, base, "envelope_files", "stream_author_coverage")
     streams.author_coverage(spark, paths, t("envelope_files").schema, t("sites"))
     return VersionedTable(paths.output).read(spark)
+
+
+# --- further reports of the crawl domain ------------------------------------
+
+
+def crawl_health_by_site(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and week: crawls, aborted runs, articles per envelope, known-author share."""
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    env = crawl.crawl_envelopes(listing, story, crawls, sites)
+    return crawl.crawl_health_by_site(env, crawl.crawl_info(crawls, sites))
+
+
+def author_alias_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Author names written in more than one way in the warehouse."""
+    return warehouse.author_alias_candidates(_warehouse(spark, base))
