@@ -157,27 +157,47 @@ def latest_story_version(wh: DataFrame) -> DataFrame:
 def title_history(wh: DataFrame) -> DataFrame:
     """Type-2 history of story titles: one row per run of an unchanged title.
 
-    Identical sightings (same story, time and title) are first combined, so
-    repeated loads shrink before the per-story ordering.
+    Identical sightings (same story, time and title) are combined first.  Runs
+    are then found within (story, day) slices, so a story seen all year is
+    spread over many tasks; a small per-story pass over the slice summaries
+    joins runs that continue from one slice into the next and numbers the
+    periods.  ``valid_to`` is the next period's start, found by an equi-join
+    on consecutive period numbers instead of a per-story window.
     """
     sightings = (
         wh.select(canonical_url("url").alias("canonical_url"), iso_to_timestamp("scraped_at").alias("ts"), "title")
         .where(F.col("ts").isNotNull())
         .groupBy("canonical_url", "ts", "title")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_day", F.to_date("ts"))
     )
-    order = Window.partitionBy("canonical_url").orderBy("ts", "title")
-    same_as_prev = F.lag("title").over(order).eqNullSafe(F.col("title")) & (F.row_number().over(order) > 1)
-    changed = F.when(same_as_prev, F.lit(0)).otherwise(F.lit(1))
-    marked = sightings.withColumn("_new", changed)
-    marked = marked.withColumn("_period", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    periods = marked.groupBy("canonical_url", "_period").agg(
+    in_slice = Window.partitionBy("canonical_url", "_day").orderBy("ts", "title")
+    same_as_prev = F.lag("title").over(in_slice).eqNullSafe(F.col("title")) & (F.row_number().over(in_slice) > 1)
+    marked = sightings.withColumn("_new", F.when(same_as_prev, F.lit(0)).otherwise(F.lit(1)))
+    marked = marked.withColumn("_run", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    slices = marked.groupBy("canonical_url", "_day").agg(
+        F.min(F.struct("ts", "title")).alias("_first"),
+        F.max(F.struct("ts", "title")).alias("_last"),
+        F.max("_run").alias("_runs"),
+    )
+    by_day = Window.partitionBy("canonical_url").orderBy("_day")
+    carry = F.when(F.lag("_last.title").over(by_day).eqNullSafe(F.col("_first.title")), 1).otherwise(0)
+    slices = slices.withColumn("_carry", carry)
+    slices = slices.withColumn(
+        "_offset",
+        F.coalesce(F.sum(F.col("_runs") - F.col("_carry")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    numbered = marked.join(slices.select("canonical_url", "_day", "_carry", "_offset"), ["canonical_url", "_day"])
+    numbered = numbered.withColumn("_period", F.col("_offset") + F.col("_run") - F.col("_carry"))
+    periods = numbered.groupBy("canonical_url", "_period").agg(
         F.min("ts").alias("valid_from"),
         F.first("title").alias("title"),
         F.sum("_n").cast("long").alias("sightings"),
     )
-    nxt = Window.partitionBy("canonical_url").orderBy("_period")
-    return periods.withColumn("valid_to", F.lead("valid_from").over(nxt)).select(
+    following = periods.select(
+        "canonical_url", (F.col("_period") - 1).alias("_period"), F.col("valid_from").alias("valid_to")
+    )
+    return periods.join(following, ["canonical_url", "_period"], "left").select(
         "canonical_url",
         "valid_from",
         "valid_to",

@@ -54,3 +54,27 @@ def test_title_history_merge_matches_full_rebuild(spark, sf01):
     got = sorted(map(tuple, table.read(spark).collect()), key=str)
     want = sorted(map(tuple, warehouse.title_history(wh).collect()), key=str)
     assert got == want
+
+
+def test_title_history_across_days(spark):
+    # Made-up sightings of one story: a title carried over midnight, a change,
+    # a repeated load of the same sighting, and an old title that returns.
+    rows = [
+        ("https://n.example/story/a", "A", "2025-01-01T23:00:00"),
+        ("https://n.example/story/a#top", "A", "2025-01-02T01:00:00"),
+        ("https://n.example/story/a", "B", "2025-01-02T05:00:00"),
+        ("https://n.example/story/a", "B", "2025-01-02T05:00:00"),
+        ("https://n.example/story/a", "B", "2025-01-03T05:00:00"),
+        ("https://n.example/story/a", "A", "2025-01-05T00:00:00"),
+        ("https://n.example/story/b", "C", None),
+    ]
+    df = spark.createDataFrame(rows, "url string, title string, scraped_at string")
+    got = [
+        (r["valid_from"].isoformat(), r["valid_to"].isoformat() if r["valid_to"] else None, r["title"], r["is_current"], r["sightings"])
+        for r in warehouse.title_history(df).orderBy("valid_from").collect()
+    ]
+    assert got == [
+        ("2025-01-01T23:00:00", "2025-01-02T05:00:00", "A", False, 2),
+        ("2025-01-02T05:00:00", "2025-01-05T00:00:00", "B", False, 3),
+        ("2025-01-05T00:00:00", None, "A", True, 1),
+    ]
