@@ -261,7 +261,7 @@ def crawl_yield(listing: DataFrame, story: DataFrame, crawls: DataFrame, sites:
 
 def orphan_fetches(story: DataFrame, links: DataFrame) -> DataFrame:
     """Crawl fetches whose page none of that crawl's links point to."""
-    fetches = distinct_fetches(story, "crawl_id", "url", "status").where(F.col("crawl_id").isNotNull())
+    fetches = distinct_fetches(story.where(F.col("crawl_id").isNotNull()), "crawl_id", "url", "status")
     linked = links.select("crawl_id", canonical_url("url").alias("_canon")).distinct()
     return (
         fetches.withColumn("_canon", canonical_url("url"))

@@ -99,3 +99,29 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataF
     still switch to a broadcast at run time under its own size threshold).
     """
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+# Settings for large runs: adaptive execution with skew splitting, partitions
+# sized for executor memory, and small Arrow batches for HTML pages.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> dict[str, str]:
+    """Apply ``SCALE_SETTINGS`` for every key the application did not set itself.
+
+    Returns the settings that were applied.
+    """
+    launched = spark.sparkContext.getConf()
+    applied = {}
+    for key, value in SCALE_SETTINGS.items():
+        if not launched.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
