@@ -334,3 +334,49 @@ SELECT file_path, session_id, articles_count AS declared, n_records AS actual,
        articles_count - n_records AS diff
 FROM env WHERE kind = 'envelope'
 """
+
+
+def records_to_table(parsed: DataFrame) -> DataFrame:
+    """Records as a table whose columns are the union of their keys.
+
+    Absent keys give null; no records give an empty table with no key
+    columns.  Only the distinct key names (a handful of strings) are brought
+    to the driver to fix the schema; the rows stay distributed.  Key columns
+    follow ``file_path`` and ``pos`` in code-point order of their names, as
+    JSON schema inference orders fields.
+    """
+    recs = with_records(parsed).select("file_path", F.posexplode("records").alias("_pos", "_rec"))
+    key_rows = (
+        recs.select(F.explode(F.map_keys("_rec")).alias("k"))
+        .distinct()
+        .orderBy("k")
+        .collect()
+    )
+    keys = [r["k"] for r in key_rows]
+    return recs.select(
+        "file_path", (F.col("_pos") + 1).cast("int").alias("pos"), *[F.try_element_at("_rec", F.lit(k)).alias(k) for k in keys]
+    )
+
+
+def require_columns(df: DataFrame, contract: ArticleContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Raise ``ValueError("Missing required column: <name>")`` for the first
+    contract field that is not a column (names compare case-sensitively)."""
+    for name in contract.required:
+        if name not in df.columns:
+            raise ValueError(f"Missing required column: {name}")
+    return df
+
+
+def validate_table(df: DataFrame, critical_columns: tuple[str, ...] = ()) -> bool:
+    """Raise if ``df`` is empty, then if any listed column is missing (naming all).
+
+    An empty list means the generic record columns ``userId, title, body``.
+    Returns ``True`` when both checks pass.
+    """
+    if df.isEmpty():
+        raise ValueError("No data to validate: the table is empty")
+    wanted = critical_columns or ("userId", "title", "body")
+    missing = [c for c in wanted if c not in df.columns]
+    if missing:
+        raise ValueError(f"Missing critical columns: {missing}")
+    return True
