@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..contract import UNKNOWN_AUTHOR
 from ..functions.html import meta_tags
 from ..functions.text import canonical_url, py_strip, seconds_between, url_host
+from ..runtime import spread
 
 
 def is_ok(status: Column | str = "status", html: Column | str = "html") -> Column:
@@ -68,7 +69,7 @@ def page_metadata(story: DataFrame) -> DataFrame:
         F.lit(UNKNOWN_AUTHOR)
     )
     desc = F.coalesce(F.get(F.filter(metas, lambda m: m["name"] == "description"), 0)["content"], F.lit(""))
-    ok = story.where(is_ok())
+    ok = spread(story.where(is_ok()).select("fetch_id", "url", "crawl_id", "fetched_at", "html"))
     read = ok.select("fetch_id", "url", "crawl_id", "fetched_at", meta_tags(meta_markup("html")).alias("_metas"))
     return read.select(
         "fetch_id", "url", "crawl_id", "fetched_at", author.alias("author"), desc.alias("description")

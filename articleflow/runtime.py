@@ -125,3 +125,14 @@ def apply_scale_settings(spark: SparkSession) -> dict[str, str]:
             spark.conf.set(key, value)
             applied[key] = value
     return applied
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its input
+    has fewer partitions (a small table stored in one or two row groups).
+
+    Used before per-row Python work so that every core takes part; on large
+    inputs, which already have many partitions, it changes nothing.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
