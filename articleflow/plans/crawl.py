@@ -31,13 +31,13 @@ class ExportResult:
 
 def export_envelopes(envelopes: DataFrame, folder: str) -> ExportResult:
     """Write envelopes as JSON Lines under ``folder/envelopes`` and the author
-    coverage under ``folder/author_coverage``; both replace earlier output."""
+    coverage under ``folder/author_coverage``; existing output is an error."""
     env = envelopes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = f"{folder.rstrip('/')}/envelopes"
         cov = f"{folder.rstrip('/')}/author_coverage"
         write_json_lines(env.select(*crawl.ENVELOPE_COLUMNS), out)
-        crawl.author_coverage(env).write.mode("overwrite").parquet(cov)
+        crawl.author_coverage(env).write.mode("errorifexists").parquet(cov)
     finally:
         env.unpersist()
     return ExportResult(out, cov)
@@ -71,7 +71,7 @@ def export_new_envelopes(
     env = crawl.crawl_envelopes(listing, story, new_crawls, sites)
     token = wm.replace(" ", "T").replace(":", "")
     batch = f"{folder.rstrip('/')}/from={token}"
-    write_json_lines(env.select(*crawl.ENVELOPE_COLUMNS), batch)
+    write_json_lines(env.select(*crawl.ENVELOPE_COLUMNS), batch, mode="overwrite")
     latest = new_crawls.agg(F.max("started_at").alias("m")).first()["m"]
     new_wm = latest.isoformat(sep=" ") if latest is not None else wm
     if new_wm != wm:

@@ -47,8 +47,8 @@ class LoadReport:
 
 
 def quarantine(rejected: DataFrame, folder: str) -> None:
-    """Copy rejected files with their reason to ``folder`` (one run, one folder)."""
-    rejected.select("file_path", "reason", "missing_columns", "modified_at", "payload").write.mode("overwrite").parquet(
+    """Copy rejected files with their reason to ``folder``, adding to what is there."""
+    rejected.select("file_path", "reason", "missing_columns", "modified_at", "payload").write.mode("append").parquet(
         folder
     )
 

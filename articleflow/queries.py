@@ -387,11 +387,10 @@ def dedup_warehouse_reruns(spark: SparkSession, base: str) -> DataFrame:
 
 def partitioned_warehouse_export(spark: SparkSession, base: str) -> DataFrame:
     """Export by source and scrape day, and read the export back."""
-    path = f"{new_run_dir(spark, 'warehouse_export')}/export"
     wh = _warehouse(spark, base)
-    maintain.export_by_source_day(wh, path)
+    folder = maintain.export_by_source_day(wh, f"{new_run_dir(spark, 'warehouse_export')}/export")
     schema = wh.withColumn("day", warehouse.scrape_day()).schema
-    return spark.read.schema(schema).parquet(path).select(*warehouse.WAREHOUSE_COLUMNS, "day")
+    return spark.read.schema(schema).parquet(folder).select(*warehouse.WAREHOUSE_COLUMNS, "day")
 
 
 def latest_page_table(spark: SparkSession, base: str) -> DataFrame:

@@ -101,7 +101,7 @@ def save_snapshot(df: DataFrame, folder: str, name: str, now: _dt.datetime | Non
     path = snapshot_path(folder, name, now)
     df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     spark = df.sparkSession
-    spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("errorifexists").text(
         path + ".schema"
     )
     return path
@@ -119,16 +119,24 @@ def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON Lines, one object per row; null fields written as explicit nulls,
-    non-ASCII text written as itself."""
+    non-ASCII text written as itself.  By default an existing folder is an
+    error rather than being replaced."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
-def export_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace the export at ``path`` with files partitioned by ``partition_by``.
+def export_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> str:
+    """Export ``df`` under ``path`` as files partitioned by ``partition_by``.
 
-    Hive-style folders store null and '' alike as the default partition, so
-    an empty-string partition value reads back as null.
+    Each export is committed as a new version folder (see
+    ``plans.tables.VersionedTable``), which replaces the previous export for
+    readers without deleting it.  Returns the folder of this export.  Hive-style
+    folders store null and '' alike as the default partition, so an
+    empty-string partition value reads back as null.
     """
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    from ..plans.tables import VersionedTable
+
+    table = VersionedTable(path)
+    version = table.commit(df, partition_by)
+    return table.version_path(version)

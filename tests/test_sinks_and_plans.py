@@ -91,11 +91,13 @@ def test_json_lines_keep_nulls_and_unicode(spark, sf01):
 def test_partitioned_export_prunes(spark, sf01):
     wh = spark.read.parquet(os.path.join(sf01, "warehouse_articles.parquet"))
     d = _tmp()
-    maintain.export_by_source_day(wh, f"{d}/export")
+    first = maintain.export_by_source_day(wh, f"{d}/export")
+    folder = maintain.export_by_source_day(wh, f"{d}/export")
+    assert folder != first and os.path.isdir(first)
     back = Q.partitioned_warehouse_export(spark, sf01)
     assert back.count() == wh.count()
     src = wh.select("source").first()["source"]
-    filt = spark.read.parquet(f"{d}/export").where((F.col("source") == src))
+    filt = spark.read.parquet(folder).where((F.col("source") == src))
     plan = filt._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(source" in plan and f"(source#" in plan
     assert filt.count() == wh.where(F.col("source") == src).count()
