@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import seconds_between
-from ..runtime import bounded_broadcast
 
 
 def max_consecutive_gap(events: DataFrame, key: str, ts: str) -> DataFrame:
@@ -64,11 +63,6 @@ def session_id_collisions(crawls: DataFrame) -> DataFrame:
     )
 
 
-def sites_lookup(sites: DataFrame) -> DataFrame:
-    """The site table, broadcast when its size is proven small."""
-    return bounded_broadcast(sites)
-
-
 # Reference SQL (DuckDB, tables registered as views) for the reports above.
 
 SESSION_ID_COLLISIONS_SQL = """

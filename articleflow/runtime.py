@@ -83,7 +83,10 @@ class Tables:
         single file is named through a glob that matches exactly that file.
         """
         p = self.path(name)
-        return p if os.path.isdir(p) else p[:-1] + "[" + p[-1] + "]"
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return p if fs.getFileStatus(hpath).isDirectory() else p[:-1] + "[" + p[-1] + "]"
 
 
 def estimated_bytes(df: DataFrame) -> int:

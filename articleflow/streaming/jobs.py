@@ -177,18 +177,38 @@ def last_watermark(query: StreamingQuery) -> str | None:
     return None
 
 
-def close_bounded(spark: SparkSession, events: DataFrame, results, end_col: str, watermark: str | None,
-                  folder: str) -> None:
+def close_bounded(spark: SparkSession, source: DataFrame, results, end_col: str, watermark: str | None,
+                  folder: str, start_col: str | None = None, reach_seconds: float = 3600.0) -> None:
     """Emit the groups a bounded input leaves open.
 
     When the input is finite and fully read, windows or sessions that end
     after the final watermark are final too but were never emitted; they are
-    computed from the same on-time, deduplicated records and written once.
+    computed from the same records (``source`` as stored, then on-time and
+    one per fetch, as the stream sees them) and written once.
+
+    Only recent records are read: a group ending after the watermark holds a
+    record later than ``watermark - reach_seconds`` (one window length, or one
+    session gap).  Sessions can chain further back, so for them
+    (``start_col`` given) the look-back doubles until no open session starts
+    at its edge; the result is exact either way.
     """
-    out = results(events)
-    if watermark is not None:
-        out = out.where(F.col(end_col) > F.lit(watermark).cast("timestamp_ntz"))
-    out.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch=final")
+    out_path = f"{folder.rstrip('/')}/batch=final"
+    if watermark is None:
+        results(on_time_batch(source)).write.mode("overwrite").parquet(out_path)
+        return
+    wm = F.lit(watermark).cast("timestamp_ntz")
+    horizon = reach_seconds
+    while True:
+        since = F.timestamp_add("SECOND", F.lit(-int(horizon)), wm)
+        recent = on_time_batch(source.where(F.col("fetched_at") > since))
+        out = results(recent).where(F.col(end_col) > wm)
+        if start_col is None:
+            break
+        edge = F.timestamp_add("SECOND", F.lit(int(reach_seconds)), since)
+        if out.where(F.col(start_col) <= edge).limit(1).count() == 0:
+            break
+        horizon *= 2
+    out.write.mode("overwrite").parquet(out_path)
 
 
 def on_time_batch(df: DataFrame, late_after_seconds: float = 6 * 3600) -> DataFrame:
