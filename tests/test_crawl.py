@@ -102,3 +102,19 @@ def test_meta_rules():
     }
     for head, want in cases.items():
         assert pyref.page_meta(page_metas(f"<html><head>{head}</head></html>")) == want
+
+
+def test_extract_anchors_match_reader(spark, crawl_case):
+    base, _, _ = crawl_case
+    pages = {}
+    for r in spark.read.parquet(os.path.join(base, "listing_html.parquet")).collect():
+        if r["html"] is not None:
+            pages[(r["crawl_id"], r["page_rank"])] = r
+    want = {
+        (cid, rank, a[0]): a[1:]
+        for (cid, rank), r in pages.items()
+        for a in page_anchors(r["html"], r["page_url"])
+    }
+    got = {(r["crawl_id"], r["page_rank"], r["dom_pos"]): (r["selector_rank"], r["href"], r["url"], r["text"])
+           for r in Q.extract_anchors(spark, base).collect()}
+    assert got == want
