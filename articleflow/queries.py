@@ -130,46 +130,57 @@ def transformed_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Per source and scrape day: loaded rows and distinct stories."""
     return warehouse.site_daily_volume(_warehouse(spark, base))
 
 
 def author_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: the ten authors with the most distinct stories."""
     return warehouse.author_leaderboard(_warehouse(spark, base))
 
 
 def approx_distinct_stories(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: rows and an estimate of distinct stories."""
     return warehouse.approx_distinct_stories(_warehouse(spark, base))
 
 
 def approx_top_authors(spark: SparkSession, base: str) -> DataFrame:
+    """Authors holding at least one percent of rows with a known author."""
     return warehouse.top_authors(_warehouse(spark, base))
 
 
 def description_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: the share of rows with a usable description."""
     return warehouse.description_coverage(_warehouse(spark, base))
 
 
 def fragment_twins(spark: SparkSession, base: str) -> DataFrame:
+    """Stories stored under URLs that differ only in their fragment."""
     return warehouse.fragment_twins(_warehouse(spark, base))
 
 
 def latest_story_version(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per story."""
     return warehouse.latest_story_version(_warehouse(spark, base))
 
 
 def story_title_history(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 history of each story's title."""
     return warehouse.title_history(_warehouse(spark, base))
 
 
 def warehouse_session_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per session: rows, distinct URLs, loads and known authors."""
     return warehouse.session_summary(_warehouse(spark, base))
 
 
 def title_metrics_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Every warehouse row with its title length and word count."""
     return warehouse.title_metrics_backfill(_warehouse(spark, base))
 
 
 def pack_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Warehouse rows nested back into one envelope per session."""
     return warehouse.pack_envelopes(_warehouse(spark, base))
 
 
@@ -186,22 +197,27 @@ def page_metadata(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_failure_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch outcomes per host."""
     return fetches.fetch_failure_report(_story(spark, base))
 
 
 def late_fetch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per host and day: fetches that reached storage over an hour late."""
     return fetches.late_fetch_report(_story(spark, base))
 
 
 def url_fetch_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per story URL and day: fetches, successful and crawl fetches."""
     return fetches.url_fetch_daily(_story(spark, base))
 
 
 def approx_fetch_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per host: approximate storage-delay percentiles."""
     return fetches.fetch_delay_quantiles(_story(spark, base))
 
 
 def page_change_count(spark: SparkSession, base: str) -> DataFrame:
+    """Per story URL: how often the stored page changed."""
     return fetches.page_change_count(_story(spark, base))
 
 
@@ -230,12 +246,14 @@ def crawl_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fallback_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl: home-page links and what the fallback page added."""
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
     return crawl.fallback_usage(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
 
 
 def enrich_links(spark: SparkSession, base: str) -> DataFrame:
+    """Author and description of each crawl's first links."""
     listing, story, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
     links = crawl.crawl_links(crawl.extract_anchors(listing), info)
@@ -243,6 +261,7 @@ def enrich_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_links(spark: SparkSession, base: str) -> DataFrame:
+    """Placeholder articles added up to a crawl's minimum."""
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
     return crawl.backfill_links(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
@@ -255,19 +274,23 @@ def crawl_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def author_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl: articles and articles with a known author."""
     return crawl.author_coverage(crawl_envelopes(spark, base))
 
 
 def crawl_yield_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl: the funnel from anchors to known authors."""
     listing, story, crawls, sites = _crawl_inputs(spark, base)
     return crawl.crawl_yield(listing, story, crawls, sites)
 
 
 def orphan_story_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Crawl fetches for pages none of the crawl's links point to."""
     return crawl.orphan_fetches(_story(spark, base), crawl_links(spark, base))
 
 
 def story_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Per linked story: first and last crawl, crawls and best position."""
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
     return crawl.story_first_last_seen(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
@@ -429,11 +452,13 @@ def crawl_to_envelopes_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 
 def crawl_schedule_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: crawls, time range and the longest gap between starts."""
     t = Tables(spark, base)
     return crawls_ops.crawl_schedule_gaps(t("crawls"), t("sites"))
 
 
 def session_id_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Session ids shared by two or more crawls."""
     return crawls_ops.session_id_collisions(Tables(spark, base)("crawls"))
 
 
