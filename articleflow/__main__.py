@@ -7,7 +7,8 @@
 ``load_articles`` or ``crawl_schedule_gaps``).  The result is written as
 Parquet to ``--out`` when given (the folder must not exist yet), otherwise the
 first ``--show`` rows are printed.  ``--scale`` applies the large-run settings
-of ``articleflow.runtime.SCALE_SETTINGS`` for keys not set at launch.
+of ``articleflow.runtime.SCALE_SETTINGS`` for keys not set at launch.  Spark's web
+UI stays off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -39,9 +40,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--scale", action="store_true", help="apply the large-run settings")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"articleflow-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"articleflow-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     if args.scale:
         apply_scale_settings(spark)
     result = known[args.job](spark, args.tables)
