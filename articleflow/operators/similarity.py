@@ -69,12 +69,13 @@ def similar_pairs(stories: DataFrame, threshold: float = 0.8, key: str = "canoni
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
     Each round every node takes the smallest label among itself and its
     neighbours, then jumps to its label's label.  Rounds stop when no label
-    changes.  Labels are checkpointed every round.
+    changes; ``max_rounds`` only guards against a non-terminating input and
+    is far above what the jumping needs.  Labels are checkpointed every round.
     """
     spark = edges.sparkSession
     shared_dir(spark)
