@@ -192,3 +192,18 @@ def test_fetch_reads_file_urls(spark):
     eps = spark.createDataFrame([(f"file://{d}/a.json",), (f"file://{d}/b.json",), (f"file://{d}/missing.json",)], "url string")
     got = {r["file_path"].rsplit("/", 1)[-1]: (r["kind"], r["n_records"]) for r in fetch_envelopes(eps, backoff=(0.0,)).collect()}
     assert got == {"a.json": ("envelope", 1), "b.json": ("list", 1), "missing.json": ("malformed", None)}
+
+
+def test_jdbc_modes_on_embedded_derby(spark, rows):
+    # An in-process, in-memory Derby database: no server and no port.
+    url = "jdbc:derby:memory:articleflow_test;create=true"
+    target = sinks.TableTarget(jdbc_url=url, jdbc_table="loaded", jdbc_properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    small = rows.select("file_path", "pos", "url", "title", "author", "title_length", "session_id").limit(120)
+    n = small.count()
+    assert sinks.write_table(small, target, mode="replace", batch_size=50) == n
+    assert sinks.write_table(small, target, mode="append", batch_size=50) == n
+    with pytest.raises(Exception):
+        sinks.write_table(small, target, mode="fail")
+    back = target.read(spark)
+    assert back.count() == 2 * n
+    assert back.where(F.col("author").isNull()).count() == 2 * small.where(F.col("author").isNull()).count()
