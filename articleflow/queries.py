@@ -391,12 +391,17 @@ def incremental_load_new_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_articles_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge loaded rows into a copy of the warehouse keyed by session and URL."""
+    """Merge loaded rows into a copy of the warehouse keyed by session and URL.
+
+    Rows without a session id cannot be keyed; they are written to a report
+    folder of the run instead of being merged.
+    """
     files, sites = _files_sites(spark, base)
     run = new_run_dir(spark, "merge_articles")
     table = VersionedTable(f"{run}/warehouse")
     table.commit(_warehouse(spark, base))
-    load.merge_articles(table, files, sites, quarantine_dir=f"{run}/quarantine")
+    _, unkeyed = load.merge_articles(table, files, sites, quarantine_dir=f"{run}/quarantine")
+    unkeyed.write.mode("errorifexists").parquet(f"{run}/unkeyed_rows")
     return table.read(spark)
 
 
