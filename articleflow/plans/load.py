@@ -169,7 +169,8 @@ def merge_articles(
     *,
     processed_at: _dt.datetime | None = None,
     quarantine_dir: str | None = None,
-) -> tuple[int, DataFrame]:
+    unkeyed_dir: str | None = None,
+) -> int:
     """Upsert loaded rows into the warehouse keyed by (session_id, url).
 
     Per key one source row wins (latest file ``modified_at``, then smallest
@@ -179,30 +180,34 @@ def merge_articles(
     gather on one task.  The result is committed as a new table version, so a
     rerun after a stop starts again from the last committed table.
 
-    Returns the committed version and the source rows with a null
-    ``session_id``, which cannot be keyed and are reported instead of merged.
+    Source rows with a null ``session_id`` cannot be keyed; they are written
+    to ``unkeyed_dir`` (when given) instead of being merged.  The parsed rows
+    are persisted for the run, since the merge and the report both read them.
+    Returns the committed version.
     """
     spark = files.sparkSession
-    parsed = parse_envelopes(files)
-    judged = records.rejection(parsed)
-    if quarantine_dir:
-        quarantine(judged.where(F.col("reason").isNotNull()), quarantine_dir)
-    rows = records.transform_articles(parsed, sites, run_clock(processed_at))
-    rows = rows.join(files.select("file_path", "modified_at"), "file_path")
-    unkeyed = rows.where(F.col("session_id").isNull())
-    keyed = rows.where(F.col("session_id").isNotNull())
-    pick = F.struct(
-        micros_desc(F.col("modified_at")).alias("k1"),
-        F.col("file_path").alias("k2"),
-        (-F.col("pos")).alias("k3"),
-        *[F.col(c) for c in WAREHOUSE_COLUMNS if c not in ("session_id", "url")],
-    )
-    winners = keyed.groupBy("session_id", "url").agg(F.min(pick).alias("_w")).select(
-        "session_id", "url", *[F.col(f"_w.{c}").alias(c) for c in WAREHOUSE_COLUMNS if c not in ("session_id", "url")]
-    )
-    target = table.read(spark).select(*WAREHOUSE_COLUMNS)
-    kept = target.join(winners.select("session_id", "url"), ["session_id", "url"], "left_anti")
-    merged = kept.select(*WAREHOUSE_COLUMNS).unionByName(winners.select(*WAREHOUSE_COLUMNS))
-    version = table.commit(merged)
-    return version, unkeyed
-
+    parsed = parse_envelopes(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged = records.rejection(parsed)
+        if quarantine_dir:
+            quarantine(judged.where(F.col("reason").isNotNull()), quarantine_dir)
+        rows = records.transform_articles(parsed, sites, run_clock(processed_at))
+        rows = rows.join(files.select("file_path", "modified_at"), "file_path")
+        if unkeyed_dir:
+            rows.where(F.col("session_id").isNull()).write.mode("errorifexists").parquet(unkeyed_dir)
+        keyed = rows.where(F.col("session_id").isNotNull())
+        pick = F.struct(
+            micros_desc(F.col("modified_at")).alias("k1"),
+            F.col("file_path").alias("k2"),
+            (-F.col("pos")).alias("k3"),
+            *[F.col(c) for c in WAREHOUSE_COLUMNS if c not in ("session_id", "url")],
+        )
+        winners = keyed.groupBy("session_id", "url").agg(F.min(pick).alias("_w")).select(
+            "session_id", "url", *[F.col(f"_w.{c}").alias(c) for c in WAREHOUSE_COLUMNS if c not in ("session_id", "url")]
+        )
+        target = table.read(spark).select(*WAREHOUSE_COLUMNS)
+        kept = target.join(winners.select("session_id", "url"), ["session_id", "url"], "left_anti")
+        merged = kept.select(*WAREHOUSE_COLUMNS).unionByName(winners.select(*WAREHOUSE_COLUMNS))
+        return table.commit(merged)
+    finally:
+        parsed.unpersist()

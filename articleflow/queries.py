@@ -400,8 +400,7 @@ def merge_articles_upsert(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "merge_articles")
     table = VersionedTable(f"{run}/warehouse")
     table.commit(_warehouse(spark, base))
-    _, unkeyed = load.merge_articles(table, files, sites, quarantine_dir=f"{run}/quarantine")
-    unkeyed.write.mode("errorifexists").parquet(f"{run}/unkeyed_rows")
+    load.merge_articles(table, files, sites, quarantine_dir=f"{run}/quarantine", unkeyed_dir=f"{run}/unkeyed_rows")
     return table.read(spark)
 
 
