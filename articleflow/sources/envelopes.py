@@ -65,8 +65,12 @@ def parse_envelopes(files: DataFrame, payload: str = "payload") -> DataFrame:
     def header(path: str, t: str) -> Column:
         return F.when(is_obj, F.try_variant_get(doc, path, t))
 
+    # The Variant parser stops after the first complete value, so text after
+    # it ("{...} {...}") is caught by parsing the payload as a one-element list.
+    single = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
+    parsed_doc = F.when(single, F.try_parse_json(F.col(payload)))
     return (
-        files.withColumn("_doc", F.try_parse_json(F.col(payload)))
+        files.withColumn("_doc", parsed_doc)
         .withColumn("kind", kind)
         .withColumn("session_id", header("$.session_id", "string"))
         .withColumn("timestamp", header("$.timestamp", "string"))

@@ -57,3 +57,22 @@ def test_scan_whole_files_from_storage(spark):
     assert got == {"s1.json": ("envelope", 1), "s2.json": ("malformed", None)}
     with pytest.raises(Exception):
         envelope_files_from_path(spark, os.path.join(d, "missing")).collect()
+
+
+def test_kinds_follow_a_strict_json_reading(spark):
+    import json
+
+    payloads = ['{"a":1} {"b":2}', '{"a":1}, {"b":2}', ' {"articles":[]} \n', "[1,2]  ", '{"x":', "42", "", '"text"',
+                '{"articles": [{"url": "u"}], "articles_count": null}']
+
+    def python_kind(p):
+        try:
+            d = json.loads(p)
+        except ValueError:
+            return "malformed"
+        if isinstance(d, dict):
+            return "envelope" if "articles" in d else "header_only"
+        return "list" if isinstance(d, list) else "malformed"
+
+    got = [r["kind"] for r in parse_envelopes(_files(spark, payloads)).orderBy("file_path").collect()]
+    assert got == [python_kind(p) for p in payloads]
