@@ -101,7 +101,11 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataF
     larger side is returned unchanged and the join shuffles instead (AQE may
     still switch to a broadcast at run time under its own size threshold).
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    try:
+        small = estimated_bytes(df) <= max_bytes
+    except Exception:  # no plan statistics available: let the planner decide
+        small = False
+    return F.broadcast(df) if small else df
 
 
 # Settings for large runs: adaptive execution with skew splitting, partitions
