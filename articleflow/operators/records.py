@@ -176,13 +176,17 @@ def transform_articles(
     sites: DataFrame,
     processed_at: Column | None = None,
     contract: ArticleContract = DEFAULT_CONTRACT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Accepted files to warehouse rows: unnest, defaults, metrics, session header.
 
     Rejected files (see ``rejection``) give no rows.  Keys other than the
-    record fields are dropped; the header is copied as declared.
+    record fields are dropped; the header is copied as declared.  ``limit``
+    keeps only the first records of each file (the declared count stays).
     """
     accepted = rejection(parsed, contract).where(F.col("reason").isNull())
+    if limit is not None:
+        accepted = accepted.withColumn("records", F.slice("records", 1, limit))
     accepted = site_source(accepted, sites)
     rows = unnest_articles(accepted, keep=("keys", "site_source"))
     rows = fill_defaults(rows, contract)

@@ -48,9 +48,8 @@ class LoadReport:
 
 def quarantine(rejected: DataFrame, folder: str) -> None:
     """Copy rejected files with their reason to ``folder``, adding to what is there."""
-    rejected.select("file_path", "reason", "missing_columns", "modified_at", "payload").write.mode("append").parquet(
-        folder
-    )
+    cols = [c for c in ("file_path", "reason", "missing_columns", "modified_at", "payload") if c in rejected.columns]
+    rejected.select(*cols).write.mode("append").parquet(folder)
 
 
 def _batch_counts(judged: DataFrame) -> tuple[int, int]:
@@ -73,9 +72,14 @@ def load_articles(
     contract: ArticleContract = DEFAULT_CONTRACT,
     mode: str = "append",
     batch_size: int | None = None,
+    limit: int | None = None,
 ) -> LoadReport:
     """Load envelope files ``(file_path, modified_at, payload)`` into ``target``.
 
+    The files may also come from ``sources.fetch.fetch_json`` (a fetched feed
+    with ``url`` renamed to ``file_path``).  ``limit`` keeps at most that many
+    records per envelope; by default every record loads.
+
     The parsed files are persisted for the run, since the quarantine, the
     counts and the load all read them; the run clock is fixed once so every
     row of the run shares one ``processed_at``.
@@ -90,7 +94,7 @@ def load_articles(
             quarantine(judged.where(F.col("reason").isNotNull()), quarantine_dir)
             qpath = quarantine_dir
         audit = records.null_audit(parsed, contract)
-        rows = records.transform_articles(parsed, sites, clock, contract)
+        rows = records.transform_articles(parsed, sites, clock, contract, limit)
         snaps: dict[str, str] = {}
         if snapshot_dir:
             snaps["raw"] = save_snapshot(records.unnest_articles(parsed), snapshot_dir, "raw_articles")

@@ -207,3 +207,28 @@ def test_jdbc_modes_on_embedded_derby(spark, rows):
     back = target.read(spark)
     assert back.count() == 2 * n
     assert back.where(F.col("author").isNull()).count() == 2 * small.where(F.col("author").isNull()).count()
+
+
+def test_load_from_a_fetched_feed_with_a_limit(spark, sf01):
+    from articleflow.sources.fetch import fetch_json
+
+    d = _tmp()
+    # Made-up feed documents: one envelope of three records and one truncated file.
+    docs = {
+        "feed_session_20240101_000000_1.json": json.dumps({"session_id": "feed_session_20240101_000000", "articles_count": 3,
+            "articles": [{"url": f"u{i}", "title": f"T {i}", "author": "By A", "description": "", "scraped_at": "x",
+                          "source": "S"} for i in range(3)]}),
+        "feed_session_20240101_000000_2.json": '{"articles": [',
+    }
+    for name, text in docs.items():
+        with open(os.path.join(d, name), "w") as fh:
+            fh.write(text)
+    eps = spark.createDataFrame([(f"file://{d}/{n}",) for n in docs], "url string")
+    fetched = fetch_json(eps, backoff=()).withColumnRenamed("url", "file_path")
+    sites = spark.read.parquet(os.path.join(sf01, "sites.parquet"))
+    target = sinks.TableTarget(path=f"{d}/wh")
+    report = load.load_articles(fetched, sites, target, quarantine_dir=f"{d}/q", limit=2)
+    assert report.metrics["records_inserted"] == 2 and report.metrics["files_rejected"] == 1
+    back = spark.read.parquet(f"{d}/wh")
+    assert sorted(r["pos"] for r in back.collect()) == [1, 2]
+    assert back.select("articles_count").distinct().first()[0] == 3
