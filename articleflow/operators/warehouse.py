@@ -363,3 +363,51 @@ def author_alias_candidates(wh: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") >= 2)
     )
+
+
+def story_lifetime(story: DataFrame, wh: DataFrame) -> DataFrame:
+    """Per story: first and last fetch, first and last warehouse load, and the
+    seconds from its first fetch to its first load.
+
+    Both sides are reduced to one row per story by aggregations that combine
+    map-side before they are joined, so the polled live page is no hot key.
+    A story seen on one side only keeps nulls for the other.
+    """
+    from ..functions.text import seconds_between
+
+    fetched = story.groupBy(canonical_url("url").alias("canonical_url")).agg(
+        F.countDistinct("fetch_id").alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    loaded = wh.groupBy(canonical_url("url").alias("canonical_url")).agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.min("processed_at").alias("first_loaded_at"),
+        F.max("processed_at").alias("last_loaded_at"),
+    )
+    both = fetched.join(loaded, "canonical_url", "full")
+    return both.select(
+        "canonical_url",
+        F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"),
+        "first_fetched_at",
+        "last_fetched_at",
+        F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
+        "first_loaded_at",
+        "last_loaded_at",
+        seconds_between("first_loaded_at", "first_fetched_at").alias("fetch_to_load_seconds"),
+    )
+
+
+# Reference SQL (DuckDB) for ``story_lifetime``.
+STORY_LIFETIME_SQL = """
+WITH f AS (SELECT split_part(url, '#', 1) AS canonical_url, COUNT(DISTINCT fetch_id) AS fetches,
+                  MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS last_fetched_at
+           FROM story_html GROUP BY 1),
+w AS (SELECT split_part(url, '#', 1) AS canonical_url, COUNT(*) AS loaded_rows,
+             MIN(processed_at) AS first_loaded_at, MAX(processed_at) AS last_loaded_at
+      FROM warehouse_articles GROUP BY 1)
+SELECT COALESCE(f.canonical_url, w.canonical_url) AS canonical_url, COALESCE(fetches, 0) AS fetches,
+       first_fetched_at, last_fetched_at, COALESCE(loaded_rows, 0) AS loaded_rows, first_loaded_at, last_loaded_at,
+       (epoch_us(first_loaded_at) - epoch_us(first_fetched_at)) / 1e6 AS fetch_to_load_seconds
+FROM f FULL OUTER JOIN w ON f.canonical_url = w.canonical_url
+"""

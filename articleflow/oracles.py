@@ -41,4 +41,5 @@ ORACLE_SQL: dict[str, str] = {
     "serve_session_info": _over_envelopes(serve.SERVE_SESSION_INFO_SQL),
     "declared_vs_actual_count": _over_envelopes(records.DECLARED_VS_ACTUAL_SQL),
     "duplicate_envelope_files": archive.DUPLICATE_ENVELOPE_FILES_SQL,
+    "story_lifetime": warehouse.STORY_LIFETIME_SQL,
 }

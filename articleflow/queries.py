@@ -571,3 +571,8 @@ def crawl_health_by_site(spark: SparkSession, base: str) -> DataFrame:
 def author_alias_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Author names written in more than one way in the warehouse."""
     return warehouse.author_alias_candidates(_warehouse(spark, base))
+
+
+def story_lifetime(spark: SparkSession, base: str) -> DataFrame:
+    """Per story: first and last fetch and load, and the delay from fetch to load."""
+    return warehouse.story_lifetime(_story(spark, base), _warehouse(spark, base))
