@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..contract import DEFAULT_CONTRACT, RECORD_FIELDS, ArticleContract
 from ..functions.text import PY_WHITESPACE, code_points, has_non_ascii, word_count
-from ..runtime import bounded_broadcast, run_clock
+from ..runtime import bounded_broadcast, computed_once, run_clock
 from ..sources.envelopes import ENVELOPE, HEADER_ONLY, LIST, MALFORMED
 
 HEADER_COLUMNS = ("session_id", "timestamp", "articles_count")
@@ -154,15 +154,13 @@ def rejection(parsed: DataFrame, contract: ArticleContract = DEFAULT_CONTRACT) -
         .when(F.size(miss_crit) > 0, F.lit("missing_critical"))
     )
     empty = F.array().cast("array<string>")
-    return (
-        parsed.withColumn("keys", file_keys("records"))
-        .withColumn("reason", reason)
-        .withColumn(
-            "missing_columns",
-            F.when(F.col("reason") == "missing_required", miss_req)
-            .when(F.col("reason") == "missing_critical", miss_crit)
-            .otherwise(empty),
-        )
+    with_keys = computed_once(parsed, keys=file_keys("records"))
+    judged = computed_once(with_keys, reason=reason)
+    return judged.withColumn(
+        "missing_columns",
+        F.when(F.col("reason") == "missing_required", miss_req)
+        .when(F.col("reason") == "missing_critical", miss_crit)
+        .otherwise(empty),
     )
 
 

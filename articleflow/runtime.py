@@ -141,5 +141,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Used before per-row Python work so that every core takes part; on large
     inputs, which already have many partitions, it changes nothing.
     """
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def computed_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add ``exprs`` as columns that are evaluated exactly once per row.
+
+    Catalyst pushes filters below projections by copying the projected
+    expressions into the filter, so a filter on a column derived from an
+    expensive expression (a JSON parse) would evaluate it again.  Columns
+    produced by a generator are not copied: they come out of a one-row
+    ``inline`` here, which costs nothing beyond the expressions themselves.
+    """
+    packed = F.struct(*[e.alias(k) for k, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..runtime import computed_once, spread
+
 RECORDS_TYPE = "array<map<string,string>>"
 
 ENVELOPE = "envelope"
@@ -45,7 +47,16 @@ def parse_envelopes(files: DataFrame, payload: str = "payload") -> DataFrame:
     Added columns: ``kind``, ``session_id``, ``timestamp``, ``articles_count``,
     ``has_count``, ``records`` (``array<map<string,string>>`` for envelopes and
     lists, else null) and ``n_records``.
+
+    The payload is parsed once and the records are converted once per file:
+    both are produced through ``computed_once``, so later row filters (on the
+    kind or a rejection reason) never repeat the parse.  A small archive
+    stored in one or two row groups is first spread over all cores.
     """
+    # The Variant parser stops after the first complete value, so text after
+    # it ("{...} {...}") is caught by parsing the payload as a one-element list.
+    single = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
+    with_doc = computed_once(spread(files), _doc=F.when(single, F.try_parse_json(F.col(payload))))
     doc = F.col("_doc")
     first = F.regexp_extract(F.col(payload), r"^[ \t\r\n]*(.)", 1)
     is_obj = doc.isNotNull() & (first == "{")
@@ -65,22 +76,17 @@ def parse_envelopes(files: DataFrame, payload: str = "payload") -> DataFrame:
     def header(path: str, t: str) -> Column:
         return F.when(is_obj, F.try_variant_get(doc, path, t))
 
-    # The Variant parser stops after the first complete value, so text after
-    # it ("{...} {...}") is caught by parsing the payload as a one-element list.
-    single = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
-    parsed_doc = F.when(single, F.try_parse_json(F.col(payload)))
-    return (
-        files.withColumn("_doc", parsed_doc)
-        .withColumn("kind", kind)
-        .withColumn("session_id", header("$.session_id", "string"))
-        .withColumn("timestamp", header("$.timestamp", "string"))
-        .withColumn("articles_count", header("$.articles_count", "bigint"))
-        .withColumn("has_count", F.coalesce(is_obj & _member(doc, "$.articles_count").isNotNull(), F.lit(False)))
-        .withColumn("records", records)
-        .withColumn("n_records", F.size("records").cast("long"))
-        .withColumn("n_records", F.when(F.col("records").isNotNull(), F.col("n_records")))
-        .drop("_doc")
-    )
+    parsed = computed_once(
+        with_doc,
+        kind=kind,
+        session_id=header("$.session_id", "string"),
+        timestamp=header("$.timestamp", "string"),
+        articles_count=header("$.articles_count", "bigint"),
+        has_count=F.coalesce(is_obj & _member(doc, "$.articles_count").isNotNull(), F.lit(False)),
+        records=records,
+    ).drop("_doc")
+    n = F.when(F.col("records").isNotNull(), F.size("records").cast("long"))
+    return parsed.withColumn("n_records", n)
 
 
 def read_envelopes(files: DataFrame) -> DataFrame:

@@ -27,3 +27,9 @@ def test_scans_read_only_needed_columns(spark, sf01):
     plan = _plan(Q.site_daily_volume(spark, sf01))
     scan = next(ln for ln in plan.split("\n") if "FileScan parquet" in ln)
     assert "IsNotNull(scraped_at)" in scan and "author" not in scan.split("ReadSchema:")[1]
+
+
+def test_each_payload_is_parsed_once(spark, sf01):
+    for q in (Q.transformed_articles, Q.quarantine_report, Q.check_contract, Q.null_audit):
+        plan = q(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1, q.__name__
