@@ -19,15 +19,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..runtime import shared_dir
+from ..runtime import computed_once, shared_dir
 
 TOKEN = r"[\p{L}\p{N}]+"
 
 
 def title_tokens(stories: DataFrame, key: str = "canonical_url", title: str = "title") -> DataFrame:
     """``(key, tokens)``: the distinct lower-cased letter-and-digit runs of each title."""
-    toks = F.array_distinct(F.regexp_extract_all(F.lower(F.col(title)), F.lit(TOKEN), 0))
-    return stories.select(F.col(key).alias("key"), toks.alias("tokens")).where(F.size("tokens") > 0)
+    toks = F.array_distinct(F.regexp_extract_all(F.lower(F.col("_title")), F.lit(TOKEN), 0))
+    keyed = stories.select(F.col(key).alias("key"), F.col(title).alias("_title"))
+    return computed_once(keyed, tokens=toks.alias("tokens")).select("key", "tokens").where(F.size("tokens") > 0)
 
 
 def _prefix_len(n, t: Fraction):
