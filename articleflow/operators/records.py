@@ -154,6 +154,7 @@ def rejection(parsed: DataFrame, contract: ArticleContract = DEFAULT_CONTRACT) -
         .when(F.size(miss_crit) > 0, F.lit("missing_critical"))
     )
     empty = F.array().cast("array<string>")
+    parsed = parsed.drop("keys", "reason", "missing_columns")
     with_keys = computed_once(parsed, keys=file_keys("records"))
     judged = computed_once(with_keys, reason=reason)
     return judged.withColumn(

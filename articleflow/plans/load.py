@@ -81,13 +81,17 @@ def load_articles(
     records per envelope; by default every record loads.
 
     The parsed files are persisted for the run, since the quarantine, the
-    counts and the load all read them; the run clock is fixed once so every
-    row of the run shares one ``processed_at``.
+    counts and the load all read them (payload text is kept for rejected
+    files only); the run clock is fixed once so every row of the run shares
+    one ``processed_at``.
     """
     clock = run_clock(processed_at)
-    parsed = parse_envelopes(files).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = records.rejection(parse_envelopes(files), contract)
+    # Only rejected files need their text again (for the quarantine copy), so
+    # the cached rows keep the payload of those alone.
+    judged = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    parsed = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged = records.rejection(parsed, contract)
         fetched, rejected = _batch_counts(judged)
         qpath = None
         if quarantine_dir and rejected:
