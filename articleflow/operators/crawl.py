@@ -106,6 +106,16 @@ def fallback_usage(links: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
+def crawl_fetches(story: DataFrame) -> DataFrame:
+    """Fetches made by crawls (refresher fetches have no crawl id).
+
+    Applied before the HTML reader: copies of a fetch are identical, so the
+    filter may run before the per-fetch dedup, and the polled live page's
+    refresher fetches never reach Python.
+    """
+    return story.where(F.col("crawl_id").isNotNull())
+
+
 def best_fetch_per_link(meta: DataFrame) -> DataFrame:
     """Per (crawl, story URL): the crawl's latest successful fetch, then highest id."""
     own = meta.where(F.col("crawl_id").isNotNull())
@@ -211,7 +221,7 @@ def crawl_envelopes(listing: DataFrame, story: DataFrame, crawls: DataFrame, sit
 
     info = crawl_info(crawls, sites)
     links = crawl_links(extract_anchors(listing), info)
-    meta = meta if meta is not None else page_metadata(story)
+    meta = meta if meta is not None else page_metadata(crawl_fetches(story))
     return pack_crawl_envelopes(envelope_articles(links, info, meta), info)
 
 
@@ -241,7 +251,7 @@ def crawl_yield(listing: DataFrame, story: DataFrame, crawls: DataFrame, sites:
     )
     links = crawl_links(anchors, info)
     link_counts = links.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("links"))
-    meta = page_metadata(story)
+    meta = page_metadata(crawl_fetches(story))
     arts = envelope_articles(links, info, meta)
     art_counts = arts.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("articles"),

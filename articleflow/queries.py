@@ -257,7 +257,7 @@ def enrich_links(spark: SparkSession, base: str) -> DataFrame:
     listing, story, crawls, sites = _crawl_inputs(spark, base)
     info = crawl.crawl_info(crawls, sites)
     links = crawl.crawl_links(crawl.extract_anchors(listing), info)
-    return crawl.enrich_links(links, info, fetches.page_metadata(story))
+    return crawl.enrich_links(links, info, fetches.page_metadata(crawl.crawl_fetches(story)))
 
 
 def backfill_links(spark: SparkSession, base: str) -> DataFrame:
