@@ -321,3 +321,25 @@ def crawl_health_by_site(envelopes: DataFrame, info: DataFrame) -> DataFrame:
             "known_share", F.when(F.col("articles") > 0, F.col("known_authors") / F.col("articles"))
         )
     )
+
+
+def selector_drift(anchors: DataFrame, info: DataFrame) -> DataFrame:
+    """Per site and week of crawl start: anchors on listing pages and the share
+    matched by each story selector (card wrapper, card link class, story path,
+    none).
+
+    A site whose markup changes shows a falling share for its usual selector
+    before its envelopes lose articles.
+    """
+    week = F.date_trunc("week", F.col("started_at")).cast("date")
+    keyed = anchors.join(bounded_broadcast(info.select("crawl_id", "site_id", "started_at")), "crawl_id")
+    counts = keyed.groupBy("site_id", week.alias("week")).agg(
+        F.countDistinct("crawl_id").alias("crawls"),
+        F.count(F.lit(1)).alias("anchors"),
+        *[F.count_if(F.col("selector_rank") == r).alias(f"_s{r}") for r in (1, 2, 3)],
+        F.count_if(F.col("selector_rank").isNull()).alias("_none"),
+    )
+    names = {"_s1": "card_wrapper_share", "_s2": "card_link_share", "_s3": "story_path_share", "_none": "unmatched_share"}
+    return counts.select(
+        "site_id", "week", "crawls", "anchors", *[(F.col(c) / F.col("anchors")).alias(n) for c, n in names.items()]
+    )

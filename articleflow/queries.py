@@ -576,3 +576,9 @@ def author_alias_candidates(spark: SparkSession, base: str) -> DataFrame:
 def story_lifetime(spark: SparkSession, base: str) -> DataFrame:
     """Per story: first and last fetch and load, and the delay from fetch to load."""
     return warehouse.story_lifetime(_story(spark, base), _warehouse(spark, base))
+
+
+def selector_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and week: listing anchors and the share each story selector matches."""
+    listing, _, crawls, sites = _crawl_inputs(spark, base)
+    return crawl.selector_drift(crawl.extract_anchors(listing), crawl.crawl_info(crawls, sites))

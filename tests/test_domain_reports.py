@@ -78,3 +78,16 @@ def test_title_history_across_days(spark):
         ("2025-01-02T05:00:00", "2025-01-05T00:00:00", "B", False, 3),
         ("2025-01-05T00:00:00", None, "A", True, 1),
     ]
+
+
+def test_selector_drift_shares(spark, sf01):
+
+    anchors = Q.extract_anchors(spark, sf01)
+    drift = Q.selector_drift(spark, sf01)
+    assert drift.agg(F.sum("anchors")).first()[0] == anchors.count()
+    for r in drift.collect():
+        total = r["card_wrapper_share"] + r["card_link_share"] + r["story_path_share"] + r["unmatched_share"]
+        assert abs(total - 1.0) < 1e-9
+    per_rank = {r["selector_rank"]: r["count"] for r in anchors.groupBy("selector_rank").count().collect()}
+    got = drift.agg(F.sum(F.col("card_wrapper_share") * F.col("anchors"))).first()[0]
+    assert round(got) == per_rank.get(1, 0)
