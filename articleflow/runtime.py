@@ -94,10 +94,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
     """Broadcast ``df`` only when the optimizer's size estimate proves it small.
 
-    Scans are estimated from their file sizes, so the check costs no job.  A
+    Scans are estimated from their file sizes, so the check costs no job.  The
+    default bound leaves room for compressed files growing in memory.  A
     larger side is returned unchanged and the join shuffles instead (AQE may
     still switch to a broadcast at run time under its own size threshold).
     """
