@@ -1,6 +1,6 @@
 """Fetching JSON documents from a table of endpoints.
 
-Each executor task fetches the endpoints of its partition with one client,
+Each executor task fetches the endpoints of its partition, a few at a time,
 with a per-request timeout and retries after fixed back-off delays; an
 endpoint that still fails becomes a row with its status and error instead of
 failing the job.  Responses are parsed with the same envelope parser as
@@ -19,6 +19,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -89,20 +90,27 @@ def fetch_json(
     timeout: float = 30.0,
     backoff: Sequence[float] = (2.0, 5.0, 10.0),
     transport: Transport | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
-    """One row per endpoint: ``url, status, payload, error, attempts``."""
+    """One row per endpoint: ``url, status, payload, error, attempts``.
+
+    Requests are I/O-bound, so each task sends up to ``concurrency`` of its
+    partition's requests at a time; rows keep the partition's order.
+    """
     send = transport or urllib_transport
     delays = tuple(backoff)
+    workers = max(1, int(concurrency))
+
+    def one(url):
+        status, text, error, attempts = fetch_one(with_params(url, params), send, timeout, delays)
+        return url, status, text, error, attempts
 
     def run(batches):
-        for pdf in batches:
-            rows = []
-            for url in pdf[url_col]:
-                target = with_params(url, params)
-                status, text, error, attempts = fetch_one(target, send, timeout, delays)
-                rows.append((url, status, text, error, attempts))
-            out = pd.DataFrame(rows, columns=["url", "status", "payload", "error", "attempts"])
-            yield out.astype({"status": "Int32", "attempts": "Int32"})
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for pdf in batches:
+                rows = list(pool.map(one, list(pdf[url_col])))
+                out = pd.DataFrame(rows, columns=["url", "status", "payload", "error", "attempts"])
+                yield out.astype({"status": "Int32", "attempts": "Int32"})
 
     return endpoints.select(url_col).mapInPandas(run, FETCH_SCHEMA)
 
