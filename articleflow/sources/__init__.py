@@ -1,0 +1 @@
+"""Envelope reading, endpoint fetching, and writers for tables, snapshots and exports."""
