@@ -582,3 +582,20 @@ def selector_drift(spark: SparkSession, base: str) -> DataFrame:
     """Per site and week: listing anchors and the share each story selector matches."""
     listing, _, crawls, sites = _crawl_inputs(spark, base)
     return crawl.selector_drift(crawl.extract_anchors(listing), crawl.crawl_info(crawls, sites))
+
+
+def quarantine_bad_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Copy every rejected file with its reason to a quarantine folder of the
+    run, and return the rejection report read back from those copies."""
+    judged = records.rejection(_parsed(spark, base))
+    folder = f"{new_run_dir(spark, 'quarantine')}/files"
+    load.quarantine(judged.where(judged["reason"].isNotNull()), folder)
+    if not _exists(spark, folder):
+        return judged.where("false").select("file_path", "reason", "missing_columns")
+    return spark.read.parquet(folder).select("file_path", "reason", "missing_columns")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -175,3 +175,9 @@ def test_links_derived_reports(spark, data_root, folder):
         for pos, art in enumerate(env["articles"][: crawls[cid]["max_fetch"]], start=1):
             r = enriched[(cid, pos)]
             assert (r["url"], r["author"], r["description"], r["fetch_id"]) == (art["url"], art["author"], art["description"], art["fetch_id"])
+
+
+def test_quarantine_job_copies_rejected_files(spark, sf1):
+    got = sorted(tuple(map(str, r)) for r in Q.quarantine_bad_envelopes(spark, sf1).collect())
+    want = sorted(tuple(map(str, r)) for r in Q.quarantine_report(spark, sf1).collect())
+    assert got == want and got
