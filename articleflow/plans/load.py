@@ -13,6 +13,7 @@ Loads append without a key, so a rerun appends the same rows again; the
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,6 +29,8 @@ from ..sources.envelopes import ENVELOPE, LIST, parse_envelopes
 from ..sources.sinks import TableTarget, save_snapshot, write_table
 from .tables import VersionedTable, read_watermark, store_watermark
 
+LOG = logging.getLogger("articleflow.load")
+
 METRIC_COLUMNS = "records_fetched long, records_transformed long, records_inserted long, files_rejected long, success boolean"
 
 
@@ -52,6 +55,13 @@ def quarantine(rejected: DataFrame, folder: str) -> None:
     rejected.select(*cols).write.mode("append").parquet(folder)
 
 
+def _warn_about_nulls(audit: DataFrame) -> None:
+    """Log, as a warning, the fields whose raw values hold nulls (one small aggregate)."""
+    totals = audit.groupBy("field").agg(F.sum("nulls").alias("nulls")).where(F.col("nulls") > 0).collect()
+    for row in sorted(totals, key=lambda r: r["field"]):
+        LOG.warning("null values in raw field %s: %d (filled where the contract has a default)", row["field"], row["nulls"])
+
+
 def _batch_counts(judged: DataFrame) -> tuple[int, int]:
     """Records in files with records, and rejected files: one small aggregate."""
     row = judged.agg(
@@ -73,6 +83,7 @@ def load_articles(
     mode: str = "append",
     batch_size: int | None = None,
     limit: int | None = None,
+    warn_nulls: bool = True,
 ) -> LoadReport:
     """Load envelope files ``(file_path, modified_at, payload)`` into ``target``.
 
@@ -98,6 +109,8 @@ def load_articles(
             quarantine(judged.where(F.col("reason").isNotNull()), quarantine_dir)
             qpath = quarantine_dir
         audit = records.null_audit(parsed, contract)
+        if warn_nulls:
+            _warn_about_nulls(audit)
         rows = records.transform_articles(parsed, sites, clock, contract, limit)
         snaps: dict[str, str] = {}
         if snapshot_dir:
