@@ -11,6 +11,7 @@ folder of their own run, and return what they wrote as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import archive, crawl, fetches, records, serve, similarity, warehouse
 from .operators import crawls as crawls_ops
@@ -165,8 +166,21 @@ def latest_story_version(spark: SparkSession, base: str) -> DataFrame:
 
 
 def story_title_history(spark: SparkSession, base: str) -> DataFrame:
-    """Type-2 history of each story's title."""
-    return warehouse.title_history(_warehouse(spark, base))
+    """Type-2 history of each story's title, maintained by merge.
+
+    The history table is built from every load before the latest one, then
+    the latest load is merged into it (only the stories it touches are
+    recomputed), as a scheduled job does after each load.
+    """
+    wh = _warehouse(spark, base)
+    latest = wh.agg(F.max("processed_at").alias("m")).first()["m"]
+    table = VersionedTable(f"{new_run_dir(spark, 'title_history')}/history")
+    if latest is None:
+        return warehouse.title_history(wh)
+    earlier = wh.where(F.col("processed_at") < F.lit(latest))
+    maintain.merge_title_history(table, earlier, earlier)
+    maintain.merge_title_history(table, wh, wh.where(F.col("processed_at") == F.lit(latest)))
+    return table.read(spark)
 
 
 def warehouse_session_summary(spark: SparkSession, base: str) -> DataFrame:
