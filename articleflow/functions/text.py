@@ -56,8 +56,13 @@ def canonical_url(c: Column | str) -> Column:
 
 
 def url_host(c: Column | str) -> Column:
-    """Lower-cased host part of a URL; null when the URL does not parse."""
-    return F.lower(F.try_parse_url(_col(c), F.lit("HOST")))
+    """Lower-cased host part of a URL; null when it has no scheme and host.
+
+    Only the start of the URL is read, so spaces, ``|`` or a bare ``%`` further on
+    do no harm, and hosts may hold ``_``.
+    """
+    host = F.regexp_extract(_col(c), r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
+    return F.nullif(F.lower(host), F.lit(""))
 
 
 def iso_text(ts: Column | str) -> Column:

@@ -29,24 +29,31 @@ def is_ok(status: Column | str = "status", html: Column | str = "html") -> Colum
 def distinct_fetches(story: DataFrame, *cols: str | Column) -> DataFrame:
     """One row per ``fetch_id`` over the given (narrow) columns.
 
-    Copies of a fetch are identical, so any one of them is kept.
+    Copies of a fetch are identical, so equal rows collapse in hash aggregates.
     """
-    return story.select("fetch_id", *cols).dropDuplicates(["fetch_id"])
+    return story.select("fetch_id", *cols).distinct()
 
 
-# A whole <meta ...> tag; quoted attribute values may hold '>'.
-META_TAG = r"""(?i)<meta\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Comments, elements whose content is plain text, <meta> tags (group 2) and all other
+# tags, in document order.  So a tag quoted in a script, or a comment mark inside an
+# attribute, is never taken for the real thing.  Possessive quantifiers keep long tags
+# from exhausting the stack.
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+MARKUP = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style|textarea|title)\b" + _ATTRIBUTES + r".*?(?:</\1\s*+>|\z)"
+    r"|(<meta\b" + _ATTRIBUTES + r")|</?[a-z]" + _ATTRIBUTES
+)
 
 
 def meta_markup(html: Column | str) -> Column:
-    """Only the ``<meta>`` tags of a page, outside comments, cut out JVM-side.
+    """Only the real ``<meta>`` tags of a page, cut out JVM-side.
 
     The HTML reader then parses a few hundred bytes per page instead of the
     whole body, which keeps the Python step small on the largest table.
     """
     h = F.col(html) if isinstance(html, str) else html
-    no_comments = F.regexp_replace(h, r"(?s)<!--.*?-->", "")
-    return F.array_join(F.regexp_extract_all(no_comments, F.lit(META_TAG), 0), "")
+    return F.array_join(F.regexp_extract_all(h, F.lit(MARKUP), 2), "")
 
 
 def page_metadata(story: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def page_metadata(story: DataFrame) -> DataFrame:
     read = ok.select("fetch_id", "url", "crawl_id", "fetched_at", meta_tags(meta_markup("html")).alias("_metas"))
     return read.select(
         "fetch_id", "url", "crawl_id", "fetched_at", author.alias("author"), desc.alias("description")
-    ).dropDuplicates(["fetch_id"])
+    ).distinct()
 
 
 def fetch_failure_report(story: DataFrame) -> DataFrame:

@@ -34,9 +34,13 @@ def with_records(parsed: DataFrame) -> DataFrame:
 
 
 def file_keys(records: Column | str = "records") -> Column:
-    """Distinct key names over all records of a file (a key holding null counts)."""
+    """Distinct key names over all records of a file (a key holding null counts).
+
+    A record that is itself null has no keys and changes nothing.
+    """
     recs = F.col(records) if isinstance(records, str) else records
-    return F.array_distinct(F.flatten(F.transform(F.coalesce(recs, F.array()), lambda m: F.map_keys(m))))
+    real = F.filter(F.coalesce(recs, F.array()), lambda m: m.isNotNull())
+    return F.array_distinct(F.flatten(F.transform(real, lambda m: F.map_keys(m))))
 
 
 def missing_names(names: tuple[str, ...], keys: Column | str = "keys") -> Column:

@@ -37,10 +37,39 @@ def _prefix_len(n, t: Fraction):
     return n - F.floor((n * num + den - 1) / den).cast("int") + 1
 
 
+def _token_groups(stories: DataFrame, key: str, title: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct token sets, each keyed by its smallest story, and ``(key, first)`` of every story."""
+    sets = title_tokens(stories, key, title).select("key", F.sort_array("tokens").alias("tokens"))
+    firsts = sets.groupBy("tokens").agg(F.min("key").alias("first"))
+    return firsts.select(F.col("first").alias("key"), "tokens"), sets.join(firsts, "tokens").select("key", "first").distinct()
+
+
 def similar_pairs(stories: DataFrame, threshold: float = 0.8, key: str = "canonical_url", title: str = "title") -> DataFrame:
-    """Pairs ``(url_a < url_b)`` whose title token sets have Jaccard >= threshold."""
+    """Pairs ``(url_a < url_b)`` whose title token sets have Jaccard >= threshold.
+
+    Distinct token sets are compared once; the stories that share one enter only
+    when the pairs are listed.
+    """
+    sets, members = _token_groups(stories, key, title)
+    pairs = _set_pairs(sets, threshold)
+    own = sets.select(F.col("key").alias("url_a"), F.col("key").alias("url_b"), F.lit(1.0).alias("jaccard"))
+    a, b = (members.select(F.col("first").alias(f"url_{x}"), F.col("key").alias(x)) for x in "ab")
+    listed = pairs.withColumn("_own", F.lit(False)).unionByName(own.withColumn("_own", F.lit(True))).join(a, "url_a").join(b, "url_b")
+    listed = listed.where(~F.col("_own") | (F.col("a") < F.col("b")))
+    return listed.select(F.least("a", "b").alias("url_a"), F.greatest("a", "b").alias("url_b"), "jaccard")
+
+
+def story_links(stories: DataFrame, threshold: float = 0.8, key: str = "canonical_url", title: str = "title") -> DataFrame:
+    """Enough pairs to connect all similar stories: those of distinct token sets,
+    and every further story with the same set linked to the first one."""
+    sets, members = _token_groups(stories, key, title)
+    copies = members.where(F.col("key") != F.col("first")).select(F.col("first").alias("url_a"), F.col("key").alias("url_b"))
+    return _set_pairs(sets, threshold).select("url_a", "url_b").unionByName(copies)
+
+
+def _set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs of distinct token sets ``(key, tokens)``."""
     t = Fraction(str(threshold))
-    sets = title_tokens(stories, key, title)
     exploded = sets.select("key", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = exploded.join(freq, "token")
@@ -70,13 +99,12 @@ def similar_pairs(stories: DataFrame, threshold: float = 0.8, key: str = "canoni
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
     Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label.  Rounds stop when no label
-    changes; ``max_rounds`` only guards against a non-terminating input and
-    is far above what the jumping needs.  Labels are checkpointed every round.
+    neighbours, then jumps to its label's label.  Rounds go on until no label
+    changes.  Labels are checkpointed every round.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -86,7 +114,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         "src", "node"
     )
     labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_nbr = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
             "src"
         ).agg(F.min("nl").alias("nl"))
@@ -101,7 +129,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = new
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def story_clusters(pairs: DataFrame) -> DataFrame:

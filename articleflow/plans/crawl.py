@@ -68,6 +68,9 @@ def export_new_envelopes(
     spark = crawls.sparkSession
     wm = read_watermark(spark, state_path, initial_watermark)
     new_crawls = crawls.where(F.col("started_at") > F.lit(wm).cast("timestamp_ntz"))
+    # pages of other crawls never reach the HTML readers
+    ids = new_crawls.select("crawl_id")
+    listing, story = (pages.join(ids, "crawl_id", "left_semi") for pages in (listing, story))
     env = crawl.crawl_envelopes(listing, story, new_crawls, sites)
     token = wm.replace(" ", "T").replace(":", "")
     batch = f"{folder.rstrip('/')}/from={token}"

@@ -50,9 +50,24 @@ class LoadReport:
 
 
 def quarantine(rejected: DataFrame, folder: str) -> None:
-    """Copy rejected files with their reason to ``folder``, adding to what is there."""
+    """Copy rejected files with their reason to ``folder``; files that are there already are not copied again."""
     cols = [c for c in ("file_path", "reason", "missing_columns", "modified_at", "payload") if c in rejected.columns]
-    rejected.select(*cols).write.mode("append").parquet(folder)
+    append_new(rejected.select(*cols), folder, [c for c in ("file_path", "modified_at") if c in cols])
+
+
+def append_new(rows: DataFrame, folder: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` are not in ``folder`` yet, so that a rerun adds nothing."""
+    if folder_exists(rows.sparkSession, folder):
+        there = rows.sparkSession.read.parquet(folder).select(*keys).distinct()
+        rows = rows.join(there, keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(folder)
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was ever committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(path) and bool(files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "{_SUCCESS,*/_SUCCESS}")))
 
 
 def _warn_about_nulls(audit: DataFrame) -> None:
@@ -170,10 +185,15 @@ def load_new_files(
     wm = read_watermark(spark, state_path, initial_watermark)
     new = new_files_since(files, wm)
     parsed = parse_envelopes(new)
-    loaded_sessions = warehouse.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    token = wm.replace(" ", "T").replace(":", "")
+    known = warehouse.select("session_id")
+    if folder_exists(spark, target_root):
+        # sessions of earlier runs are loaded too; this run's own folder is written anew
+        earlier = spark.read.parquet(target_root).where(~F.col("_metadata.file_path").contains(f"/from={token}/"))
+        known = known.unionByName(earlier.select("session_id"))
+    loaded_sessions = known.where(F.col("session_id").isNotNull()).distinct()
     fresh = parsed.join(loaded_sessions, "session_id", "left_anti")
     rows = records.transform_articles(fresh, sites, run_clock(processed_at))
-    token = wm.replace(" ", "T").replace(":", "")
     batch = f"{target_root.rstrip('/')}/from={token}"
     write_table(rows, TableTarget(path=batch), mode="replace")
     latest = new.agg(F.max("modified_at").alias("m")).first()["m"]
@@ -215,7 +235,7 @@ def merge_articles(
         rows = records.transform_articles(parsed, sites, run_clock(processed_at))
         rows = rows.join(files.select("file_path", "modified_at"), "file_path")
         if unkeyed_dir:
-            rows.where(F.col("session_id").isNull()).write.mode("errorifexists").parquet(unkeyed_dir)
+            append_new(rows.where(F.col("session_id").isNull()), unkeyed_dir, ["file_path", "pos"])
         keyed = rows.where(F.col("session_id").isNotNull())
         pick = F.struct(
             micros_desc(F.col("modified_at")).alias("k1"),

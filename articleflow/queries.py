@@ -497,7 +497,7 @@ def near_duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
 
 def story_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Connected components of the near-duplicate title relation."""
-    return similarity.story_clusters(near_duplicate_titles(spark, base))
+    return similarity.story_clusters(similarity.story_links(warehouse.latest_story_version(_warehouse(spark, base))))
 
 
 # --- streaming jobs over the stored tables ----------------------------------

@@ -8,24 +8,27 @@ Archives also hold bare lists of records, headers without ``articles`` and
 truncated files.  ``parse_envelopes`` classifies every file and exposes its
 header and records without ever failing on a bad file:
 
-* the payload is parsed once with ``try_parse_json`` (a strict parser that
-  returns null for invalid or truncated JSON), so a malformed file becomes a
-  row of kind ``malformed`` instead of an error;
-* records are cast to ``array<map<string,string>>``.  A map keeps the
+* the payload is parsed once by Python's ``json`` in Arrow batches, because the
+  built-in parsers stop at 16 to 128 MB, reject repeated keys and accept text
+  after the document.  Invalid or truncated JSON becomes a row of kind
+  ``malformed`` instead of an error;
+* records arrive as ``array<map<string,string>>``.  A map keeps the
   difference between an absent key and a key holding JSON null, which the
   contract checks, the null audit and the defaults all depend on, and nested
   values (a ``tags`` list) arrive as their JSON text.
 
-Everything is a per-row expression: no shuffle, and one file never needs more
-than its own row.
+No step shuffles, and one file never needs more than its own row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..runtime import computed_once, spread
+from ..runtime import spread
 
 RECORDS_TYPE = "array<map<string,string>>"
 
@@ -35,10 +38,58 @@ LIST = "list"
 MALFORMED = "malformed"
 
 
-def _member(v: Column, path: str) -> Column:
-    """The value at ``path`` as a variant: SQL null when the key is absent,
-    a variant null when the key holds JSON null."""
-    return F.try_variant_get(v, path, "variant")
+SHAPE = (
+    "kind string, session_id string, timestamp string, articles_count bigint, has_count boolean, "
+    f"records {RECORDS_TYPE}"
+)
+
+
+def _text(value: object) -> str | None:
+    """A JSON value as text: strings as they are, anything else as compact JSON."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+
+def _whole(value: object) -> int | None:
+    try:
+        number = int(value)
+    except (TypeError, ValueError, OverflowError):
+        return None
+    return number if -(2**63) <= number < 2**63 else None
+
+
+def _records(value: object) -> list | None:
+    """Records as maps; null records stay null, and a list that holds other values has no records."""
+    if not isinstance(value, list) or any(r is not None and not isinstance(r, dict) for r in value):
+        return None
+    return [r if r is None else {_text(k): _text(v) for k, v in r.items()} for r in value]
+
+
+def _not_json(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def envelope_shape(payload: str | None) -> tuple:
+    """The fields of ``SHAPE`` for one payload.  A repeated key keeps its last value."""
+    try:
+        doc = json.loads(payload or "", parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        doc = None
+    if isinstance(doc, list):
+        return LIST, None, None, None, False, _records(doc)
+    if not isinstance(doc, dict):
+        return MALFORMED, None, None, None, False, None
+    kind = ENVELOPE if "articles" in doc else HEADER_ONLY
+    header = _text(doc.get("session_id")), _text(doc.get("timestamp")), _whole(doc.get("articles_count"))
+    return kind, *header, "articles_count" in doc, _records(doc.get("articles"))
+
+
+def _shapes(payloads: pd.Series) -> pd.DataFrame:
+    names = [part.split()[0] for part in SHAPE.split(", ")]
+    out = pd.DataFrame([envelope_shape(p) for p in payloads], columns=names)
+    return out.astype({"articles_count": "Int64"})
 
 
 def parse_envelopes(files: DataFrame, payload: str = "payload") -> DataFrame:
@@ -48,43 +99,11 @@ def parse_envelopes(files: DataFrame, payload: str = "payload") -> DataFrame:
     ``has_count``, ``records`` (``array<map<string,string>>`` for envelopes and
     lists, else null) and ``n_records``.
 
-    The payload is parsed once and the records are converted once per file:
-    both are produced through ``computed_once``, so later row filters (on the
-    kind or a rejection reason) never repeat the parse.  A small archive
-    stored in one or two row groups is first spread over all cores.
+    A small archive stored in one or two row groups is first spread over all
+    cores.
     """
-    # The Variant parser stops after the first complete value, so text after
-    # it ("{...} {...}") is caught by parsing the payload as a one-element list.
-    single = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
-    with_doc = computed_once(spread(files), _doc=F.when(single, F.try_parse_json(F.col(payload))))
-    doc = F.col("_doc")
-    first = F.regexp_extract(F.col(payload), r"^[ \t\r\n]*(.)", 1)
-    is_obj = doc.isNotNull() & (first == "{")
-    is_list = doc.isNotNull() & (first == "[")
-    has_articles = _member(doc, "$.articles").isNotNull()
-    kind = (
-        F.when(is_obj & has_articles, F.lit(ENVELOPE))
-        .when(is_obj, F.lit(HEADER_ONLY))
-        .when(is_list, F.lit(LIST))
-        .otherwise(F.lit(MALFORMED))
-    )
-    records = (
-        F.when(is_obj & has_articles, F.try_variant_get(doc, "$.articles", RECORDS_TYPE))
-        .when(is_list, F.try_variant_get(doc, "$", RECORDS_TYPE))
-    )
-
-    def header(path: str, t: str) -> Column:
-        return F.when(is_obj, F.try_variant_get(doc, path, t))
-
-    parsed = computed_once(
-        with_doc,
-        kind=kind,
-        session_id=header("$.session_id", "string"),
-        timestamp=header("$.timestamp", "string"),
-        articles_count=header("$.articles_count", "bigint"),
-        has_count=F.coalesce(is_obj & _member(doc, "$.articles_count").isNotNull(), F.lit(False)),
-        records=records,
-    ).drop("_doc")
+    shape = F.pandas_udf(_shapes, SHAPE)(payload)
+    parsed = spread(files).select("*", F.inline(F.array(shape)))  # filters cannot repeat what comes out of a generator
     n = F.when(F.col("records").isNotNull(), F.size("records").cast("long"))
     return parsed.withColumn("n_records", n)
 
