@@ -82,13 +82,19 @@ class PieceModel:
 
 @dataclass
 class PieceEncoder:
-    """Encodes and decodes batches of texts; ``reference`` checks every new unit."""
+    """Encodes and decodes batches of texts.
+
+    ``units`` remembers the ids of units as bytes, and ``differing`` and ``lossy``
+    those units that SentencePiece encodes otherwise or that do not decode to themselves.
+    """
 
     data: bytes
     threads: int = 1
     check: bool = True
     memory: int = 500_000
-    units: dict[str, tuple[np.ndarray, bool]] = field(default_factory=dict)
+    units: dict[str, bytes] = field(default_factory=dict)
+    differing: set[str] = field(default_factory=set)
+    lossy: set[str] = field(default_factory=set)
 
     def __post_init__(self) -> None:
         os.environ["RAYON_NUM_THREADS"] = str(self.threads)
@@ -134,32 +140,36 @@ class PieceEncoder:
         text = text.replace(" ", SPACE)
         return SPACE + text if text and self.model.add_prefix else text
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
-        """The ids of each text, and whether SentencePiece gives the same ones for all its units."""
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool, bool]]:
+        """Per text its ids, whether SentencePiece gives the same ones, and whether they decode to the normalised text."""
         cut = [self.unit.findall(self.normalised(t)) for t in texts]
         if len(self.units) > self.memory:
             self.units.clear()
-        new = list({u for units in cut for u in units if u not in self.units})
-        for u, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.units[u] = (np.array(e.ids, np.uint32), True)
+        new = list({u for units in cut for u in units}.difference(self.units))
+        done = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.units.update(zip(new, (np.array(ids, np.uint32).tobytes() for ids in done)))
+        pieces = self.model.pieces
+        for u, ids in zip(new, done):
+            if "".join([pieces[i][0] for i in ids]) != u and self._spelled(ids) != u.replace(SPACE, " "):
+                self.lossy.add(u)
         if self.reference is not None and new:
             prefix = self.model.add_prefix
-            plain = [u for u in new if u[0] == SPACE or not prefix]
-            raw = [(u[1:] if prefix else u).replace(SPACE, " ") for u in plain]
-            for u, ids in zip(plain, self.reference.encode(raw, num_threads=self.threads)):
-                own = self.units[u][0]
-                # a lone mark has no text of its own, so there is nothing to compare
-                self.units[u] = (own, u == SPACE or own.tolist() == ids)
-        none = np.empty(0, np.uint32)
-        out = []
+            # a lone mark has no text of its own, so there is nothing to compare
+            plain = [(u, ids) for u, ids in zip(new, done) if u != SPACE and (u[0] == SPACE or not prefix)]
+            raw = [(u[1:] if prefix else u).replace(SPACE, " ") for u, _ in plain]
+            self.differing.update(u for (u, own), ids in zip(plain, self.reference.encode(raw, num_threads=self.threads)) if own != ids)
+        known, out = self.units.__getitem__, []
         for units in cut:
-            got = [self.units[u] for u in units]
-            out.append((np.concatenate([i for i, _ in got]) if got else none, all(ok for _, ok in got)))
+            ids = np.frombuffer(b"".join(map(known, units)), np.uint32)
+            out.append((ids, self.differing.isdisjoint(units) if self.differing else True, self.lossy.isdisjoint(units) if self.lossy else True))
         return out
 
+    def _spelled(self, ids) -> str:
+        return self.decoder.decode([self.model.pieces[i][0] for i in ids])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding put before it."""
-        text = self.decoder.decode([self.model.pieces[i][0] for i in ids])
+        text = self._spelled(ids)
         return text[1:] if self.model.add_prefix and text.startswith(" ") else text
 
 
@@ -174,21 +184,9 @@ def encode_pieces(model: bytes, text: Column, threads: int = 1) -> Column:
     @F.pandas_udf("ids binary, parity boolean, round_trip boolean")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model, threads)
-        spelled = [p for p, _, _ in encoder.model.pieces]
-        plain = np.array([k in (NORMAL, USER) for _, _, k in encoder.model.pieces])
         for texts in batches:
             texts = [t or "" for t in texts]
-            for at in range(0, len(texts), 500):
-                part = texts[at : at + 500]
-                done = encoder.encode(part)
-                back = []
-                for t, (ids, _) in zip(part, done):
-                    want = encoder.normalised(t)
-                    if plain[ids].all():
-                        back.append("".join([spelled[i] for i in ids.tolist()]) == want)
-                    else:
-                        own = want[1:] if encoder.model.add_prefix else want
-                        back.append(encoder.decode(ids) == own.replace(SPACE, " "))
-                yield pd.DataFrame({"ids": [i.tobytes() for i, _ in done], "parity": [ok for _, ok in done], "round_trip": back})
+            done = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts[at : at + 500])]
+            yield pd.DataFrame({"ids": [i.tobytes() for i, _, _ in done], "parity": [p for _, p, _ in done], "round_trip": [r for *_, r in done]})
 
     return run(text)
