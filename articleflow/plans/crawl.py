@@ -17,7 +17,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..contract import ENVELOPE_SCHEMA
 from ..operators import crawl
-from ..sources.sinks import write_json_lines
+from ..runtime import run_clock
+from ..sources.sinks import TableTarget, write_json_lines
+from .load import LoadReport, load_articles
 from .tables import read_watermark, store_watermark
 
 ENVELOPE_FILE_SCHEMA = StructType([StructField("crawl_id", LongType(), True), *ENVELOPE_SCHEMA.fields])
@@ -48,6 +50,13 @@ def read_envelope_lines(spark, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_FILE_SCHEMA).json(path)
 
 
+def load_envelope_lines(spark, path: str, sites: DataFrame, target: TableTarget, **options) -> LoadReport:
+    """Load written envelopes into ``target``, each line as a file of its own named by its crawl id."""
+    lines = spark.read.text(path)
+    files = lines.select(F.get_json_object("value", "$.crawl_id").alias("file_path"), run_clock().alias("modified_at"), F.col("value").alias("payload"))
+    return load_articles(files, sites, target, **options)
+
+
 def export_new_envelopes(
     listing: DataFrame,
     story: DataFrame,

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contract import DEFAULT_CONTRACT, ArticleContract
@@ -25,7 +26,7 @@ from ..operators import records
 from ..operators.archive import payload_digest
 from ..operators.warehouse import WAREHOUSE_COLUMNS, micros_desc
 from ..runtime import run_clock
-from ..sources.envelopes import ENVELOPE, LIST, parse_envelopes
+from ..sources.envelopes import ENVELOPE, LIST, envelope_files_from_path, parse_envelopes
 from ..sources.sinks import TableTarget, save_snapshot, write_table
 from .tables import VersionedTable, read_watermark, store_watermark
 
@@ -144,6 +145,20 @@ def load_articles(
     return LoadReport(metrics, qpath, audit, snaps)
 
 
+def load_json_folder(
+    spark: SparkSession, folder: str, sites: DataFrame, target: TableTarget, *, name: Callable[[Column], Column] | None = None, **options
+) -> LoadReport:
+    """Load every JSON file below ``folder`` into ``target`` with the rules of ``load_articles``.
+
+    ``name`` turns a file's location into the ``file_path`` of its rows, for archives
+    that encode names.  ``options`` go to ``load_articles``.
+    """
+    files = envelope_files_from_path(spark, folder)
+    if name:
+        files = files.withColumn("file_path", name(F.col("file_path")))
+    return load_articles(files, sites, target, **options)
+
+
 def load_articles_simple(
     files: DataFrame, target: TableTarget, *, processed_at: _dt.datetime | None = None
 ) -> int:

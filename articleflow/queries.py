@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import archive, crawl, fetches, records, serve, similarity, warehouse
+from .contract import ARTICLE_FIELDS
+from .operators import archive, crawl, fetches, records, serve, similarity, stories, warehouse
 from .operators import crawls as crawls_ops
 from .plans import crawl as crawl_plan
 from .plans import load, maintain
@@ -525,9 +526,9 @@ def _windowed(spark: SparkSession, base: str, job: str, run, results, end_col: s
               reach: float) -> DataFrame:
     t = Tables(spark, base)
     paths = _stream_paths(spark, base, "story_html", job, side=True)
-    q = run(spark, paths, t("story_html").schema)
+    run(spark, paths, t("story_html").schema)
     streams.close_bounded(
-        spark, t("story_html"), results, end_col, streams.last_watermark(q), paths.output,
+        spark, t("story_html"), results, end_col, streams.last_watermark(spark, paths.checkpoint), paths.output,
         start_col=start_col, reach_seconds=reach,
     )
     return streams.read_batches(spark, paths.output)
@@ -550,7 +551,7 @@ def stream_latest_pages(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     paths = _stream_paths(spark, base, "story_html", "stream_latest_pages")
     streams.latest_pages(spark, paths, t("story_html").schema)
-    return VersionedTable(paths.output).read(spark)
+    return streams.read_latest_pages(spark, paths.output)
 
 
 def stream_load_envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -613,3 +614,54 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+# --- stories and authors across tables ----------------------------------------
+
+
+def records_to_table(spark: SparkSession, base: str) -> DataFrame:
+    """All article records as one table whose columns are the union of their keys."""
+    return records.records_to_table(_parsed(spark, base))
+
+
+def front_page_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Stories that entered, left or moved on each site's home page from crawl to crawl."""
+    listing, _, crawls, sites = _crawl_inputs(spark, base)
+    info = crawl.crawl_info(crawls, sites)
+    return stories.front_page_changes(crawl.crawl_links(crawl.extract_anchors(listing), info), info)
+
+
+def page_refetch_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Linked story pages that were never read successfully, to fetch them again."""
+    listing, story, crawls, sites = _crawl_inputs(spark, base)
+    info = crawl.crawl_info(crawls, sites)
+    return stories.page_refetch_queue(crawl.crawl_links(crawl.extract_anchors(listing), info), info, story)
+
+
+def syndication_origins(spark: SparkSession, base: str) -> DataFrame:
+    """Per copied story: which copy appeared first, and how much later this one came."""
+    return stories.syndication_origins(_warehouse(spark, base), story_clusters(spark, base))
+
+
+def author_directory(spark: SparkSession, base: str) -> DataFrame:
+    """One entry per author, with joint bylines split and spellings merged."""
+    return stories.author_directory(_warehouse(spark, base))
+
+
+def repair_article_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """A copy of the warehouse whose missing authors and descriptions come from stored pages."""
+    table = VersionedTable(f"{new_run_dir(spark, 'repair_metadata')}/warehouse")
+    table.commit(stories.repair_metadata(_warehouse(spark, base), _story(spark, base)))
+    return table.read(spark)
+
+
+def crawl_pages_to_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Stored pages to warehouse rows: envelopes written as JSON, then loaded from those files."""
+    run = new_run_dir(spark, "crawl_pages_to_warehouse")
+    target = TableTarget(path=f"{run}/warehouse")
+    write_json_lines(crawl_envelopes(spark, base).select(*crawl.ENVELOPE_COLUMNS), f"{run}/envelopes")
+    crawl_plan.load_envelope_lines(spark, f"{run}/envelopes", Tables(spark, base)("sites"), target, quarantine_dir=f"{run}/quarantine")
+    return target.read(spark).select(
+        F.col("file_path").cast("long").alias("crawl_id"), "pos", *ARTICLE_FIELDS, "processed_at", "title_length", "title_word_count",
+        "session_id", "timestamp", "articles_count",
+    )

@@ -118,16 +118,20 @@ def read_envelopes(files: DataFrame) -> DataFrame:
 def envelope_files_from_path(spark: SparkSession, path: str) -> DataFrame:
     """Scan whole JSON files from storage as ``(file_path, modified_at, payload)``.
 
+    A folder is read with all folders below it.  A file that is not UTF-8 has a null
+    payload, which counts as malformed.
+
     Each file is read whole (a multi-line JSON document cannot be split), so
     parallelism comes from the number of files, not their size.
     """
     return (
         spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
         .load(path)
         .select(
             F.col("path").alias("file_path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.decode(F.col("content"), "UTF-8").alias("payload"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("payload"),
         )
     )
 

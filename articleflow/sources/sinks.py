@@ -134,9 +134,12 @@ def export_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...])
     readers without deleting it.  Returns the folder of this export.  Hive-style
     folders store null and '' alike as the default partition, so an
     empty-string partition value reads back as null.
+
+    Rows are rebalanced by partition first: small partitions become one file each,
+    and large ones are split into files of the advisory size.
     """
     from ..plans.tables import VersionedTable
 
     table = VersionedTable(path)
-    version = table.commit(df, partition_by)
+    version = table.commit(df.hint("rebalance", *partition_by), partition_by)
     return table.version_path(version)

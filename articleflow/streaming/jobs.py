@@ -29,13 +29,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.text import instant_to_ntz, ntz_to_instant, seconds_between, url_host
 from ..operators import fetches, records
 from ..operators.warehouse import known_author
-from ..plans.load import load_articles
-from ..plans.maintain import merge_latest_pages
+from ..plans.load import folder_exists, load_articles
+from ..plans.maintain import newest_pages
 from ..plans.tables import VersionedTable
 from ..sources.envelopes import parse_envelopes
 from ..sources.sinks import TableTarget
 
 
+FILES_PER_TRIGGER = 1000  # the first batch over a full folder stays bounded; later batches take the rest
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job reads from and keeps its output and progress."""
@@ -46,7 +49,7 @@ class StreamPaths:
     side_output: str | None = None
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream of Parquet files at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -75,8 +78,8 @@ def _start(df: DataFrame, fn, checkpoint: str, once: bool, mode: str = "append")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the batch folders a job wrote, without the batch column."""
-    return spark.read.parquet(folder).drop("batch")
+    """Read the batch folders a job wrote, without the columns that name folders."""
+    return spark.read.parquet(folder).drop("batch", "fetch_day")
 
 
 def _late_split(stream: DataFrame, late_after_seconds: float) -> tuple[DataFrame, DataFrame]:
@@ -86,19 +89,29 @@ def _late_split(stream: DataFrame, late_after_seconds: float) -> tuple[DataFrame
     return on_time, late
 
 
-def dedup_fetches(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = None,
-                  once: bool = True, watermark: str = "1 hour") -> StreamingQuery:
+def dedup_fetches(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
+                  once: bool = True) -> StreamingQuery:
     """Write each fetch record once to a clean table.
 
-    Copies of a record are identical (same ``stored_at``), so deduplicating on
-    (``fetch_id``, arrival time) under a watermark on arrival time removes
-    every copy: while the first copy is in state, later copies are dropped;
-    after the state expires, a copy is older than the watermark and is
-    dropped as late.  State stays bounded by the watermark.
+    Copies of a record are identical, so they share the day of ``fetched_at``.  Each
+    batch is held against the ids that the clean table has for the batch's days.  So
+    files may arrive in any order and however late, and no state grows in memory.
+    A repeated batch leaves out its own folder and writes it anew.
     """
-    s = read_stream(spark, paths.source, schema, max_files).withColumn("_arrival", ntz_to_instant("stored_at"))
-    clean = s.withWatermark("_arrival", watermark).dropDuplicates(["fetch_id", "_arrival"]).drop("_arrival")
-    return _run(_start(clean, _batch_folder_writer(paths.output), paths.checkpoint, once))
+    days = F.to_date("fetched_at").alias("fetch_day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select("*", days).dropDuplicates(["fetch_id"])
+        if folder_exists(session, paths.output):
+            touched = [r[0] for r in batch.select(days).distinct().collect()]
+            there = session.read.schema("fetch_id bigint, fetch_day date, batch bigint").parquet(paths.output)
+            there = there.where((F.col("batch") != batch_id) & F.col("fetch_day").isin(touched))
+            rows = rows.join(there.select("fetch_id"), "fetch_id", "left_anti")
+        folder = f"{paths.output.rstrip('/')}/batch={batch_id:09d}"
+        rows.hint("rebalance", "fetch_day").write.mode("overwrite").partitionBy("fetch_day").parquet(folder)
+
+    return _run(_start(read_stream(spark, paths.source, schema, max_files), write, paths.checkpoint, once))
 
 
 def _on_time_fetches(spark, paths: StreamPaths, schema, max_files, late_after_seconds, once):
@@ -113,7 +126,7 @@ def _on_time_fetches(spark, paths: StreamPaths, schema, max_files, late_after_se
     return deduped, side
 
 
-def fetch_windows(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = None,
+def fetch_windows(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                   once: bool = True, late_after_seconds: float = 6 * 3600) -> StreamingQuery:
     """Per host and hourly event-time window: on-time fetches and successful ones.
 
@@ -143,7 +156,7 @@ def window_counts(fetch_events: DataFrame) -> DataFrame:
     )
 
 
-def fetch_sessions(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = None,
+def fetch_sessions(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                    once: bool = True, late_after_seconds: float = 6 * 3600, gap: str = "30 minutes") -> StreamingQuery:
     """Per host: activity sessions separated by more than ``gap`` of silence."""
     deduped, side = _on_time_fetches(spark, paths, schema, max_files, late_after_seconds, once)
@@ -168,13 +181,16 @@ def session_counts(fetch_events: DataFrame, gap: str = "30 minutes") -> DataFram
     )
 
 
-def last_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark after the last batch, as naive ISO text."""
-    for p in reversed(query.recentProgress or []):
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            return wm.replace("T", " ").rstrip("Z")
-    return None
+def last_watermark(spark: SparkSession, checkpoint: str) -> str | None:
+    """The event-time watermark of the last batch, as naive text.
+
+    It comes from the job's checkpoint, so a restart that finds no new files still
+    knows what was written before it.
+    """
+    millis = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    last = spark.read.text(f"{checkpoint.rstrip('/')}/offsets").agg(F.max(millis).alias("m")).where("m > 0")
+    row = last.select(instant_to_ntz(F.timestamp_millis("m")).cast("string").alias("t")).first()
+    return row["t"] if row else None
 
 
 def close_bounded(spark: SparkSession, source: DataFrame, results, end_col: str, watermark: str | None,
@@ -217,25 +233,29 @@ def on_time_batch(df: DataFrame, late_after_seconds: float = 6 * 3600) -> DataFr
     return on_time.dropDuplicates(["fetch_id"]).withColumn("_et", ntz_to_instant("fetched_at"))
 
 
-def latest_pages(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = None,
+def latest_pages(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                  once: bool = True) -> StreamingQuery:
-    """Keep the latest successful page per story URL, merged after every batch.
+    """Keep the latest successful page per story URL; ``read_latest_pages`` reads them.
 
-    The merge keeps the later ``fetched_at`` (then the higher ``fetch_id``), so
-    a late fetch never replaces a newer page and a replayed batch changes
-    nothing.
+    A batch writes only its own newest pages, one small row per story, so its cost
+    does not grow with the table.  A repeated batch writes the same folder again.
     """
-    table = VersionedTable(paths.output)
+    write = _batch_folder_writer(paths.output)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_pages(table, fetches.page_metadata(batch))
+    def newest(batch: DataFrame, batch_id: int) -> None:
+        write(fetches.latest_page_per_url(fetches.page_metadata(batch)), batch_id)
 
     s = read_stream(spark, paths.source, schema, max_files)
-    return _run(_start(s, merge, paths.checkpoint, once))
+    return _run(_start(s, newest, paths.checkpoint, once))
+
+
+def read_latest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest page per story over all batches, so a late fetch never wins."""
+    return newest_pages(read_batches(spark, folder))
 
 
 def load_envelopes(spark: SparkSession, paths: StreamPaths, schema, sites: DataFrame, *,
-                   max_files: int | None = None, once: bool = True, quarantine: str | None = None,
+                   max_files: int | None = FILES_PER_TRIGGER, once: bool = True, quarantine: str | None = None,
                    metrics: str | None = None) -> StreamingQuery:
     """Load arriving envelope files with the full load's rules, batch by batch."""
 
@@ -256,7 +276,7 @@ def load_envelopes(spark: SparkSession, paths: StreamPaths, schema, sites: DataF
 
 
 def author_coverage(spark: SparkSession, paths: StreamPaths, schema, sites: DataFrame, *,
-                    max_files: int | None = None, once: bool = True) -> StreamingQuery:
+                    max_files: int | None = FILES_PER_TRIGGER, once: bool = True) -> StreamingQuery:
     """Running per-source counts of loaded rows and known authors.
 
     The aggregation runs in complete mode (one row per source, a small
