@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules under their host's verdict."""
-    measured = text_measures(docs)
+    measured = written(text_measures(docs), "measured-documents")
     return judged(measured, host_verdicts(measured)).where("kept").select(*docs.columns)
 
 
