@@ -132,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> T
     sample = written(sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))), "toxicity-sample")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     placed = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i - 1).alias("before")))
-    uses = computed_once(sample, words=words).select("label", "half", F.inline(F.array_distinct(placed))).distinct()
+    uses = computed_once(sample, words=words).select("label", "half", F.inline(placed)).distinct()
     trial, toxic, clean = F.col("half") == 0, F.col("label") == 1, F.col("label") == 0
     counts = uses.groupBy("word").agg(
         F.count_if(toxic).alias("toxic"), F.count_if(clean).alias("clean"),
