@@ -33,10 +33,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of each group that shares 80 % of its five-word shingles."""
-    groups = similar_groups(docs, percent=80, width=5)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document, the first, of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by a number of their own, since a doc_id may be null or repeated.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), percent=80, width=5)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
