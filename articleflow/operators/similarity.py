@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..runtime import computed_once, shared_dir
 
 TOKEN = r"[\p{L}\p{N}]+"
+SLICES = 64  # into how many parts the rows of one component are cut
 
 
 def title_tokens(stories: DataFrame, key: str = "canonical_url", title: str = "title") -> DataFrame:
@@ -99,6 +100,17 @@ def _set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _looked_up(rows: DataFrame, key: str, own: str, table: DataFrame) -> DataFrame:
+    """``rows`` joined with ``table`` on ``key``, a value that very many rows may share.
+
+    Rows are cut into slices by ``own``.  Each slice of a key looks it up once,
+    so the rows of a giant component spread over many tasks.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(own), F.lit(SLICES)))
+    found = sliced.select(key, "_slice").distinct().join(table, key)
+    return sliced.join(found, [key, "_slice"]).drop("_slice")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
@@ -115,16 +127,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
     while True:
-        via_nbr = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
-            "src"
-        ).agg(F.min("nl").alias("nl"))
+        neighbours = _looked_up(both, "dst", "src", labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")))
+        via_nbr = neighbours.groupBy("src").agg(F.min("nl").alias("nl"))
         step = labels.join(via_nbr.withColumnRenamed("src", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jump = step.alias("s").join(
-            step.select(F.col("node").alias("lnode"), F.col("label").alias("ll")), F.col("s.label") == F.col("lnode"), "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = jump.checkpoint()
+        ).checkpoint()
+        ahead = _looked_up(step, "label", "node", step.select(F.col("node").alias("label"), F.col("label").alias("next")))
+        new = ahead.select("node", F.least("label", "next").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
