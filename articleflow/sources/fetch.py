@@ -23,9 +23,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from .envelopes import parse_envelopes
+from .envelopes import MALFORMED, envelope_shape, parse_envelopes
 
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -121,4 +122,50 @@ def fetch_envelopes(endpoints: DataFrame, url_col: str = "url", **kwargs) -> Dat
     return parse_envelopes(fetched)
 
 
+def request_outcome(url: str, transport: Transport, timeout: float, backoff: Sequence[int],
+                    sleep: Callable[[float], None]) -> tuple[str, int | None, int, int, int | None]:
+    """How an endpoint ended: outcome, last status, attempts, seconds waited and number of records.
+
+    A response that is no JSON envelope is asked for again, like a failed request.
+    """
+    outcome, status, attempts, waited = "timeout", None, 0, 0
+    for delay in [0, *backoff]:
+        if delay:
+            sleep(delay)
+        attempts, waited = attempts + 1, waited + delay
+        try:
+            status, text = transport(url, timeout)
+            outcome = "http_error"
+            if status == 200:
+                kind, *_, records = envelope_shape(text)
+                if kind != MALFORMED:
+                    return "ok", status, attempts, waited, None if records is None else len(records)
+                outcome = "bad_json"
+        except UnicodeDecodeError:
+            outcome, status = "bad_json", 200
+        except Exception as exc:  # an endpoint without an answer never stops the others
+            status = getattr(exc, "status", None)
+            outcome = "http_error" if status else "timeout"
+    return outcome, status, attempts, waited, None
+
+
+def fetch_log(url: Column, *, timeout: float = 30.0, backoff: Sequence[int] = (2, 5, 10), transport: Transport | None = None,
+              sleep: Callable[[float], None] = time.sleep, concurrency: int = 8) -> Column:
+    """Struct column ``(outcome, status, attempts, wait_seconds, n_records)`` of fetching ``url``.
+
+    ``outcome`` is ``ok``, ``timeout`` (no answer), ``http_error`` or ``bad_json``,
+    so a failed request never looks like a bad document.
+    """
+    send = transport or urllib_transport
+
+    @F.pandas_udf("outcome string, status int, attempts bigint, wait_seconds bigint, n_records bigint")
+    def run(urls: pd.Series) -> pd.DataFrame:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            rows = list(pool.map(lambda u: request_outcome(u, send, timeout, backoff, sleep), urls))
+        out = pd.DataFrame(rows, columns=["outcome", "status", "attempts", "wait_seconds", "n_records"])
+        return out.astype({"status": "Int32", "n_records": "Int64"})
+
+    return run.asNondeterministic()(url)  # requests are not repeated by the optimizer
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
