@@ -522,28 +522,18 @@ def stream_dedup_fetches(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_batches(spark, paths.output)
 
 
-def _windowed(spark: SparkSession, base: str, job: str, run, results, end_col: str, start_col: str | None,
-              reach: float) -> DataFrame:
-    t = Tables(spark, base)
-    paths = _stream_paths(spark, base, "story_html", job, side=True)
-    run(spark, paths, t("story_html").schema)
-    streams.close_bounded(
-        spark, t("story_html"), results, end_col, streams.last_watermark(spark, paths.checkpoint), paths.output,
-        start_col=start_col, reach_seconds=reach,
-    )
-    return streams.read_batches(spark, paths.output)
-
-
 def stream_fetch_windows(spark: SparkSession, base: str) -> DataFrame:
     """Hourly per-host fetch counts from the fetch stream, late records set aside."""
-    return _windowed(spark, base, "stream_fetch_windows", streams.fetch_windows, streams.window_counts, "window_end",
-                     None, 3600.0)
+    paths = _stream_paths(spark, base, "story_html", "stream_fetch_windows", side=True)
+    streams.fetch_windows(spark, paths, Tables(spark, base)("story_html").schema)
+    return streams.read_fetch_windows(spark, paths.output)
 
 
 def stream_fetch_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per-host activity sessions from the fetch stream, late records set aside."""
-    return _windowed(spark, base, "stream_fetch_sessions", streams.fetch_sessions, streams.session_counts,
-                     "session_end", "session_start", 1800.0)
+    paths = _stream_paths(spark, base, "story_html", "stream_fetch_sessions", side=True)
+    streams.fetch_sessions(spark, paths, Tables(spark, base)("story_html").schema)
+    return streams.read_fetch_sessions(spark, paths.output)
 
 
 def stream_latest_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -11,11 +11,11 @@ A batch that is replayed after a failure rewrites the same folder instead of
 adding to it, which gives exactly-once output on top of Spark's
 at-least-once batch execution.
 
-Event-time operators need ``TIMESTAMP``; the stored times are naive, so they
+Event-time windows need ``TIMESTAMP``; the stored times are naive, so they
 are carried as instants with the same UTC wall-clock reading
-(``ntz_to_instant``) and converted back on output.  Fetch records arrive in
-storage order and a record whose storage delay exceeds ``late_after`` is set
-aside, so a watermark of ``late_after`` never drops an on-time record.
+(``ntz_to_instant``) and converted back on output.  A fetch record whose
+storage delay exceeds ``late_after`` is set aside as late.  That depends on the
+record alone, never on the order in which files are read.
 """
 
 from __future__ import annotations
@@ -89,88 +89,106 @@ def _late_split(stream: DataFrame, late_after_seconds: float) -> tuple[DataFrame
     return on_time, late
 
 
-def dedup_fetches(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
-                  once: bool = True) -> StreamingQuery:
-    """Write each fetch record once to a clean table.
+def _write_unseen(batch: DataFrame, batch_id: int, table: str) -> str:
+    """Write the fetches of a batch that ``table`` does not hold yet; returns the batch's own folder.
 
     Copies of a record are identical, so they share the day of ``fetched_at``.  Each
-    batch is held against the ids that the clean table has for the batch's days.  So
-    files may arrive in any order and however late, and no state grows in memory.
-    A repeated batch leaves out its own folder and writes it anew.
+    batch is held against the ids that the table has for the batch's days.  So files
+    may arrive in any order and however late, and no state grows in memory.  A
+    repeated batch leaves out its own folder and writes it anew.
     """
-    days = F.to_date("fetched_at").alias("fetch_day")
+    session, days = batch.sparkSession, F.to_date("fetched_at").alias("fetch_day")
+    rows = batch.select("*", days).dropDuplicates(["fetch_id"])
+    if folder_exists(session, table):
+        touched = [r[0] for r in batch.select(days).distinct().collect()]
+        there = session.read.schema("fetch_id bigint, fetch_day date, batch bigint").parquet(table)
+        there = there.where((F.col("batch") != batch_id) & F.col("fetch_day").isin(touched))
+        rows = rows.join(there.select("fetch_id"), "fetch_id", "left_anti")
+    folder = f"{table.rstrip('/')}/batch={batch_id:09d}"
+    rows.hint("rebalance", "fetch_day").write.mode("overwrite").partitionBy("fetch_day").parquet(folder)
+    return folder
+
+
+def dedup_fetches(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
+                  once: bool = True) -> StreamingQuery:
+    """Write each fetch record once to a clean table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.select("*", days).dropDuplicates(["fetch_id"])
-        if folder_exists(session, paths.output):
-            touched = [r[0] for r in batch.select(days).distinct().collect()]
-            there = session.read.schema("fetch_id bigint, fetch_day date, batch bigint").parquet(paths.output)
-            there = there.where((F.col("batch") != batch_id) & F.col("fetch_day").isin(touched))
-            rows = rows.join(there.select("fetch_id"), "fetch_id", "left_anti")
-        folder = f"{paths.output.rstrip('/')}/batch={batch_id:09d}"
-        rows.hint("rebalance", "fetch_day").write.mode("overwrite").partitionBy("fetch_day").parquet(folder)
+        _write_unseen(batch, batch_id, paths.output)
 
     return _run(_start(read_stream(spark, paths.source, schema, max_files), write, paths.checkpoint, once))
 
 
-def _on_time_fetches(spark, paths: StreamPaths, schema, max_files, late_after_seconds, once):
-    s = read_stream(spark, paths.source, schema, max_files)
-    on_time, late = _late_split(s, late_after_seconds)
-    side = None
-    if paths.side_output:
-        side = _start(late, _batch_folder_writer(paths.side_output), paths.checkpoint.rstrip("/") + "_late", once)
-    on_time = on_time.withColumn("_et", ntz_to_instant("fetched_at"))
-    wm = f"{int(late_after_seconds)} seconds"
-    deduped = on_time.withWatermark("_et", wm).dropDuplicates(["fetch_id", "_et"])
-    return deduped, side
+def _count_fetches(spark, paths: StreamPaths, schema, max_files, once, late_after_seconds, counts) -> StreamingQuery:
+    """Write the ``counts`` of each batch's new on-time fetches, and its late records to the side output.
+
+    Every fetch is counted in exactly one batch, so the counts of all batches add up
+    to those of the whole log, in whatever order the files are read.  The clean table
+    that tells new fetches from copies lies beside the output.
+    """
+    write_counts = _batch_folder_writer(paths.output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        on_time, late = _late_split(batch, late_after_seconds)
+        if paths.side_output:
+            _batch_folder_writer(paths.side_output)(late, batch_id)
+        slim = on_time.select("fetch_id", "fetched_at", url_host("url").alias("host"), "crawl_id", fetches.is_ok().alias("ok"))
+        folder = _write_unseen(slim, batch_id, f"{paths.output.rstrip('/')}_fetches")
+        write_counts(counts(batch.sparkSession.read.schema(slim.schema).parquet(folder)), batch_id)
+
+    return _run(_start(read_stream(spark, paths.source, schema, max_files), write, paths.checkpoint, once))
 
 
 def fetch_windows(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                   once: bool = True, late_after_seconds: float = 6 * 3600) -> StreamingQuery:
-    """Per host and hourly event-time window: on-time fetches and successful ones.
+    """Per host and hourly window: on-time fetches and successful ones; ``read_fetch_windows`` reads them.
 
-    Windows are emitted once, when the watermark passes their end (append
-    mode).  Late records go to the side output.
+    Late records go to the side output.
     """
-    deduped, side = _on_time_fetches(spark, paths, schema, max_files, late_after_seconds, once)
-    counts = window_counts(deduped)
-    q = _run(_start(counts, _batch_folder_writer(paths.output), paths.checkpoint, once))
-    if side is not None:
-        _run(side)
-    return q
-
 
-def window_counts(fetch_events: DataFrame) -> DataFrame:
-    """Hourly window counts over fetch records carrying the event time ``_et``."""
-    return (
-        fetch_events.groupBy(url_host("url").alias("host"), F.window("_et", "1 hour").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("fetches"), F.count_if(fetches.is_ok()).alias("ok_fetches"))
-        .select(
-            "host",
-            instant_to_ntz("_w.start").alias("window_start"),
-            instant_to_ntz("_w.end").alias("window_end"),
-            "fetches",
-            "ok_fetches",
+    def counts(new: DataFrame) -> DataFrame:
+        hour = F.window(ntz_to_instant("fetched_at"), "1 hour").alias("_w")
+        return (
+            new.groupBy("host", hour)
+            .agg(F.count(F.lit(1)).alias("fetches"), F.count_if("ok").alias("ok_fetches"))
+            .select("host", instant_to_ntz("_w.start").alias("window_start"), instant_to_ntz("_w.end").alias("window_end"),
+                    "fetches", "ok_fetches")
         )
+
+    return _count_fetches(spark, paths, schema, max_files, once, late_after_seconds, counts)
+
+
+def read_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per host and hour over all batches."""
+    return read_batches(spark, folder).groupBy("host", "window_start", "window_end").agg(
+        F.sum("fetches").alias("fetches"), F.sum("ok_fetches").alias("ok_fetches")
     )
 
 
 def fetch_sessions(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                    once: bool = True, late_after_seconds: float = 6 * 3600, gap: str = "30 minutes") -> StreamingQuery:
-    """Per host: activity sessions separated by more than ``gap`` of silence."""
-    deduped, side = _on_time_fetches(spark, paths, schema, max_files, late_after_seconds, once)
-    q = _run(_start(session_counts(deduped, gap), _batch_folder_writer(paths.output), paths.checkpoint, once))
-    if side is not None:
-        _run(side)
-    return q
+    """Per host: activity sessions separated by more than ``gap`` of silence; ``read_fetch_sessions`` reads them."""
+
+    def counts(new: DataFrame) -> DataFrame:
+        return (
+            new.groupBy("host", F.session_window(ntz_to_instant("fetched_at"), gap).alias("_s"))
+            .agg(F.count(F.lit(1)).alias("fetches"), F.collect_set("crawl_id").alias("crawl_ids"))
+            .select("host", F.col("_s.start").alias("start"), F.col("_s.end").alias("end"), "fetches", "crawl_ids")
+        )
+
+    return _count_fetches(spark, paths, schema, max_files, once, late_after_seconds, counts)
 
 
-def session_counts(fetch_events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Session windows per host over fetch records carrying the event time ``_et``."""
+def read_fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per host and session over all batches.
+
+    A later batch may fill the silence between two sessions, so those that touch are
+    joined: each one is an event whose gap is its own length.
+    """
+    length = F.concat(F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")).cast("string"), F.lit(" microseconds"))
     return (
-        fetch_events.groupBy(url_host("url").alias("host"), F.session_window("_et", gap).alias("_s"))
-        .agg(F.count(F.lit(1)).alias("fetches"), F.collect_set("crawl_id").alias("_crawls"))
+        read_batches(spark, folder).groupBy("host", F.session_window("start", length).alias("_s"))
+        .agg(F.sum("fetches").alias("fetches"), F.array_distinct(F.flatten(F.collect_list("crawl_ids"))).alias("_crawls"))
         .select(
             "host",
             instant_to_ntz("_s.start").alias("session_start"),
@@ -181,58 +199,6 @@ def session_counts(fetch_events: DataFrame, gap: str = "30 minutes") -> DataFram
     )
 
 
-def last_watermark(spark: SparkSession, checkpoint: str) -> str | None:
-    """The event-time watermark of the last batch, as naive text.
-
-    It comes from the job's checkpoint, so a restart that finds no new files still
-    knows what was written before it.
-    """
-    millis = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
-    last = spark.read.text(f"{checkpoint.rstrip('/')}/offsets").agg(F.max(millis).alias("m")).where("m > 0")
-    row = last.select(instant_to_ntz(F.timestamp_millis("m")).cast("string").alias("t")).first()
-    return row["t"] if row else None
-
-
-def close_bounded(spark: SparkSession, source: DataFrame, results, end_col: str, watermark: str | None,
-                  folder: str, start_col: str | None = None, reach_seconds: float = 3600.0) -> None:
-    """Emit the groups a bounded input leaves open.
-
-    When the input is finite and fully read, windows or sessions that end
-    after the final watermark are final too but were never emitted; they are
-    computed from the same records (``source`` as stored, then on-time and
-    one per fetch, as the stream sees them) and written once.
-
-    Only recent records are read: a group ending after the watermark holds a
-    record later than ``watermark - reach_seconds`` (one window length, or one
-    session gap).  Sessions can chain further back, so for them
-    (``start_col`` given) the look-back doubles until no open session starts
-    at its edge; the result is exact either way.
-    """
-    out_path = f"{folder.rstrip('/')}/batch=final"
-    if watermark is None:
-        results(on_time_batch(source)).write.mode("overwrite").parquet(out_path)
-        return
-    wm = F.lit(watermark).cast("timestamp_ntz")
-    horizon = reach_seconds
-    while True:
-        since = F.timestamp_add("SECOND", F.lit(-int(horizon)), wm)
-        recent = on_time_batch(source.where(F.col("fetched_at") > since))
-        out = results(recent).where(F.col(end_col) > wm)
-        if start_col is None:
-            break
-        edge = F.timestamp_add("SECOND", F.lit(int(reach_seconds)), since)
-        if out.where(F.col(start_col) <= edge).limit(1).count() == 0:
-            break
-        horizon *= 2
-    out.write.mode("overwrite").parquet(out_path)
-
-
-def on_time_batch(df: DataFrame, late_after_seconds: float = 6 * 3600) -> DataFrame:
-    """Batch counterpart of the stream input: on-time records, one per fetch, with ``_et``."""
-    on_time, _ = _late_split(df, late_after_seconds)
-    return on_time.dropDuplicates(["fetch_id"]).withColumn("_et", ntz_to_instant("fetched_at"))
-
-
 def latest_pages(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                  once: bool = True) -> StreamingQuery:
     """Keep the latest successful page per story URL; ``read_latest_pages`` reads them.
