@@ -8,31 +8,34 @@ pattern names, such as a mixed-case key after an unusual word.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASSIGN = re.compile(
+NAMED = (
     r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
-    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    r"""["']?\x20*[:=]\x20*["']?"""
 )
+ASSIGN = re.compile(NAMED + "([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")  # where a secret may begin: a long run with letters and digits
+RUN = re.compile(r"[!#-&(-;=?-~]{12,}")  # where a secret may begin: any run as long as the shortest secret, up to a space, quote or bracket
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-NAMES = re.compile(r"pass|secret|token|key|auth|credential|bearer|private", re.I)
+NAMES = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|private", re.I)
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURES = (
     "always", "up to 3", "up to 7", "up to 15", "up to 31", "longer", "letters only", "digits only", "hex", "upper and digits",
     "mixed case and digits", "mark", "not in a run", "name before", "sign before", "quote before", "mark before", "word before", "word after",
-    "mark after", "few signs in text", "many runs in text", "first in run",
+    "mark after", "few signs in text", "many runs in text", "first in run", "mixed case letters",
 )
 
 
@@ -52,28 +55,54 @@ def _context(text: str, start: int, end: int) -> list[tuple[int, int, bool]]:
     return before + own + [(end + m.start(), end + m.end(), False) for m in TOKEN.finditer(text[end:right])][:2]
 
 
+@lru_cache(1 << 16)
+def _traits(w: str) -> tuple[list[int], bool]:
+    """The features of a token by itself, and whether it names a secret."""
+    alnum, digit, alpha = w[0].isalnum(), any(c.isdigit() for c in w), any(c.isalpha() for c in w)
+    mixed = not w.isupper() and not w.islower()
+    on = {
+        "always": True, "up to 3": alnum and len(w) <= 3, "up to 7": 3 < len(w) <= 7, "up to 15": 7 < len(w) <= 15,
+        "up to 31": 15 < len(w) <= 31, "longer": len(w) > 31, "letters only": alpha and not digit, "digits only": digit and not alpha,
+        "hex": digit and alpha and not w.strip("0123456789abcdef"), "upper and digits": digit and alpha and w.isupper(),
+        "mixed case and digits": digit and alpha and mixed, "mark": not alnum,
+        "mixed case letters": alpha and not digit and mixed and not w.istitle(),
+    }
+    return [FEATURES.index(k) for k, x in on.items() if x], bool(NAMES.search(w))
+
+
 def candidates(text: str) -> Iterator[tuple[list[tuple[int, int, bool]], list[list[int]]]]:
     """For every run that may hold a secret, its tokens and the features each one has."""
     runs = [m.span() for m in RUN.finditer(text)]
-    runs = [(a, b) for a, b in runs if re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
     signs = (text.count("=") + text.count(":")) * 200 < len(text)
+    whole = [FEATURES.index("few signs in text")] * signs
+    if sum(bool(re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])) for a, b in runs) > 5:
+        whole.append(FEATURES.index("many runs in text"))
+    out, named, sign, quote, mark, word, word_after, mark_after, first = map(FEATURES.index, (
+        "not in a run", "name before", "sign before", "quote before", "mark before", "word before", "word after", "mark after", "first in run"
+    ))
     for a, b in runs:
         tokens = _context(text, a, b)
         words = [text[s:e] for s, e, _ in tokens]
+        traits = [_traits(w) for w in words]
         rows = []
-        for i, (w, (_, _, inside)) in enumerate(zip(words, tokens)):
-            alnum, last = w[0].isalnum(), words[i - 1] if i else ""
-            digit, alpha = any(c.isdigit() for c in w), any(c.isalpha() for c in w)
-            after = words[i + 1] if i + 1 < len(words) else ""
-            on = (
-                True, alnum and len(w) <= 3, 3 < len(w) <= 7, 7 < len(w) <= 15, 15 < len(w) <= 31, len(w) > 31, alpha and not digit,
-                digit and not alpha, digit and alpha and not w.strip("0123456789abcdef"), digit and alpha and w.isupper(),
-                digit and alpha and not w.isupper() and not w.islower(), not alnum, not inside,
-                any(NAMES.search(x) for x in words[max(0, i - 4) : i]), last in ("=", ":"), last in ("'", '"'),
-                bool(last) and not last[0].isalnum(), last[:1].isalnum(), after[:1].isalnum(), bool(after) and not after[0].isalnum(),
-                signs, len(runs) > 5, inside and (i == 0 or not tokens[i - 1][2]),
-            )
-            rows.append([k for k, x in enumerate(on) if x])
+        for i, (own, _) in enumerate(traits):
+            on = own + whole
+            if not tokens[i][2]:
+                on.append(out)
+            elif i == 0 or not tokens[i - 1][2]:
+                on.append(first)
+            if any(name for _, name in traits[max(0, i - 4) : i]):
+                on.append(named)
+            if i:
+                last = words[i - 1]
+                on.append(word if last[0].isalnum() else mark)
+                if last in "=:":
+                    on.append(sign)
+                elif last in "'\"":
+                    on.append(quote)
+            if i + 1 < len(words):
+                on.append(word_after if words[i + 1][0].isalnum() else mark_after)
+            rows.append(on)
         yield tokens, rows
 
 
@@ -129,28 +158,28 @@ class ChainField:
 
     def tags(self, rows: list[list[int]], may_hold: list[bool]) -> list[int]:
         """The best tags by Viterbi; tokens that cannot hold a secret stay outside."""
-        if not rows:
+        move = [[m if ok else -math.inf for m, ok in zip(*x)] for x in zip(self.moves.tolist(), self.allowed().tolist())]
+        weights, best, came = self.weights.tolist(), [], []
+        for on, may in zip(rows, may_hold):
+            node = [sum(x) for x in zip(*[weights[k] for k in on])] if may else [sum(weights[k][OUTSIDE] for k in on), -math.inf, -math.inf]
+            if best:
+                back = [max(range(3), key=lambda a: best[a] + move[a][b]) for b in range(3)]
+                came.append(back)
+                best = [best[a] + move[a][b] + node[b] for b, a in enumerate(back)]
+            else:
+                best = [node[OUTSIDE], node[BEGIN], -math.inf]
+        if not best:
             return []
-        with np.errstate(divide="ignore"):
-            move = self.moves + np.log(self.allowed())
-        node = np.array([self.weights[on].sum(0) for on in rows])
-        node[~np.array(may_hold), 1:] = -np.inf
-        best, came = node[0] + [0, 0, -np.inf], []
-        for row in node[1:]:
-            reach = best[:, None] + move
-            came.append(reach.argmax(0))
-            best = reach.max(0) + row
-        path = [int(best.argmax())]
+        path = [best.index(max(best))]
         for back in reversed(came):
-            path.append(int(back[path[-1]]))
+            path.append(back[path[-1]])
         return path[::-1]
 
 
 def fit_field(docs: DataFrame, max_docs: int = 20_000, max_chains: int = 4_000) -> ChainField | None:
     """Learn from the pattern matches in at most ``max_docs`` documents, picked by hash.
 
-    Names before a value are hidden in every second example, so that the shape
-    must carry a decision as well.  None if these documents hold no match.
+    None if these documents hold no match.
     """
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
 
@@ -158,14 +187,22 @@ def fit_field(docs: DataFrame, max_docs: int = 20_000, max_chains: int = 4_000)
     def examples(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"features": rows, "tags": _silver(t, tokens)} for tokens, rows in candidates(t)])
 
-    rows = docs.join(F.broadcast(ids), "doc_id").where(F.col("text").rlike("[A-Za-z0-9+/_=-]{16}"))
+    rows = docs.join(F.broadcast(ids), "doc_id").where(F.col("text").isNotNull())
     found = rows.select(F.explode(examples("text")).alias("x")).select("x.*").where(F.size("tags") <= 60)
     found = found.orderBy(F.xxhash64("features"), "features").limit(max_chains).collect()
-    named = FEATURES.index("name before")
-    chains = [([[k for k in on if k != named or i % 2] for on in r["features"]], r["tags"]) for i, r in enumerate(found)]
+    chains = [_varied(i, r["features"], r["tags"]) for i, r in enumerate(found)]
     return ChainField.fit(chains) if any(BEGIN in y for _, y in chains) else None
 
 
+def _varied(i: int, rows: list[list[int]], tags: list[int]) -> tuple[list[list[int]], list[int]]:
+    """Example ``i``, without names before a value if even; in every third one, long secrets count as short ones."""
+    named, short, long = FEATURES.index("name before"), FEATURES.index("up to 15"), {FEATURES.index("up to 31"), FEATURES.index("longer")}
+    rows = [[k for k in on if k != named or i % 2] for on in rows]
+    if i % 3 == 0:
+        rows = [[short if k in long and tag != OUTSIDE else k for k in on] for on, tag in zip(rows, tags)]
+    return rows, tags
+
+
 def _silver(text: str, tokens: list[tuple[int, int, bool]]) -> list[int]:
     """Tags of a run's tokens by the patterns: the value of each match is the secret."""
     left, right = tokens[0][0], tokens[-1][1]
