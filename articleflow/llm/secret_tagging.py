@@ -26,6 +26,7 @@ NAMED = (
 ASSIGN = re.compile(NAMED + "([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+MATCH = NAMED + "[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{16}"  # a text with any pattern match
 KINDS = ("assign", "access", "hex", "tagged")
 
 RUN = re.compile(r"[!#-&(-;=?-~]{12,}")  # where a secret may begin: any run as long as the shortest secret, up to a space, quote or bracket
@@ -177,21 +178,30 @@ class ChainField:
 
 
 def fit_field(docs: DataFrame, max_docs: int = 20_000, max_chains: int = 4_000) -> ChainField | None:
-    """Learn from the pattern matches in at most ``max_docs`` documents, picked by hash.
+    """Learn from runs that hold a pattern match and from three times as many that hold none.
 
-    None if these documents hold no match.
+    Matches are looked for in all documents, so that rare secrets are learned as
+    well.  Each part comes from at most ``max_docs`` documents, picked by hash.
+    None if no document holds a match.
     """
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
 
     @F.pandas_udf("array<struct<features:array<array<int>>,tags:array<int>>>")
     def examples(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"features": rows, "tags": _silver(t, tokens)} for tokens, rows in candidates(t)])
 
-    rows = docs.join(F.broadcast(ids), "doc_id").where(F.col("text").isNotNull())
-    found = rows.select(F.explode(examples("text")).alias("x")).select("x.*").where(F.size("tags") <= 60)
-    found = found.orderBy(F.xxhash64("features"), "features").limit(max_chains).collect()
-    chains = [_varied(i, r["features"], r["tags"]) for i, r in enumerate(found)]
-    return ChainField.fit(chains) if any(BEGIN in y for _, y in chains) else None
+    def sample(source: DataFrame, match: bool) -> list:
+        ids = source.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+        rows = source.join(F.broadcast(ids), "doc_id")
+        found = rows.select(F.explode(examples("text")).alias("x")).select("x.*").where(F.size("tags") <= 60)
+        found = found.where(F.array_contains("tags", BEGIN) == match)
+        return found.orderBy(F.xxhash64("features"), "features").limit(max_chains // 4 if match else max_chains * 3 // 4).collect()
+
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    with_match = sample(texts.where(F.col("text").rlike(MATCH)), True)
+    if not with_match:
+        return None
+    chains = [_varied(i, r["features"], r["tags"]) for part in (with_match, sample(texts, False)) for i, r in enumerate(part)]
+    return ChainField.fit(chains)
 
 
 def _varied(i: int, rows: list[list[int]], tags: list[int]) -> tuple[list[list[int]], list[int]]:
