@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .common import fold
 
 WIDTH = 128  # characters of a text that are parsed side by side
-PAD, GAP, OTHER, FIRST = 0, 1, 2, 3  # codes: end of row, non-letters, letters of no sample, known letters
+PAD, GAP, OTHER, FIRST = 0, 1, 2, 3  # codes: end of row, non-letters, letters of no sample, frequent letters
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -58,6 +58,10 @@ class PhraseParser:
     An entry is the next state times the alphabet size.  Where a phrase ends, it
     is the complement of the state that a new phrase reaches, so that one step
     for all texts and languages is a few array operations.
+
+    The most frequent letters have one code each.  All others, numbered from
+    ``near``, are written as two codes, like digits to the base ``base``.  So the
+    table stays narrow, and no letter of the samples is lost in any script.
     """
 
     languages: list[str]
@@ -65,18 +69,21 @@ class PhraseParser:
     table: np.ndarray
     roots: np.ndarray
     scale: np.ndarray
+    near: int
+    base: int
 
     @classmethod
-    def fit(cls, samples: dict[str, str], max_letters: int = 60) -> PhraseParser:
+    def fit(cls, samples: dict[str, str], single: int = 60) -> PhraseParser:
         count: dict[str, int] = {}
         for text in samples.values():
             for ch in text.lower():
                 if ch.isalpha():
                     count[ch] = count.get(ch, 0) + 1
-        known = sorted(count, key=lambda ch: (-count[ch], ch))[:max_letters]
+        known = sorted(count, key=lambda ch: (-count[ch], ch))
         letters = {ch: i + FIRST for i, ch in enumerate(known)}
-        size, tables, roots, base = len(known) + FIRST, [], [], 0
-        parser = cls(sorted(samples), letters, np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))
+        near, digits = min(len(known), single) + FIRST, math.ceil(math.sqrt(max(len(known) - single, 0)))
+        size, tables, roots, base = near + 2 * digits, [], [], 0
+        parser = cls(sorted(samples), letters, np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0), near, digits)
         for lang in parser.languages:
             codes = parser.encode(samples[lang])
             moves = suffix_automaton(codes.tolist())
@@ -93,22 +100,29 @@ class PhraseParser:
             base += len(moves)
         scale = np.array([math.log2(len(samples[x]) + 2) for x in parser.languages])
         table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-        return cls(parser.languages, letters, table, np.array(roots, np.int32), scale)
+        return cls(parser.languages, letters, table, np.array(roots, np.int32), scale, near, digits)
 
     def encode(self, text: str) -> np.ndarray:
         """Letter codes of ``text``; every run of other characters is one gap."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         low = getattr(self, "_low", None)
         if low is None:
-            low = np.array([self.letters.get(chr(i), OTHER if chr(i).isalpha() else GAP) for i in range(0x3000)], np.uint8)
+            low = np.array([self.letters.get(chr(i), OTHER if chr(i).isalpha() else GAP) for i in range(0x3000)], np.int32)
             self._low = low
-        codes = low[np.minimum(points, 0x2FFF)]
-        for i in np.flatnonzero(points >= 0x2FFF):
-            ch = chr(points[i])
-            codes[i] = self.letters.get(ch, OTHER if ch.isalpha() else GAP)
+        codes, high = low[np.minimum(points, 0x2FFF)], points > 0x2FFF
+        if high.any():
+            kinds, which = np.unique(points[high], return_inverse=True)
+            codes[high] = np.array([self.letters.get(chr(i), OTHER if chr(i).isalpha() else GAP) for i in kinds], np.int32)[which]
         gap = codes == GAP
         gap[1:] &= gap[:-1]
-        return codes[~gap] if len(codes) else codes
+        codes = codes[~gap]
+        far = codes >= self.near
+        if far.any():
+            number = codes[far] - self.near
+            codes = np.repeat(codes, 1 + far)
+            at = np.flatnonzero(far) + np.arange(len(number))
+            codes[at], codes[at + 1] = self.near + number // self.base, self.near + self.base + number % self.base
+        return codes
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Entropy estimates (texts x languages), and which texts have a letter.
@@ -122,13 +136,13 @@ class PhraseParser:
             if (codes > GAP).any():
                 size[i] = len(codes)
                 k = -(-len(codes) // WIDTH)
-                padded = np.zeros(k * WIDTH, np.uint8)
+                padded = np.zeros(k * WIDTH, np.int32)
                 padded[: len(codes)] = codes
                 rows.append(padded.reshape(k, WIDTH))
                 owner.append(np.full(k, i))
         total = np.zeros((len(texts), len(self.languages)))
         if rows and len(self.languages):
-            steps, who = np.ascontiguousarray(np.concatenate(rows).T.astype(np.int32)), np.concatenate(owner)
+            steps, who = np.ascontiguousarray(np.concatenate(rows).T), np.concatenate(owner)
             for at in range(0, len(who), 8192):
                 part = steps[:, at : at + 8192]
                 state = np.repeat(self.roots[:, None], part.shape[1], 1)
