@@ -24,16 +24,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def labelled(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """``(doc_id, label)``: one row per document of class 0 or 1 outside the held-out fold."""
+    own = labels.where(F.col(label).isin(0, 1) & (fold(F.col("doc_id"), folds) != held_out))
+    return own.groupBy("doc_id").agg(F.max(label).alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, folds: int, held_out: int) -> DataFrame:
     """``(text, label)`` of at most ``per_class`` labelled documents of each class 0 and 1.
 
     Rows of the held-out fold never enter.  The rows with the smallest hash of
     their id are taken, so the sample is the same in every run.
     """
-    own = (
-        labels.where(F.col(label).isin(0, 1) & (fold(F.col("doc_id"), folds) != held_out))
-        .groupBy("doc_id").agg(F.max(label).alias("label"))
-    )
+    own = labelled(labels, label, folds, held_out)
     picked = None
     for value in (0, 1):
         part = own.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import labelled_sample
+from .common import labelled, labelled_sample
 
 _SYMBOLS = np.frombuffer(b"#*$%&<>", np.uint8)
 
@@ -50,8 +50,12 @@ class QuadraticDiscriminant:
     log_scale: np.ndarray  # log prior minus half the log determinant
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, shrinkage: float = 0.1) -> QuadraticDiscriminant:
-        """A class without rows takes the mean and spread of all rows."""
+    def fit(cls, x: np.ndarray, y: np.ndarray, shrinkage: float = 0.1, counts: tuple[int, int] | None = None) -> QuadraticDiscriminant:
+        """A class without rows takes the mean and spread of all rows.
+
+        ``counts`` are the sizes of both classes where ``x`` is only a sample of them.
+        """
+        counts = counts or ((y == 0).sum(), (y == 1).sum())
         d = x.shape[1]
         whole = np.diag(x.var(0) + 1e-4) if len(x) else np.eye(d)
         means, whiten, scale = [], [], []
@@ -63,7 +67,7 @@ class QuadraticDiscriminant:
             factor = np.linalg.cholesky(cov)
             means.append(own.mean(0))
             whiten.append(np.linalg.solve(factor, np.eye(d)))
-            scale.append(np.log(((y == k).sum() + 1) / (len(y) + 2)) - np.log(np.diag(factor)).sum())
+            scale.append(np.log((counts[k] + 1) / (sum(counts) + 2)) - np.log(np.diag(factor)).sum())
         return cls(np.array(means), np.array(whiten), np.array(scale))
 
     def score(self, x: np.ndarray) -> np.ndarray:
@@ -76,13 +80,14 @@ class QuadraticDiscriminant:
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> QuadraticDiscriminant:
     """Fit on at most ``per_class`` labelled documents of each class, outside the held-out fold.
 
-    The class priors are those of the sample, so they are close to even when
-    labels are plentiful.
+    The class priors are those of all labelled documents outside that fold, so a
+    score does not depend on how many of them the sample leaves out.
     """
     stats = F.pandas_udf(lambda s: s.map(text_statistics), "array<double>", F.PandasUDFType.SCALAR)
     rows = labelled_sample(docs, labels, "quality", per_class, 5, 0).select(stats("text").alias("x"), "label").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1) if len(rows) else np.zeros((0, len(text_statistics(""))))
-    return QuadraticDiscriminant.fit(x, rows["label"].to_numpy())
+    sizes = {r["label"]: r["count"] for r in labelled(labels, "quality", 5, 0).groupBy("label").count().collect()}
+    return QuadraticDiscriminant.fit(x, rows["label"].to_numpy(), counts=(sizes.get(0, 0), sizes.get(1, 0)))
 
 
 def quality_score(model: QuadraticDiscriminant, text: Column) -> Column:
