@@ -54,16 +54,21 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return step.withColumn("measures", F.struct(*[F.col(f"__{k}").alias(k) for k in names])).drop(*[f"__{k}" for k in names])
 
 
-def base_failed(m: Column) -> Column:
-    """Too short, or more than a fifth of the words in repeated windows."""
-    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+def base_failed(m: Column, margin: int = 1) -> Column:
+    """Too short, or more than a fifth of the words in repeated windows; ``margin`` tightens both limits."""
+    return (m["n_words"] < 10 * margin) | (100 * margin * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def rule_failed(m: Column) -> Column:
-    """Fails the base rules, is full of symbols, or mostly repeats its own lines."""
-    symbols = 10 * m["n_symbols"] > 3 * m["n_words"]
-    lines = (m["n_lines"] >= 4) & (2 * m["n_dup_lines"] > m["n_lines"])
-    return base_failed(m) | symbols | lines
+def rule_failed(m: Column, margin: int = 1) -> Column:
+    """Fails the base rules, is full of symbols, or mostly repeats its own lines; ``margin`` tightens all limits."""
+    symbols = 10 * margin * m["n_symbols"] > 3 * m["n_words"]
+    lines = (m["n_lines"] >= 4) & (2 * margin * m["n_dup_lines"] > m["n_lines"])
+    return base_failed(m, margin) | symbols | lines
+
+
+def _host(host: str) -> Column:
+    """The host as text; null if empty."""
+    return F.nullif(F.col(host).cast("string"), F.lit(""))
 
 
 def host_verdicts(measured: DataFrame, host: str = "source", trusted: float = 0.02, blocked: float = 0.8) -> DataFrame:
@@ -71,11 +76,11 @@ def host_verdicts(measured: DataFrame, host: str = "source", trusted: float = 0.
 
     The beta prior has the mean failure rate of the hosts and, by the method of
     moments, their spread beyond what sampling explains.  Documents without a
-    host form one host of their own, named ''.
+    host have nothing in common, so they get no verdict.
     """
     failed = F.count_if(rule_failed(F.col("measures")))
     counts = written(
-        measured.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
+        measured.where(_host(host).isNotNull()).groupBy(_host(host).alias("host"))
         .agg(F.count(F.lit(1)).alias("n_docs"), failed.alias("n_failed")),
         "host-rules",
     )
@@ -94,11 +99,12 @@ def host_verdicts(measured: DataFrame, host: str = "source", trusted: float = 0.
 def judged(measured: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
     """``measured`` with ``kept``: the document passes its host's verdict.
 
-    Blocked hosts lose all documents, watched hosts those that fail any rule,
-    and trusted hosts only those that fail the base rules.
+    Watched hosts lose the documents that fail any rule, trusted hosts only those
+    that fail the base rules, and blocked hosts all that do not pass every rule at
+    limits twice as tight.  Documents without a host are taken as watched.
     """
     verdict = bounded_broadcast(hosts.select(F.col("host").alias("_host"), F.col("verdict").alias("_verdict")))
-    joined = measured.join(verdict, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"), "left")
+    joined = measured.join(verdict, _host(host) == F.col("_host"), "left")
     m, v = F.col("measures"), F.col("_verdict")
-    kept = ~base_failed(m) & (v != "blocked") & ((v == "trusted") | ~rule_failed(m))
-    return joined.withColumn("kept", kept).drop("_host", "_verdict")
+    failed = F.when(v == "trusted", base_failed(m)).when(v == "blocked", rule_failed(m, margin=2)).otherwise(rule_failed(m))
+    return joined.withColumn("kept", ~failed).drop("_host", "_verdict")
