@@ -61,10 +61,10 @@ def _whole(value: object) -> int | None:
 
 
 def _records(value: object) -> list | None:
-    """Records as maps; null records stay null, and a list that holds other values has no records."""
-    if not isinstance(value, list) or any(r is not None and not isinstance(r, dict) for r in value):
+    """Records as maps; an element that is no object becomes a null record, so the others keep their places."""
+    if not isinstance(value, list):
         return None
-    return [r if r is None else {_text(k): _text(v) for k, v in r.items()} for r in value]
+    return [{_text(k): _text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in value]
 
 
 def _not_json(name: str) -> None:

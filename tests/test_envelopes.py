@@ -140,3 +140,10 @@ def test_limit_keeps_declared_count(spark, sf1):
     with pytest.raises(ValueError):
         records.limit_records(parsed, 0)
     assert records.limit_records(parsed, None).count() == records.unnest_articles(parsed).count()
+
+
+def test_stray_elements_become_null_records(spark):
+    payload = '{"session_id": "s", "articles": [{"title": "a"}, "stray", 5, {"title": "b"}]}'
+    parsed = parse_envelopes(spark.createDataFrame([("f", payload)], "file_path string, payload string"))
+    row = parsed.select("n_records", "records").first()
+    assert row["n_records"] == 4 and row["records"] == [{"title": "a"}, None, None, {"title": "b"}]
