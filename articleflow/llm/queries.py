@@ -1,7 +1,7 @@
 """One ready-to-run job per operator over a folder of tables.
 
 Every function takes the session and the folder that holds ``documents``,
-``labels`` and ``embeddings`` as ``<name>.parquet``, and returns a DataFrame.
+``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``, and returns a DataFrame.
 Tokenizer files come from ``tokenizers``, by default the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from ..runtime import Tables
 from .common import fold, written
+from .filter_audit import filter_audit
+from .genetic_packing import pack_whole_documents
 from .host_rules import base_failed, host_verdicts, judged, text_measures
 from .language_parsing import fit_languages, language
+from .lexical_search import search
 from .piece_encoding import encode_pieces
 from .quality_discriminant import fit_quality, quality_score
 from .secret_tagging import find_secrets, fit_field
@@ -99,3 +102,22 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_groups(Tables(spark, folder)("documents"), percent=85, width=4)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    read = Tables(spark, folder)
+    return search(read("documents"), read("benchmark"), k=10)
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes in every order of application, per source."""
+    read = Tables(spark, folder)
+    return filter_audit(read("documents"), read("labels"))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as can be found, cut only if longer."""
+    config = tokenizer_file("byte_bpe_50k.json", tokenizers).decode()
+    pieces = pack_whole_documents(Tables(spark, folder)("documents"), config)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -8,7 +8,6 @@ lengths that fill a sequence closest to its capacity.
 
 from __future__ import annotations
 
-import json
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,7 +17,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from .byte_tokens import byte_level_encoder
+
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -108,24 +108,6 @@ class Packer:
         return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
-def byte_level_encoding(config: str):
-    """A fast encoder with the ids of a byte-level BPE file of the tokenizers library.
-
-    Ids of such a file are merge ranks, and its added tokens match inside texts.
-    Printable bytes stand for themselves in the file, and the others for the
-    characters from 256 on, in order.
-    """
-    import tiktoken
-
-    spec = json.loads(config)
-    same = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in same]
-    byte = {chr(b): b for b in same} | {chr(256 + i): b for i, b in enumerate(other)}
-    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in added}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
-
-
 def pack_documents(docs: DataFrame, config: str, capacity: int = 2048, end_id: int = 1, window: int = 2000) -> DataFrame:
     """Pieces of documents with their place in sequences of at most ``capacity`` ids.
 
@@ -136,12 +118,11 @@ def pack_documents(docs: DataFrame, config: str, capacity: int = 2048, end_id: i
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_level_encoding(config)
+        encoder = byte_level_encoder(config)
         packer = Packer(capacity, TaskContext.get().partitionId() << 32)
         for rows in batches:
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                packer.add(doc_id, np.append(ids, end_id).astype(np.uint32))
+                packer.add(doc_id, np.append(encoder.ids(text), np.uint32(end_id)))
                 if packer.pieces > window:
                     packer.pack(window // 2)
                 if len(packer.rows) > 2000:
