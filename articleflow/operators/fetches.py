@@ -36,9 +36,10 @@ def distinct_fetches(story: DataFrame, *cols: str | Column) -> DataFrame:
 
 # Comments, elements whose content is plain text, <meta> tags (group 2) and all other
 # tags, in document order.  So a tag quoted in a script, or a comment mark inside an
-# attribute, is never taken for the real thing.  Possessive quantifiers keep long tags
-# from exhausting the stack.
-_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# attribute, is never taken for the real thing.  A quote mark opens a value only right
+# after "="; elsewhere it is a character like any other.  Possessive quantifiers keep long
+# tags from exhausting the stack.
+_ATTRIBUTES = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+>"""
 MARKUP = (
     r"(?is)<!--.*?(?:-->|\z)"
     r"|<(script|style|textarea|title)\b" + _ATTRIBUTES + r".*?(?:</\1\s*+>|\z)"

@@ -86,27 +86,29 @@ def limit_records(parsed: DataFrame, limit: int | None) -> DataFrame:
     return unnest_articles(parsed.withColumn("records", F.slice("records", 1, limit)))
 
 
-def site_source(files: DataFrame, sites: DataFrame) -> DataFrame:
-    """Attach ``site_source``: the source name of the site whose session prefix
-    starts the file's name (its last path segment).
+def file_site(files: DataFrame, sites: DataFrame) -> DataFrame:
+    """Attach ``site``, a struct of ``site_id`` and ``source_name``: the site whose session
+    prefix starts the file's name (its last path segment), or null.
 
-    The prefix is cut from the name (everything before the ``yyyyMMdd_HHmmss``
-    stamp) so the lookup is an equi-join; the ``startswith`` test keeps it exact.
-    The site table is broadcast only after its size is checked.
+    Of several such sites the longest prefix wins, then the smallest site_id.  The lookup
+    is one equality join for each length that a prefix has, so no file is held against
+    all sites; the site table is broadcast only after its size is checked.
     """
-    name = F.regexp_extract(F.col("file_path"), r"[^/]*$", 0)
-    keyed = files.withColumn("_file_name", name).withColumn(
-        "_prefix", F.regexp_extract(F.col("_file_name"), r"^(.*?)[0-9]{8}_[0-9]{6}", 1)
-    )
-    lookup = bounded_broadcast(
-        sites.select(F.col("session_prefix").alias("_site_prefix"), F.col("source_name").alias("site_source")),
-    )
-    joined = keyed.join(
-        lookup,
-        (keyed["_prefix"] == lookup["_site_prefix"]) & keyed["_file_name"].startswith(lookup["_site_prefix"]),
-        "left",
-    )
-    return joined.drop("_file_name", "_prefix", "_site_prefix")
+    best = F.min(F.struct(*[c for c in ("site_id", "source_name") if c in sites.columns])).alias("_site")
+    known = sites.where(F.col("session_prefix").isNotNull()).groupBy(F.col("session_prefix").alias("_prefix")).agg(best)
+    lengths = sorted((r[0] for r in known.select(F.length("_prefix")).distinct().collect()), reverse=True)
+    name = F.substring_index("file_path", "/", -1)
+    out, found = files, [F.lit(None).cast(known.schema["_site"].dataType)]
+    for n in lengths:
+        own = known.where(F.length("_prefix") == n).select(F.col("_prefix").alias(f"_prefix{n}"), F.col("_site").alias(f"_site{n}"))
+        out = out.join(bounded_broadcast(own), F.substring(name, 1, n) == F.col(f"_prefix{n}"), "left").drop(f"_prefix{n}")
+        found.insert(-1, F.col(f"_site{n}"))
+    return out.withColumn("site", F.coalesce(*found)).drop(*[f"_site{n}" for n in lengths])
+
+
+def site_source(files: DataFrame, sites: DataFrame) -> DataFrame:
+    """Attach ``site_source``: the source name of the file's site (see ``file_site``)."""
+    return file_site(files, sites).withColumn("site_source", F.col("site.source_name")).drop("site")
 
 
 def fill_defaults(
@@ -343,26 +345,48 @@ FROM env WHERE kind = 'envelope'
 """
 
 
-def records_to_table(parsed: DataFrame) -> DataFrame:
+def column_names(keys: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """A column name for each key: the key itself, or with ``_2``, ``_3``... if the name is taken.
+
+    Names that differ only in case count as the same, since most tables and files
+    cannot hold both.
+    """
+    real, used, out = {k.lower() for k in keys}, {t.lower() for t in taken}, []
+    for k in keys:
+        name, n = k, 1
+        while name.lower() in used or (n > 1 and name.lower() in real):
+            n += 1
+            name = f"{k}_{n}"
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
+def records_to_table(parsed: DataFrame, max_columns: int = 1000) -> DataFrame:
     """Records as a table whose columns are the union of their keys.
 
-    Absent keys give null; no records give an empty table with no key
-    columns.  Only the distinct key names (a handful of strings) are brought
-    to the driver to fix the schema; the rows stay distributed.  Key columns
-    follow ``file_path`` and ``pos`` in code-point order of their names, as
-    JSON schema inference orders fields.
+    Absent keys give null; no records give an empty table with no key columns.  Key
+    columns follow ``file_path`` and ``pos`` in code-point order of their names, as JSON
+    schema inference orders fields.  Of keys that differ only in case, the most frequent
+    keeps its name and the others are numbered (``url``, ``URL_2``), as are keys named like
+    the first two columns.
+
+    Records keyed by an id would give a column for each id.  So only the
+    ``max_columns`` most frequent keys become columns, and only their names reach the
+    driver.  If there are more keys, the others go to one VARIANT column named
+    ``other_keys``.
     """
     recs = with_records(parsed).select("file_path", F.posexplode("records").alias("_pos", "_rec"))
-    key_rows = (
-        recs.select(F.explode(F.map_keys("_rec")).alias("k"))
-        .distinct()
-        .orderBy("k")
-        .collect()
-    )
-    keys = [r["k"] for r in key_rows]
-    return recs.select(
-        "file_path", (F.col("_pos") + 1).cast("int").alias("pos"), *[F.try_element_at("_rec", F.lit(k)).alias(k) for k in keys]
-    )
+    counted = recs.select(F.explode(F.map_keys("_rec")).alias("k")).groupBy("k").count()
+    top = [r["k"] for r in counted.orderBy(F.desc("count"), "k").limit(max_columns + 1).collect()]
+    keys = top[:max_columns]
+    fixed = ("file_path", "pos") if len(top) <= max_columns else ("file_path", "pos", "other_keys")
+    columns = [F.try_element_at("_rec", F.lit(k)).alias(name) for k, name in sorted(zip(keys, column_names(keys, fixed)))]
+    if len(top) > max_columns:
+        held = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<string>")
+        rest = F.map_filter("_rec", lambda k, _: ~F.array_contains(held, k))
+        columns.append(F.when(F.size(rest) > 0, F.to_variant_object(rest)).alias("other_keys"))
+    return recs.select("file_path", (F.col("_pos") + 1).cast("int").alias("pos"), *columns)
 
 
 def require_columns(df: DataFrame, contract: ArticleContract = DEFAULT_CONTRACT) -> DataFrame:

@@ -28,7 +28,7 @@ from ..operators.warehouse import WAREHOUSE_COLUMNS, micros_desc
 from ..runtime import run_clock
 from ..sources.envelopes import ENVELOPE, LIST, envelope_files_from_path, parse_envelopes
 from ..sources.sinks import TableTarget, save_snapshot, write_table
-from .tables import VersionedTable, read_watermark, store_watermark
+from .tables import KeyedTable, read_watermark, store_watermark
 
 LOG = logging.getLogger("articleflow.load")
 
@@ -218,8 +218,13 @@ def load_new_files(
     return batch, new_wm
 
 
+def article_table(path: str) -> KeyedTable:
+    """The warehouse as a table that merges can update by session and URL."""
+    return KeyedTable(path, ("session_id", "url"))
+
+
 def merge_articles(
-    table: VersionedTable,
+    table: KeyedTable,
     files: DataFrame,
     sites: DataFrame,
     *,
@@ -233,13 +238,13 @@ def merge_articles(
     path, then highest ``pos``); it replaces every target row of that key,
     new keys are inserted, and other target rows stay as they are.  The
     winner is chosen by an aggregation, not a window, so a hot key does not
-    gather on one task.  The result is committed as a new table version, so a
-    rerun after a stop starts again from the last committed table.
+    gather on one task.  Only the parts of the table that hold a source key are
+    rewritten, and a rerun gives the same rows.
 
     Source rows with a null ``session_id`` cannot be keyed; they are written
     to ``unkeyed_dir`` (when given) instead of being merged.  The parsed rows
     are persisted for the run, since the merge and the report both read them.
-    Returns the committed version.
+    Returns the number of table parts written.
     """
     spark = files.sparkSession
     parsed = parse_envelopes(files).persist(StorageLevel.MEMORY_AND_DISK)
@@ -261,9 +266,11 @@ def merge_articles(
         winners = keyed.groupBy("session_id", "url").agg(F.min(pick).alias("_w")).select(
             "session_id", "url", *[F.col(f"_w.{c}").alias(c) for c in WAREHOUSE_COLUMNS if c not in ("session_id", "url")]
         )
-        target = table.read(spark).select(*WAREHOUSE_COLUMNS)
-        kept = target.join(winners.select("session_id", "url"), ["session_id", "url"], "left_anti")
-        merged = kept.select(*WAREHOUSE_COLUMNS).unionByName(winners.select(*WAREHOUSE_COLUMNS))
-        return table.commit(merged)
+
+        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+            kept = old.join(new.select("session_id", "url"), ["session_id", "url"], "left_anti")
+            return kept.select(*WAREHOUSE_COLUMNS).unionByName(new)
+
+        return len(table.update(winners.select(*WAREHOUSE_COLUMNS), merged))
     finally:
         parsed.unpersist()

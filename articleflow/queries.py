@@ -353,7 +353,7 @@ def table_count(spark: SparkSession, base: str) -> DataFrame:
     target = TableTarget(path=f"{new_run_dir(spark, 'table_count')}/warehouse")
     before = write_table(_warehouse(spark, base), target, mode="replace")
     report = load.load_articles(files, sites, target)
-    after = target.read(spark).count()
+    after = target.count(spark)
     return spark.createDataFrame(
         [(before, report.metrics["records_inserted"], after)], "rows_before long, rows_appended long, rows_after long"
     )
@@ -413,8 +413,8 @@ def merge_articles_upsert(spark: SparkSession, base: str) -> DataFrame:
     """
     files, sites = _files_sites(spark, base)
     run = new_run_dir(spark, "merge_articles")
-    table = VersionedTable(f"{run}/warehouse")
-    table.commit(_warehouse(spark, base))
+    table = load.article_table(f"{run}/warehouse")
+    table.update(_warehouse(spark, base), lambda old, new: new)
     load.merge_articles(table, files, sites, quarantine_dir=f"{run}/quarantine", unkeyed_dir=f"{run}/unkeyed_rows")
     return table.read(spark)
 
@@ -526,7 +526,9 @@ def stream_fetch_windows(spark: SparkSession, base: str) -> DataFrame:
     """Hourly per-host fetch counts from the fetch stream, late records set aside."""
     paths = _stream_paths(spark, base, "story_html", "stream_fetch_windows", side=True)
     streams.fetch_windows(spark, paths, Tables(spark, base)("story_html").schema)
-    return streams.read_fetch_windows(spark, paths.output)
+    final = f"{paths.output}_final"
+    streams.close_fetch_windows(spark, paths.output, final, finish=True)
+    return streams.read_batches(spark, final)
 
 
 def stream_fetch_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -41,18 +42,33 @@ class FetchError(Exception):
         self.status = status
 
 
-def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
-    """GET ``url`` and return (status, body as UTF-8 text)."""
+def urllib_transport(url: str, timeout: float, clock: Callable[[], float] = time.monotonic) -> tuple[int, str]:
+    """GET ``url`` and return (status, body as UTF-8 text), all within ``timeout`` seconds."""
+    started = clock()
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
-            return int(status), resp.read().decode("utf-8")
+            return int(status), read_until(resp, started + timeout, clock).decode("utf-8")
     except urllib.error.HTTPError as exc:
         raise FetchError(exc.code, f"HTTP {exc.code}") from exc
     except (urllib.error.URLError, TimeoutError, OSError) as exc:
         raise FetchError(None, str(exc)) from exc
 
 
+def read_until(body: BinaryIO, deadline: float, clock: Callable[[], float] = time.monotonic) -> bytes:
+    """The whole ``body``, or ``TimeoutError`` once the clock passes ``deadline``.
+
+    A socket's own limit holds for each read, so a server that sends a few bytes now and
+    then would never reach it.  Here the time is checked after every part that arrives.
+    """
+    parts = []
+    while part := body.read1(1 << 16):
+        parts.append(part)
+        if clock() > deadline:
+            raise TimeoutError("the response took too long")
+    return b"".join(parts)
+
+
 def with_params(url: str, params: dict[str, object] | None) -> str:
     """``url`` with ``params`` added to its query string."""
     if not params:

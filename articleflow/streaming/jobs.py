@@ -21,6 +21,7 @@ record alone, never on the order in which files are read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,12 @@ from ..operators import fetches, records
 from ..operators.warehouse import known_author
 from ..plans.load import folder_exists, load_articles
 from ..plans.maintain import newest_pages
-from ..plans.tables import VersionedTable
+from ..plans.tables import KeyedTable, VersionedTable, read_watermark, store_watermark
 from ..sources.envelopes import parse_envelopes
 from ..sources.sinks import TableTarget
 
 
+BEFORE_ALL = "0001-01-01 00:00:00"
 FILES_PER_TRIGGER = 1000  # the first batch over a full folder stays bounded; later batches take the rest
 
 
@@ -130,9 +132,12 @@ def _count_fetches(spark, paths: StreamPaths, schema, max_files, once, late_afte
 
     def write(batch: DataFrame, batch_id: int) -> None:
         on_time, late = _late_split(batch, late_after_seconds)
+        closed = F.lit(read_watermark(batch.sparkSession, f"{paths.output.rstrip('/')}_closed", BEFORE_ALL)).cast("timestamp_ntz")
+        late = late.unionByName(on_time.where(F.col("fetched_at") < closed))
+        on_time = on_time.where(F.col("fetched_at") >= closed)
         if paths.side_output:
             _batch_folder_writer(paths.side_output)(late, batch_id)
-        slim = on_time.select("fetch_id", "fetched_at", url_host("url").alias("host"), "crawl_id", fetches.is_ok().alias("ok"))
+        slim = on_time.select("fetch_id", "fetched_at", "stored_at", url_host("url").alias("host"), "crawl_id", fetches.is_ok().alias("ok"))
         folder = _write_unseen(slim, batch_id, f"{paths.output.rstrip('/')}_fetches")
         write_counts(counts(batch.sparkSession.read.schema(slim.schema).parquet(folder)), batch_id)
 
@@ -158,8 +163,32 @@ def fetch_windows(spark: SparkSession, paths: StreamPaths, schema, *, max_files:
     return _count_fetches(spark, paths, schema, max_files, once, late_after_seconds, counts)
 
 
+def close_fetch_windows(spark: SparkSession, folder: str, final: str, *, late_after_seconds: float = 6 * 3600, finish: bool = False) -> None:
+    """Append the windows that can no longer change to the table ``final``, each of them once.
+
+    ``folder`` is the output of ``fetch_windows``, and this runs between its runs, when all
+    files that had arrived are counted, in whatever order they came.  A window is final
+    once a fetch was stored so long after its end that any fetch still to come is late;
+    with ``finish``, the log is complete and all windows are.  ``fetch_windows`` sets later
+    records of closed windows aside.  A run that was stopped writes its folder anew.
+    """
+    state = f"{folder.rstrip('/')}_closed"
+    since = read_watermark(spark, state, BEFORE_ALL)
+    counts = read_fetch_windows(spark, folder)
+    if finish:
+        until = counts.agg(F.max("window_end")).first()[0]
+    else:
+        last = read_batches(spark, f"{folder.rstrip('/')}_fetches").agg(F.max("stored_at")).first()[0]
+        until = last and (last - timedelta(seconds=late_after_seconds)).replace(minute=0, second=0, microsecond=0)
+    bounds = [F.lit(str(t)).cast("timestamp_ntz") for t in (since, until or since)]
+    ready = counts.where((F.col("window_end") > bounds[0]) & (F.col("window_end") <= bounds[1]))
+    ready.write.mode("overwrite").parquet(f"{final.rstrip('/')}/batch={since.replace(' ', 'T').replace(':', '')}")
+    if until and str(until) > since:
+        store_watermark(spark, state, str(until))
+
+
 def read_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per host and hour over all batches."""
+    """One row per host and hour over all batches, including hours that may still change."""
     return read_batches(spark, folder).groupBy("host", "window_start", "window_end").agg(
         F.sum("fetches").alias("fetches"), F.sum("ok_fetches").alias("ok_fetches")
     )
@@ -201,23 +230,29 @@ def read_fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_pages(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
                  once: bool = True) -> StreamingQuery:
-    """Keep the latest successful page per story URL; ``read_latest_pages`` reads them.
+    """Keep the latest successful page per story URL in a table keyed by it; ``read_latest_pages`` reads it.
 
-    A batch writes only its own newest pages, one small row per story, so its cost
-    does not grow with the table.  A repeated batch writes the same folder again.
+    A batch updates only the parts of the table that hold its stories.  A late fetch
+    never wins, and a repeated batch changes nothing.
     """
-    write = _batch_folder_writer(paths.output)
+    table = latest_pages_table(paths.output)
 
     def newest(batch: DataFrame, batch_id: int) -> None:
-        write(fetches.latest_page_per_url(fetches.page_metadata(batch)), batch_id)
+        pages = fetches.latest_page_per_url(fetches.page_metadata(batch)).persist()
+        table.update(pages, lambda old, new: newest_pages(old.unionByName(new)))
+        pages.unpersist()
 
     s = read_stream(spark, paths.source, schema, max_files)
     return _run(_start(s, newest, paths.checkpoint, once))
 
 
+def latest_pages_table(folder: str) -> KeyedTable:
+    return KeyedTable(folder, ("canonical_url",))
+
+
 def read_latest_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest page per story over all batches, so a late fetch never wins."""
-    return newest_pages(read_batches(spark, folder))
+    """The newest page of every story."""
+    return latest_pages_table(folder).read(spark)
 
 
 def load_envelopes(spark: SparkSession, paths: StreamPaths, schema, sites: DataFrame, *,

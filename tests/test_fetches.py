@@ -3,11 +3,13 @@
 import datetime as dt
 import math
 import os
+import random
 
 import pandas as pd
 import pytest
 
 from articleflow import queries as Q
+from articleflow.functions.html import page_metas
 from articleflow.operators import fetches
 
 
@@ -126,3 +128,25 @@ def test_page_metadata_on_made_up_pages(spark):
     )
     got = {r["fetch_id"]: (r["author"], r["description"]) for r in fetches.page_metadata(df).collect()}
     assert got == {1: ("By Ann", ""), 2: ("By Unknown", ""), 3: ("By Bo", " d ")}
+
+
+# Made-up tags with careless markup: stray quotes, apostrophes, "=" in odd places, spaces around it.
+CARELESS = [
+    "<meta name=description content=Don't>",
+    """<meta name="description" content="a 5" tall man">""",
+    """<meta name='author' content="Ann O'Neil" ">""",
+    """<meta name = "author"  content = 'B > C'>""",
+    """<meta content="x" name=author'>""",
+    """<meta name=author content==x>""",
+    """<meta name=author content= "y">""",
+    "<p title=it's>", '<a href="x>y" b">', "<br/>", "<i x = >", "text ' and \"", "<!-- it's -->", "<script a='>'>'<meta name=author>'</script >",
+]
+
+
+def test_tags_with_stray_quotes_read_like_the_whole_page(spark):
+    pages = CARELESS + ["".join(random.Random(i).choices(CARELESS, k=6)) for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(pages)), "i int, html string")
+    cut = {r["i"]: r["m"] for r in df.select("i", fetches.meta_markup("html").alias("m")).collect()}
+    for i, html in enumerate(pages):
+        assert page_metas(cut[i]) == page_metas(html), html
+    assert page_metas(cut[0]) == [("description", None, "Don't")] and page_metas(cut[1])[0][2] == "a 5"

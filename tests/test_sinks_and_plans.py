@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from articleflow import queries as Q
 from articleflow.plans import crawl as crawl_plan
 from articleflow.plans import load, maintain
-from articleflow.plans.tables import VersionedTable
+from articleflow.plans.tables import KeyedTable
 from articleflow.sources import sinks
 from articleflow.sources.fetch import fetch_envelopes, fetch_one
 
@@ -126,10 +126,11 @@ def test_merge_is_idempotent(spark, sf01):
     files = spark.read.parquet(os.path.join(sf01, "envelope_files.parquet"))
     sites = spark.read.parquet(os.path.join(sf01, "sites.parquet"))
     wh = spark.read.parquet(os.path.join(sf01, "warehouse_articles.parquet"))
-    table = VersionedTable(f"{_tmp()}/wh")
-    table.commit(wh)
+    table = load.article_table(f"{_tmp()}/wh")
+    table.update(wh, lambda old, new: new)
     load.merge_articles(table, files, sites)
-    once = table.read(spark).drop("processed_at")
+    first = table.read(spark).drop("processed_at")
+    once = spark.createDataFrame(first.collect(), first.schema)  # an update replaces the files read so far
     load.merge_articles(table, files, sites)
     twice = table.read(spark).drop("processed_at")
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
@@ -209,6 +210,51 @@ def test_jdbc_modes_on_embedded_derby(spark, rows):
     assert back.where(F.col("author").isNull()).count() == 2 * small.where(F.col("author").isNull()).count()
 
 
+def test_small_updates_leave_other_parts_of_a_keyed_table_alone(spark):
+    table = KeyedTable(f"{_tmp()}/t", ("k",), parts=16)
+    schema = "k string, n int"
+    assert table.update(spark.createDataFrame([], schema), lambda old, new: new) == [] and table.read(spark).count() == 0
+    newest = lambda old, new: old.unionByName(new).groupBy("k").agg(F.max("n").alias("n"))
+    table.update(spark.createDataFrame([(f"k{i}", i) for i in range(200)], schema), newest)
+    files = lambda: {r[0] for r in spark.read.parquet(table.path).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    batch = spark.createDataFrame([("k3", 900), ("k4", 0), ("new", 1)], schema)
+    touched = table.update(batch, newest)
+    assert len(touched) <= 3 and len(before & files()) >= len(before) - 3
+    got = {r["k"]: r["n"] for r in table.read(spark).collect()}
+    assert got == {f"k{i}": i for i in range(200)} | {"k3": 900, "new": 1}
+    table.update(batch, newest)
+    assert got == {r["k"]: r["n"] for r in table.read(spark).collect()}
+
+
+def test_jdbc_rows_of_a_repeated_task_arrive_once(spark, monkeypatch):
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    target = sinks.TableTarget(jdbc_url="jdbc:derby:memory:articleflow_retry;create=true", jdbc_table="loaded", jdbc_properties=properties)
+    df = spark.range(100).selectExpr("id", "concat('t', id) AS title").repartition(4)
+    marked = sinks._with_attempt
+
+    def repeated(rows):  # the first task's rows were committed by an earlier attempt that then failed
+        out = marked(rows).persist()
+        lost = out.where("load_task = 0").withColumn("load_attempt", F.col("load_attempt") - 1000)
+        return out.unionByName(lost)
+
+    monkeypatch.setattr(sinks, "_with_attempt", repeated)
+    for times, mode in ((1, "fail"), (2, "append"), (1, "replace")):
+        sinks.write_table(df, target, mode=mode)
+        assert sorted(r["id"] for r in target.read(spark).collect()) == sorted(list(range(100)) * times)
+        assert target.count(spark) == 100 * times
+
+
+def test_a_failed_jdbc_load_leaves_the_target_as_it_was(spark):
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    target = sinks.TableTarget(jdbc_url="jdbc:derby:memory:articleflow_failed;create=true", jdbc_table="loaded", jdbc_properties=properties)
+    sinks.write_table(spark.range(10), target)
+    bad = spark.range(10).repartition(2).selectExpr("CASE WHEN id = 7 THEN raise_error('made up') ELSE id END AS id")
+    with pytest.raises(Exception, match="made up"):
+        sinks.write_table(bad, target, mode="replace")
+    assert target.count(spark) == 10
+
+
 def test_load_from_a_fetched_feed_with_a_limit(spark, sf01):
     from articleflow.sources.fetch import fetch_json
 
