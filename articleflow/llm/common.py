@@ -19,6 +19,20 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hash_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """At most ``rows`` rows of ``df``: those with the smallest hash of ``keys``.
+
+    The rows are counted first.  So each task can leave out those whose hash is too large,
+    and what is compared and sent on does not grow with the table or its tasks.  ``keys``
+    should tell rows apart; of equal keys, all rows pass that step or none does.
+    """
+    total = df.count()
+    share = min((rows + 6 * rows**0.5 + 20) / max(total, 1), 1.0)
+    order = F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    near = df if share == 1 else df.where(order < int(share * 2**63))
+    return near.orderBy(order, *keys).limit(rows)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -13,12 +13,16 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from random import Random
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import hash_sample, written
+
 NAMED = (
     r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
     r"""["']?\x20*[:=]\x20*["']?"""
@@ -27,6 +31,9 @@ ASSIGN = re.compile(NAMED + "([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MATCH = NAMED + "[A-Za-z0-9+/_.=-]{12}|AKIA[A-Z0-9]{14}|[0-9a-f]{16}"  # a text with any pattern match
+LONGEST = 60
+ALNUM = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+OTHER_NAMES = ("", "", "", "passphrase: ", "pwd=", "auth = ", "bearer ", "credentials: ", 'key: "', "ACCESS_PAT=", "private ", "login ")
 KINDS = ("assign", "access", "hex", "tagged")
 
 RUN = re.compile(r"[!#-&(-;=?-~]{12,}")  # where a secret may begin: any run as long as the shortest secret, up to a space, quote or bracket
@@ -177,54 +184,84 @@ class ChainField:
         return path[::-1]
 
 
+def value_spans(text: str) -> list[tuple[int, int]]:
+    """Where the secret values of all pattern matches lie, without the names before them."""
+    spans = [m.span(1) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
+    return spans + [m.span() for p in (ACCESS, HEX) for m in p.finditer(text)]
+
+
+def made_up_secret(rng: Random) -> str:
+    """A value in one of the shapes that keys, tokens and passwords have."""
+    part = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    return rng.choice([
+        lambda: part(ALNUM, 12, 44), lambda: part(ALNUM, 12, 20), lambda: part("0123456789abcdef", 16, 48),
+        lambda: part(ALNUM[:36], 16, 24), lambda: part(ALNUM[10:36].lower(), 2, 4) + "_" + part(ALNUM, 20, 40),
+        lambda: "-".join([part(ALNUM[10:36].lower(), 3, 5), part(ALNUM[:10], 8, 13), part(ALNUM[:10], 8, 13), part(ALNUM, 20, 32)]),
+        lambda: ".".join(part(ALNUM + "_-", 16, 44) for _ in range(3)), lambda: part(ALNUM + "+/", 24, 44) + "=" * rng.randint(0, 2),
+    ])()
+
+
+def with_other_secrets(text: str, rng: Random) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` with a made-up secret under another name in place of each match, and where the new ones lie."""
+    out, spans, size, at = [], [], 0, 0
+    for start, _, end in base_spans(text):
+        if start >= at:
+            value = made_up_secret(rng)
+            before = text[at:start] + rng.choice(OTHER_NAMES)
+            size += len(before)
+            spans.append((size, size + len(value)))
+            out += [before, value]
+            size += len(value)
+            at = end
+    return "".join([*out, text[at:]]), spans
+
+
+def examples_of(text: str, variants: int = 4) -> list[dict]:
+    """Features and tags of the runs of ``text``, and of runs with other secrets in place of its own."""
+    rng, spans = Random(crc32(text.encode("utf-8", "replace"))), value_spans(text)
+    out = [{"features": rows, "tags": _tags(tokens, spans)} for tokens, rows in candidates(text)]
+    for _ in range(variants if spans else 0):
+        other, spans = with_other_secrets(text, rng)
+        found = [{"features": rows, "tags": _tags(tokens, spans)} for tokens, rows in candidates(other)]
+        out += [x for x in found if BEGIN in x["tags"]]
+    return out
+
+
+def _tags(tokens: list[tuple[int, int, bool]], spans: list[tuple[int, int]]) -> list[int]:
+    """Tags of a run's tokens, given where secrets lie."""
+    tags, open_ = [], False
+    for a, b, inside in tokens:
+        hit = inside and any(s <= a and b <= e for s, e in spans)
+        tags.append(INSIDE if hit and open_ else BEGIN if hit else OUTSIDE)
+        open_ = hit
+    return tags
+
+
 def fit_field(docs: DataFrame, max_docs: int = 20_000, max_chains: int = 4_000) -> ChainField | None:
-    """Learn from runs that hold a pattern match and from three times as many that hold none.
+    """Learn from runs that hold a secret and from three times as many that hold none.
 
-    Matches are looked for in all documents, so that rare secrets are learned as
-    well.  Each part comes from at most ``max_docs`` documents, picked by hash.
-    None if no document holds a match.
+    Pattern matches show where secrets stand in texts.  Other shapes and names are put in
+    their place, so that the field also learns secrets that no pattern names.  Matches are
+    looked for in all documents.  Each part comes from at most ``max_docs`` documents and
+    has at most ``max_chains`` runs, picked by hash; a run counts up to its first
+    ``LONGEST`` tokens.  None if no document holds a match.
     """
 
     @F.pandas_udf("array<struct<features:array<array<int>>,tags:array<int>>>")
     def examples(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"features": rows, "tags": _silver(t, tokens)} for tokens, rows in candidates(t)])
+        return texts.map(examples_of)
 
     def sample(source: DataFrame, match: bool) -> list:
-        ids = source.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-        rows = source.join(F.broadcast(ids), "doc_id")
-        found = rows.select(F.explode(examples("text")).alias("x")).select("x.*").where(F.size("tags") <= 60)
-        found = found.where(F.array_contains("tags", BEGIN) == match)
-        return found.orderBy(F.xxhash64("features"), "features").limit(max_chains // 4 if match else max_chains * 3 // 4).collect()
+        rows = hash_sample(source, max_docs, "doc_id", "text")
+        found = rows.select("doc_id", F.posexplode(examples("text")).alias("n", "x")).select("doc_id", "n", "x.*")
+        found = written(found.where(F.array_contains("tags", BEGIN) == match), "secret-examples")
+        return hash_sample(found, max_chains // 4 if match else max_chains * 3 // 4, "doc_id", "n").collect()
 
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     with_match = sample(texts.where(F.col("text").rlike(MATCH)), True)
     if not with_match:
         return None
-    chains = [_varied(i, r["features"], r["tags"]) for part in (with_match, sample(texts, False)) for i, r in enumerate(part)]
-    return ChainField.fit(chains)
-
-
-def _varied(i: int, rows: list[list[int]], tags: list[int]) -> tuple[list[list[int]], list[int]]:
-    """Example ``i``, without names before a value if even; in every third one, long secrets count as short ones."""
-    named, short, long = FEATURES.index("name before"), FEATURES.index("up to 15"), {FEATURES.index("up to 31"), FEATURES.index("longer")}
-    rows = [[k for k in on if k != named or i % 2] for on in rows]
-    if i % 3 == 0:
-        rows = [[short if k in long and tag != OUTSIDE else k for k in on] for on, tag in zip(rows, tags)]
-    return rows, tags
-
-
-def _silver(text: str, tokens: list[tuple[int, int, bool]]) -> list[int]:
-    """Tags of a run's tokens by the patterns: the value of each match is the secret."""
-    left, right = tokens[0][0], tokens[-1][1]
-    part = text[left:right]
-    spans = [m.span(1) for m in ASSIGN.finditer(part) if m.end(1) - m.start(1) >= 12]
-    spans += [m.span() for p in (ACCESS, HEX) for m in p.finditer(part)]
-    tags, open_ = [], False
-    for a, b, inside in tokens:
-        hit = inside and any(s <= a - left and b - left <= e for s, e in spans)
-        tags.append(INSIDE if hit and open_ else BEGIN if hit else OUTSIDE)
-        open_ = hit
-    return tags
+    return ChainField.fit([(r["features"][:LONGEST], r["tags"][:LONGEST]) for r in with_match + sample(texts, False)])
 
 
 def secret_spans(field: ChainField | None, text: str | None) -> list[tuple[int, int, int]]:
@@ -245,7 +282,8 @@ def secret_spans(field: ChainField | None, text: str | None) -> list[tuple[int,
                     i = j
                 else:
                     i += 1
-        more = [x for x in more if x[2] - x[0] >= 12 and all(x[2] <= s or e <= x[0] for s, _, e in spans)]
+        # numbers alone are addresses, phones or dates unless a pattern says otherwise
+        more = [x for x in more if x[2] - x[0] >= 12 and re.search("[A-Za-z]", text[x[0] : x[2]]) and all(x[2] <= s or e <= x[0] for s, _, e in spans)]
         spans = sorted({*spans, *more})
     return spans
 
