@@ -9,6 +9,7 @@ vectors of those cells are ranked by their exact inner product.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,9 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import written
+from .common import hash_sample, written
 
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 4096
+BLOCK_VECTORS, BLOCK_QUERIES, TASK_QUERIES = 8192, 4096, 256
 
 
 def usable(vector: Column) -> Column:
@@ -83,17 +84,18 @@ def _k_means(x: np.ndarray, k: int, rounds: int) -> np.ndarray:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int = 128, share: float = 0.35, least: int = 2000, sample: int = 20_000
+    vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int = 64, share: float = 0.38, sample: int = 20_000
 ) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for every row of ``queries``.
 
     Both have ``vec_id`` and ``embedding``.  Returns ``(query_id, rank, vec_id,
     score)`` with the inner product in double precision; ties go to the smaller
     vec_id, and rows with the query's own id are no candidates.  Unusable vectors
-    and those of another length than most take no part.  A query looks at cells
-    until they hold ``share`` of all vectors, ``least`` at the least.  The
-    codebooks are fitted on at most ``sample`` vectors picked by hash; all
-    vectors are indexed.
+    and those of another length than most take no part.  Rows that repeat a vec_id are
+    candidates of their own; queries that share one have one common result.  A query looks
+    at cells until they hold ``share`` of the n vectors and ten times the square root of n
+    more, since few vectors fill their cells less evenly.  The codebooks are fitted on at
+    most ``sample`` vectors picked by hash; all vectors are indexed.
     """
     real = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
     empty = vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
@@ -102,7 +104,7 @@ def nearest(
         return empty
     same = F.size("embedding") == size["d"]
     real = real.where(same)
-    drawn = np.array([r["embedding"] for r in real.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()], float)
+    drawn = np.array([r["embedding"] for r in hash_sample(real, sample, "vec_id").collect()], float)
     books = Codebooks.fit(drawn, centroids)
 
     @F.pandas_udf("int")
@@ -114,7 +116,7 @@ def nearest(
     counts = np.zeros(len(books.first) * len(books.second), np.int64)
     for r in index.groupBy("cell").count().collect():
         counts[r["cell"]] = r["count"]
-    wanted = max(least, int(share * counts.sum()))
+    wanted = int(share * counts.sum() + 10 * math.sqrt(counts.sum()))
     # neighbouring cells share a block of vectors; a crowded cell is cut into several blocks
     pieces = np.maximum(-(-counts // BLOCK_VECTORS), 1)
     start = np.where(pieces > 1, 0, np.cumsum(np.where(pieces > 1, 0, counts)) // BLOCK_VECTORS)
@@ -139,8 +141,9 @@ def nearest(
         return pd.Series(start[c] + ids.to_numpy() % pieces[c], dtype="int32")
 
     asked = queries.where(usable(F.col("embedding")) & same).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).distinct()
-    asked = written(asked.withColumn("visits", visit("query")), "vector-queries")
-    parts = asked.count() // BLOCK_QUERIES + 1
+    n_asked = asked.count()
+    asked = written(asked.repartition(n_asked // TASK_QUERIES + 1).withColumn("visits", visit("query")), "vector-queries")
+    parts = n_asked // BLOCK_QUERIES + 1
     left = asked.select("query_id", "query", F.inline("visits"), F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part"))
     right = index.withColumn("block", block_of("cell", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)))).withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
