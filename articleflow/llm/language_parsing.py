@@ -98,7 +98,8 @@ class PhraseParser:
             tables.append(rows)
             roots.append(base * size)
             base += len(moves)
-        scale = np.array([math.log2(len(samples[x]) + 2) for x in parser.languages])
+        # a phrase costs its place in the sample, or the letter itself where the sample is tiny
+        scale = np.array([math.log2(len(samples[x]) + len(letters) + 2) for x in parser.languages])
         table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
         return cls(parser.languages, letters, table, np.array(roots, np.int32), scale, near, digits)
 
