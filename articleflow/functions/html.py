@@ -82,6 +82,62 @@ class _PageReader(HTMLParser):
             self._open["text"].append(data)
 
 
+# Elements that end an open paragraph where they start or end.
+_BLOCKS = frozenset(
+    "address article aside blockquote body details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table td ul".split()
+)
+
+
+class _TextReader(HTMLParser):
+    """Collects the texts of ``<h1>`` and ``<p>`` elements, of the first ``<article>`` only if ``article``."""
+
+    def __init__(self, article: bool) -> None:
+        super().__init__(convert_charrefs=True)
+        self.article, self.depth, self.found, self.inside = article, 0, False, not article
+        self.texts: dict[str, list[list[str]]] = {"h1": [], "p": []}
+        self.open: dict[str, list[str]] = {}
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "article" and self.article and not self.found:
+            self.depth += 1
+            self.inside = True
+        if tag in _BLOCKS:
+            self.open.pop("p", None)
+        if tag in self.texts and self.inside:
+            self.open[tag] = []
+            self.texts[tag].append(self.open[tag])
+
+    def handle_endtag(self, tag):
+        if tag in _BLOCKS:
+            self.open.pop("p", None)
+        self.open.pop(tag, None)
+        if tag == "article" and self.depth:
+            self.depth -= 1
+            if not self.depth:
+                self.found, self.inside = True, False
+
+    def handle_data(self, data):
+        for text in self.open.values():
+            text.append(data)
+
+
+def page_texts(html: str | None, article: bool = False) -> tuple[str, list[str]] | None:
+    """The first headline ('' if none) and the non-empty paragraphs of a page.
+
+    With ``article``, only those of its first ``<article>``; None if it has none.  Text is
+    read as that of anchors: entities decoded, ASCII whitespace collapsed, ends trimmed.
+    """
+    if html is None:
+        return None
+    reader = _TextReader(article)
+    reader.feed(html)
+    reader.close()
+    if article and not (reader.found or reader.depth):
+        return None
+    heads, paragraphs = ([_ASCII_WS.sub(" ", "".join(t)).strip(" ") for t in reader.texts[tag]] for tag in ("h1", "p"))
+    return (heads or [""])[0], [p for p in paragraphs if p]
+
+
 def selector_rank(attrs: dict[str, str | None]) -> int | None:
     """1 for the card wrapper test id, 2 for the card link class, 3 for a story path."""
     if attrs.get("data-testid") == SUMMARY_TESTID:
@@ -174,4 +230,16 @@ def meta_tags(html: pd.Series) -> pd.Series:
     return html.map(lambda h: [{"name": n, "property": p, "content": c} for n, p, c in page_metas(h)])
 
 
+@F.pandas_udf(StructType([StructField("headline", StringType()), StructField("paragraphs", ArrayType(StringType()))]))
+def article_text(html: pd.Series) -> pd.DataFrame:
+    """Headline and paragraphs of each page's first article; nulls if it has none."""
+    return pd.DataFrame([page_texts(h, article=True) or (None, None) for h in html], columns=["headline", "paragraphs"])
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def paragraph_texts(html: pd.Series) -> pd.Series:
+    """The non-empty paragraphs of each page."""
+    return html.map(lambda h: (page_texts(h) or ("", []))[1], na_action=None)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..contract import DEFAULT_CONTRACT, RECORD_FIELDS, ArticleContract
-from ..functions.text import PY_WHITESPACE, code_points, has_non_ascii, word_count
+from ..contract import ARTICLE_FIELDS, DEFAULT_CONTRACT, RECORD_FIELDS, ArticleContract
+from ..functions.text import PY_WHITESPACE, code_points, has_non_ascii, iso_to_timestamp, word_count
 from ..runtime import bounded_broadcast, computed_once, run_clock
-from ..sources.envelopes import ENVELOPE, HEADER_ONLY, LIST, MALFORMED
+from ..sources.envelopes import ENVELOPE, HEADER_ONLY, LIST, MALFORMED, salvaged
+from .serve import serve_articles
+from .warehouse import micros_desc
 
 HEADER_COLUMNS = ("session_id", "timestamp", "articles_count")
 UNNESTED_COLUMNS = ("file_path", "pos") + RECORD_FIELDS + HEADER_COLUMNS
@@ -199,6 +201,43 @@ def transform_articles(
     return rows.select(*LOADED_COLUMNS)
 
 
+def salvage_articles(parsed: DataFrame, sites: DataFrame, contract: ArticleContract = DEFAULT_CONTRACT) -> DataFrame:
+    """The records that rejected files still hold, one row each, with the reason of the rejection.
+
+    A broken file gives the records that are complete before the break.  Field names count
+    in any case, the lower-case one first, since an older exporter wrote ``URL`` and
+    ``Title``.  Missing values get the contract's defaults.  Accepted files give no rows.
+    """
+    rejected = file_site(rejection(parsed, contract).where(F.col("reason").isNotNull()), sites)
+    read = rejected.select("file_path", "reason", F.col("site.source_name").alias("_source"), F.inline(F.array(salvaged("payload"))))
+    rows = read.select("*", F.posexplode("records").alias("_pos", "_rec")).where(F.col("_rec").isNotNull())
+
+    def value(name: str) -> Column:
+        any_case = F.get(F.map_values(F.map_filter("_rec", lambda k, _: F.lower(k) == name)), 0)
+        found = F.when(F.map_contains_key("_rec", name), F.try_element_at("_rec", F.lit(name))).otherwise(any_case)
+        default = F.col("_source") if name == "source" else F.lit(contract.defaults.get(name))
+        return F.coalesce(found, default).alias(name)
+
+    return rows.select(
+        "file_path", (F.col("_pos") + 1).cast("int").alias("pos"), "reason", *[value(f) for f in ARTICLE_FIELDS], "session_id", "timestamp"
+    )
+
+
+def site_documents(parsed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site, its newest accepted envelope as the articles endpoint serves it.
+
+    Newest by the header's time, then by arrival, so a late file never replaces a newer crawl.
+    """
+    good = rejection(parsed).where((F.col("kind") == ENVELOPE) & F.col("reason").isNull())
+    served = file_site(good, sites).where(F.col("site").isNotNull()).select(
+        F.col("site.site_id").alias("site_id"), "modified_at", "file_path", iso_to_timestamp("timestamp").alias("_at")
+    )
+    order = F.struct(F.col("_at").isNull().alias("a"), micros_desc(F.col("_at")).alias("b"), micros_desc(F.col("modified_at")).alias("c"), "file_path")
+    newest = served.groupBy("site_id").agg(F.min(order)["file_path"].alias("file_path"))
+    articles = serve_articles(parsed).drop("status")
+    return articles.join(bounded_broadcast(newest), "file_path").select("site_id", *articles.columns)
+
+
 def transform_articles_simple(parsed: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Records copied unchanged with title and body metrics; no defaults, no checks."""
     rows = text_metrics(unnest_articles(parsed))

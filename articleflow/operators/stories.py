@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..contract import UNKNOWN_AUTHOR
 from ..functions.text import PY_WHITESPACE, canonical_url, has_text, iso_to_timestamp, seconds_between
 from .fetches import distinct_fetches, is_ok, page_metadata
-from .warehouse import WAREHOUSE_COLUMNS, latest_story_version
+from .warehouse import WAREHOUSE_COLUMNS, latest_story_version, micros_desc
 
 
 def previous_crawls(crawls: DataFrame) -> DataFrame:
@@ -137,3 +137,43 @@ def repair_metadata(wh: DataFrame, story: DataFrame) -> DataFrame:
         *[fixed[c].alias(c) if c in fixed else F.col(c) for c in WAREHOUSE_COLUMNS],
         author_repaired.alias("author_repaired"), text_repaired.alias("description_repaired"),
     )
+
+
+def story_catalogue(pages: DataFrame, archive: DataFrame, wh: DataFrame) -> DataFrame:
+    """One complete record per story from stored pages, archived envelopes and the warehouse.
+
+    All three have the article columns.  Title, author and description each come from the
+    story's newest row where that field is usable; of equal times, the smallest text wins.
+    """
+    fields = {"title": has_text("title"), "author": ~unknown_author(F.col("author")), "description": has_text("description")}
+    held = {"in_pages": pages, "in_archive": archive, "in_warehouse": wh}
+    rows = None
+    for name, part in held.items():
+        own = part.select(
+            canonical_url("url").alias("canonical_url"), *fields, iso_to_timestamp("scraped_at").alias("_at"),
+            *[F.lit(n == name).alias(n) for n in held],
+        )
+        rows = own if rows is None else rows.unionByName(own)
+    at = F.col("_at")
+    newest = lambda f, ok: F.min(F.when(ok, F.struct(at.isNull().alias("late"), micros_desc(at).alias("at"), F.col(f))))[f]
+    none = {"title": "", "author": UNKNOWN_AUTHOR, "description": ""}
+    return rows.where(F.col("canonical_url") != "").groupBy("canonical_url").agg(
+        *[F.coalesce(newest(f, ok), F.lit(none[f])).alias(f) for f, ok in fields.items()],
+        F.min("_at").alias("first_scraped_at"), F.max("_at").alias("last_scraped_at"), *[F.bool_or(n).alias(n) for n in held],
+    )
+
+
+def removed_stories(wh: DataFrame, story: DataFrame) -> DataFrame:
+    """Warehouse stories whose page last answered 404 or 410: since when, and how many rows they have.
+
+    Only answers 200, 404 and 410 tell whether a page exists.
+    """
+    told = story.where(F.col("status").isin(200, 404, 410)).select(
+        canonical_url("url").alias("canonical_url"), F.struct("fetched_at", "fetch_id").alias("_at"), (F.col("status") == 200).alias("_ok")
+    )
+    last = told.groupBy("canonical_url").agg(F.max(F.when(F.col("_ok"), F.col("_at"))).alias("_last_ok"), F.max("_at").alias("_last"))
+    gone = last.where(F.col("_last_ok").isNull() | (F.col("_last_ok") < F.col("_last"))).select("canonical_url", "_last_ok")
+    since = told.where(~F.col("_ok")).join(gone, "canonical_url").where(F.col("_last_ok").isNull() | (F.col("_at") > F.col("_last_ok")))
+    since = since.groupBy("canonical_url").agg(F.min("_at.fetched_at").alias("removed_at"), F.max("_last_ok.fetched_at").alias("last_ok_at"))
+    rows = wh.groupBy(canonical_url("url").alias("canonical_url")).agg(F.count(F.lit(1)).alias("rows"))
+    return since.join(rows, "canonical_url").select("canonical_url", "removed_at", "last_ok_at", "rows")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contract import ARTICLE_FIELDS
-from .operators import archive, crawl, fetches, records, serve, similarity, stories, warehouse
+from .operators import archive, crawl, fetches, page_texts, records, search, serve, similarity, stories, warehouse
 from .operators import crawls as crawls_ops
 from .plans import crawl as crawl_plan
 from .plans import load, maintain
@@ -657,3 +657,54 @@ def crawl_pages_to_warehouse(spark: SparkSession, base: str) -> DataFrame:
         F.col("file_path").cast("long").alias("crawl_id"), "pos", *ARTICLE_FIELDS, "processed_at", "title_length", "title_word_count",
         "session_id", "timestamp", "articles_count",
     )
+
+
+# --- texts of pages and stories ------------------------------------------------
+
+
+def article_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Edits to the text of watched article pages, with the paragraphs added and removed."""
+    return page_texts.article_revisions(Tables(spark, base)("page_polls"))
+
+
+def attach_article_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """Warehouse rows with the text that their page showed when they were scraped."""
+    return page_texts.attach_bodies(_warehouse(spark, base), _story(spark, base))
+
+
+def story_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """One complete record per story from pages, archive and warehouse together."""
+    return stories.story_catalogue(crawl_pages_to_warehouse(spark, base), transformed_articles(spark, base), _warehouse(spark, base))
+
+
+def salvage_rejected_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Append what rejected envelope files still hold to a table, and return those rows."""
+    target = TableTarget(path=f"{new_run_dir(spark, 'salvaged_articles')}/warehouse")
+    write_table(records.salvage_articles(_parsed(spark, base), Tables(spark, base)("sites")), target)
+    return target.read(spark)
+
+
+def publish_site_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Write each site's newest good envelope as the document to serve, and read the documents back."""
+    documents = records.site_documents(_parsed(spark, base), Tables(spark, base)("sites"))
+    path = f"{new_run_dir(spark, 'site_documents')}/documents"
+    maintain.publish_documents(documents, path)
+    return spark.read.schema(documents.schema).json(path).select(*documents.columns)
+
+
+def retract_removed_stories(spark: SparkSession, base: str) -> DataFrame:
+    """Withdraw stories that their publishers took down from a copy of the warehouse; the report."""
+    run = new_run_dir(spark, "retract_stories")
+    table = VersionedTable(f"{run}/warehouse")
+    table.commit(_warehouse(spark, base))
+    return maintain.retract_removed(table, _story(spark, base), f"{run}/withdrawn")
+
+
+def story_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked word index over the titles and descriptions of all warehouse stories."""
+    return search.story_search_index(_warehouse(spark, base))
+
+
+def weekly_trending_words(spark: SparkSession, base: str) -> DataFrame:
+    """Per week, the twenty words whose share of story titles rose most."""
+    return search.weekly_trending_words(_warehouse(spark, base))

@@ -23,9 +23,10 @@ No step shuffles, and one file never needs more than its own row.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import spread
@@ -37,6 +38,8 @@ HEADER_ONLY = "header_only"
 LIST = "list"
 MALFORMED = "malformed"
 
+_BLANK = re.compile(r"[ \t\n\r]*")  # white space of JSON
+
 
 SHAPE = (
     "kind string, session_id string, timestamp string, articles_count bigint, has_count boolean, "
@@ -86,6 +89,65 @@ def envelope_shape(payload: str | None) -> tuple:
     return kind, *header, "articles_count" in doc, _records(doc.get("articles"))
 
 
+def complete_part(text: str) -> tuple[dict, list]:
+    """Header values and records of a payload up to the first character that is not JSON.
+
+    Only values that are complete before it count.  Records are the elements of the
+    top-level list, or of ``articles`` in the top-level object.
+    """
+    decoder, header, records = json.JSONDecoder(parse_constant=_not_json), {}, []
+    skip = lambda at: _BLANK.match(text, at).end()
+
+    def elements(at: int) -> int:
+        """Read a list into ``records``; returns where it ends."""
+        records.clear()
+        at = skip(at + 1)
+        while text[at] != "]" or records:
+            value, at = decoder.raw_decode(text, at)
+            records.append(value)
+            at = skip(at)
+            if text[at] == "]":
+                break
+            at = skip(_after(text, at, ","))
+        return at + 1
+
+    try:
+        at = skip(0)
+        if text[at] == "[":
+            elements(at)
+        elif text[at] == "{":
+            while text[at] != "}":
+                key, at = decoder.raw_decode(text, skip(at + 1))
+                at = skip(_after(text, skip(at), ":"))
+                if key == "articles" and text[at] == "[":
+                    at = elements(at)
+                else:
+                    header[key], at = decoder.raw_decode(text, at)
+                at = skip(at)
+                if text[at] not in ",}":
+                    break
+    except (ValueError, IndexError, TypeError, RecursionError):
+        pass  # the text breaks here
+    return header, records
+
+
+def _after(text: str, at: int, mark: str) -> int:
+    if text[at] != mark:
+        raise ValueError(f"{mark} expected")
+    return at + 1
+
+
+def salvaged(payload: Column | str) -> Column:
+    """Struct column ``(session_id, timestamp, records)``: what can be read of a payload, whole or broken."""
+    return F.pandas_udf(_salvaged, f"session_id string, timestamp string, records {RECORDS_TYPE}")(payload)
+
+
+def _salvaged(payloads: pd.Series) -> pd.DataFrame:
+    parts = [complete_part(p or "") for p in payloads]
+    rows = [(_text(h.get("session_id")), _text(h.get("timestamp")), _records(r)) for h, r in parts]
+    return pd.DataFrame(rows, columns=["session_id", "timestamp", "records"])
+
+
 def _shapes(payloads: pd.Series) -> pd.DataFrame:
     names = [part.split()[0] for part in SHAPE.split(", ")]
     out = pd.DataFrame([envelope_shape(p) for p in payloads], columns=names)
