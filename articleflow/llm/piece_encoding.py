@@ -89,7 +89,7 @@ class PieceEncoder:
     """
 
     data: bytes
-    threads: int = 1
+    threads: int = 2
     check: bool = True
     memory: int = 500_000
     units: dict[str, bytes] = field(default_factory=dict)
@@ -98,6 +98,7 @@ class PieceEncoder:
 
     def __post_init__(self) -> None:
         os.environ["RAYON_NUM_THREADS"] = str(self.threads)
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"  # also in a worker that was forked
         from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
         m = self.model = PieceModel.read(self.data)
@@ -141,8 +142,13 @@ class PieceEncoder:
         return SPACE + text if text and self.model.add_prefix else text
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool, bool]]:
-        """Per text its ids, whether SentencePiece gives the same ones, and whether they decode to the normalised text."""
-        cut = [self.unit.findall(self.normalised(t)) for t in texts]
+        """Per text its ids, whether SentencePiece gives the same ones, and whether they decode to the normalised text.
+
+        SentencePiece normalises every raw text for the comparison, and encodes each unit once.
+        """
+        seen = [self.normalised(t) for t in texts]
+        same = [True] * len(texts) if self.reference is None else [self.reference.normalize(t) == own for t, own in zip(texts, seen)]
+        cut = [self.unit.findall(t) for t in seen]
         if len(self.units) > self.memory:
             self.units.clear()
         new = list({u for units in cut for u in units}.difference(self.units))
@@ -159,9 +165,9 @@ class PieceEncoder:
             raw = [(u[1:] if prefix else u).replace(SPACE, " ") for u, _ in plain]
             self.differing.update(u for (u, own), ids in zip(plain, self.reference.encode(raw, num_threads=self.threads)) if own != ids)
         known, out = self.units.__getitem__, []
-        for units in cut:
+        for units, alike in zip(cut, same):
             ids = np.frombuffer(b"".join(map(known, units)), np.uint32)
-            out.append((ids, self.differing.isdisjoint(units) if self.differing else True, self.lossy.isdisjoint(units) if self.lossy else True))
+            out.append((ids, alike and (self.differing.isdisjoint(units) if self.differing else True), self.lossy.isdisjoint(units) if self.lossy else True))
         return out
 
     def _spelled(self, ids) -> str:
@@ -173,7 +179,7 @@ class PieceEncoder:
         return text[1:] if self.model.add_prefix and text.startswith(" ") else text
 
 
-def encode_pieces(model: bytes, text: Column, threads: int = 1) -> Column:
+def encode_pieces(model: bytes, text: Column, threads: int = 2) -> Column:
     """Struct column ``(ids, parity, round_trip)``; null counts as empty.
 
     ``ids`` are little-endian unsigned 32-bit numbers.  ``parity`` tells whether
