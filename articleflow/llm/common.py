@@ -19,18 +19,26 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hash_share(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if there are fewer: those with the smallest hash of ``keys``.
+
+    The rows are counted first, so each task knows by itself which ones stay.  ``keys``
+    should tell rows apart, since of equal keys all stay or none does.
+    """
+    share = (rows + 6 * rows**0.5 + 20) / max(df.count(), 1)
+    return df if share >= 1 else df.where(_order(*keys) < int(share * 2**63))
+
+
 def hash_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """At most ``rows`` rows of ``df``: those with the smallest hash of ``keys``.
+    """At most ``rows`` rows with the smallest hash, few enough to collect.
 
-    The rows are counted first.  So each task can leave out those whose hash is too large,
-    and what is compared and sent on does not grow with the table or its tasks.  ``keys``
-    should tell rows apart; of equal keys, all rows pass that step or none does.
+    Tasks send on little more than that, however many there are.
     """
-    total = df.count()
-    share = min((rows + 6 * rows**0.5 + 20) / max(total, 1), 1.0)
-    order = F.shiftrightunsigned(F.xxhash64(*keys), 1)
-    near = df if share == 1 else df.where(order < int(share * 2**63))
-    return near.orderBy(order, *keys).limit(rows)
+    return hash_share(df, rows, *keys).orderBy(_order(*keys), *keys).limit(rows)
+
+
+def _order(*keys: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*keys), 1)
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import hash_sample, written
+from .common import hash_sample, hash_share, written
 
 NAMED = (
     r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
@@ -237,12 +237,12 @@ def _tags(tokens: list[tuple[int, int, bool]], spans: list[tuple[int, int]]) ->
     return tags
 
 
-def fit_field(docs: DataFrame, max_docs: int = 20_000, max_chains: int = 4_000) -> ChainField | None:
+def fit_field(docs: DataFrame, max_docs: int = 5_000, max_chains: int = 4_000) -> ChainField | None:
     """Learn from runs that hold a secret and from three times as many that hold none.
 
     Pattern matches show where secrets stand in texts.  Other shapes and names are put in
     their place, so that the field also learns secrets that no pattern names.  Matches are
-    looked for in all documents.  Each part comes from at most ``max_docs`` documents and
+    looked for in all documents.  Each part comes from about ``max_docs`` documents and
     has at most ``max_chains`` runs, picked by hash; a run counts up to its first
     ``LONGEST`` tokens.  None if no document holds a match.
     """
@@ -252,7 +252,7 @@ def fit_field(docs: DataFrame, max_docs: int = 20_000, max_chains: int = 4_000)
         return texts.map(examples_of)
 
     def sample(source: DataFrame, match: bool) -> list:
-        rows = hash_sample(source, max_docs, "doc_id", "text")
+        rows = hash_share(source, max_docs, "doc_id", "text")
         found = rows.select("doc_id", F.posexplode(examples("text")).alias("n", "x")).select("doc_id", "n", "x.*")
         found = written(found.where(F.array_contains("tags", BEGIN) == match), "secret-examples")
         return hash_sample(found, max_chains // 4 if match else max_chains * 3 // 4, "doc_id", "n").collect()
