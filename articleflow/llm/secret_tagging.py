@@ -216,7 +216,7 @@ def with_other_secrets(text: str, rng: Random) -> tuple[str, list[tuple[int, int
     return "".join([*out, text[at:]]), spans
 
 
-def examples_of(text: str, variants: int = 4) -> list[dict]:
+def examples_of(text: str, variants: int = 2) -> list[dict]:
     """Features and tags of the runs of ``text``, and of runs with other secrets in place of its own."""
     rng, spans = Random(crc32(text.encode("utf-8", "replace"))), value_spans(text)
     out = [{"features": rows, "tags": _tags(tokens, spans)} for tokens, rows in candidates(text)]
@@ -244,7 +244,7 @@ def fit_field(docs: DataFrame, max_docs: int = 5_000, max_chains: int = 4_000) -
     their place, so that the field also learns secrets that no pattern names.  Matches are
     looked for in all documents.  Each part comes from about ``max_docs`` documents and
     has at most ``max_chains`` runs, picked by hash; a run counts up to its first
-    ``LONGEST`` tokens.  None if no document holds a match.
+    ``LONGEST`` tokens.  Rows without a doc_id are not learned from.  None if no document holds a match.
     """
 
     @F.pandas_udf("array<struct<features:array<array<int>>,tags:array<int>>>")
@@ -252,13 +252,15 @@ def fit_field(docs: DataFrame, max_docs: int = 5_000, max_chains: int = 4_000) -
         return texts.map(examples_of)
 
     def sample(source: DataFrame, match: bool) -> list:
-        rows = hash_share(source, max_docs, "doc_id", "text")
+        picked = hash_share(source.select("doc_id").distinct(), max_docs, "doc_id")
+        rows = texts.join(F.broadcast(picked), "doc_id")
         found = rows.select("doc_id", F.posexplode(examples("text")).alias("n", "x")).select("doc_id", "n", "x.*")
         found = written(found.where(F.array_contains("tags", BEGIN) == match), "secret-examples")
         return hash_sample(found, max_chains // 4 if match else max_chains * 3 // 4, "doc_id", "n").collect()
 
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    with_match = sample(texts.where(F.col("text").rlike(MATCH)), True)
+    # patterns are looked for once; only the ids of their documents are kept
+    with_match = sample(written(texts.where(F.col("text").rlike(MATCH)).select("doc_id"), "secret-documents"), True)
     if not with_match:
         return None
     return ChainField.fit([(r["features"][:LONGEST], r["tags"][:LONGEST]) for r in with_match + sample(texts, False)])
