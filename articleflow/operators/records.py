@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..contract import ARTICLE_FIELDS, DEFAULT_CONTRACT, RECORD_FIELDS, ArticleContract
 from ..functions.text import PY_WHITESPACE, code_points, has_non_ascii, iso_to_timestamp, word_count
-from ..runtime import bounded_broadcast, computed_once, run_clock
+from ..runtime import bounded_broadcast, computed_once, new_run_dir, run_clock
 from ..sources.envelopes import ENVELOPE, HEADER_ONLY, LIST, MALFORMED, salvaged
 from .serve import serve_articles
 from .warehouse import micros_desc
@@ -97,7 +97,9 @@ def file_site(files: DataFrame, sites: DataFrame) -> DataFrame:
     all sites; the site table is broadcast only after its size is checked.
     """
     best = F.min(F.struct(*[c for c in ("site_id", "source_name") if c in sites.columns])).alias("_site")
-    known = sites.where(F.col("session_prefix").isNotNull()).groupBy(F.col("session_prefix").alias("_prefix")).agg(best)
+    path = new_run_dir(sites.sparkSession, "site-prefixes")  # written once, so that its true size is known
+    sites.where(F.col("session_prefix").isNotNull()).groupBy(F.col("session_prefix").alias("_prefix")).agg(best).write.parquet(path)
+    known = sites.sparkSession.read.parquet(path)
     lengths = sorted((r[0] for r in known.select(F.length("_prefix")).distinct().collect()), reverse=True)
     name = F.substring_index("file_path", "/", -1)
     out, found = files, [F.lit(None).cast(known.schema["_site"].dataType)]
