@@ -15,12 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import hash_sample, written
 
-BLOCK_VECTORS, BLOCK_QUERIES, TASK_QUERIES = 8192, 4096, 256
+LEAST_BLOCK, LARGEST_BLOCK = 1024, 65_536  # vectors that a task holds at once
+TASK_QUERIES = 256
+PRODUCTS = 1 << 22  # inner products computed at once
+NO_ID = np.iinfo(np.int64).min
 
 
 def usable(vector: Column) -> Column:
@@ -83,6 +88,78 @@ def _k_means(x: np.ndarray, k: int, rounds: int) -> np.ndarray:
     return book
 
 
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(lists), -1)
+
+
+@dataclass
+class Block:
+    """The vectors of some neighbouring cells."""
+
+    ids: np.ndarray
+    cells: np.ndarray
+    x: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[pa.RecordBatch]) -> Block:
+        ids = [p.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False) for p in parts]
+        cells = [p.column("cell").to_numpy(zero_copy_only=False) for p in parts]
+        return cls(np.concatenate(ids), np.concatenate(cells), np.concatenate([_matrix(p.column("embedding")) for p in parts]))
+
+    def best(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best vectors of each query among those in the cells that it visits."""
+        held, cell_of = np.unique(self.cells, return_inverse=True)
+        step = max(PRODUCTS // len(self.ids), 1)
+        for at in range(0, len(queries), step):
+            part = queries.slice(at, step)
+            asking, q = part.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False), _matrix(part.column("embedding"))
+            visits = part.column("cells")
+            cells = visits.flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(part)), pc.list_value_length(visits).to_numpy(zero_copy_only=False))
+            place = np.minimum(np.searchsorted(held, cells), len(held) - 1)
+            visited = np.zeros((len(part), len(held)), bool)
+            visited[owner, place] = held[place] == cells
+            rough = q @ self.x.T
+            rough[~visited[:, cell_of] | (asking[:, None] == self.ids[None])] = -np.inf
+            top = min(k, len(self.ids))
+            bar = np.partition(rough, len(self.ids) - top, axis=1)[:, len(self.ids) - top] - 1e-9
+            row, near = np.nonzero((rough >= bar[:, None]) & (rough > -np.inf))
+            score = (self.x[near] * q[row]).sum(1)
+            order = np.lexsort((self.ids[near], -score, row))
+            row, near, score = row[order], near[order], score[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            ids = [pa.array(i, mask=i == NO_ID) for i in (asking[row[kept]], self.ids[near[kept]])]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(score[kept])], ["query_id", "vec_id", "score"])
+
+
+def rank_blocks(rows: DataFrame, blocks: int, k: int) -> DataFrame:
+    """The ``k`` best vectors of each query within each block: ``(query_id, vec_id, score)``.
+
+    A block's vectors arrive before its queries, which are then answered as a stream.
+    So every vector is sent once, and a task holds one block however many queries visit it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, stored, ready = None, [], None
+        for batch in batches:
+            block, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "asks"))
+            cuts = np.flatnonzero((block[1:] != block[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for part_start, part_end in zip([0, *cuts], [*cuts, len(batch)]):
+                if part_start == part_end:
+                    continue
+                if block[part_start] != current:
+                    current, stored, ready = block[part_start], [], None
+                part = batch.slice(part_start, part_end - part_start)
+                if not asks[part_start]:
+                    stored.append(part)
+                elif stored or ready:
+                    ready, stored = ready or Block.of(stored), []
+                    yield from ready.best(part, k)
+
+    placed = rows.repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    return placed.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int = 64, share: float = 0.38, sample: int = 20_000
 ) -> DataFrame:
@@ -112,14 +189,18 @@ def nearest(
         for x in batches:
             yield pd.Series(books.cells(np.array(x.tolist(), float)) if len(x) else [], dtype="int32")
 
-    index = written(real.withColumn("cell", cell("embedding")), "vector-index")
+    # rows are numbered as they are written, so that a crowded cell can be cut evenly
+    numbered = real.withColumn("cell", cell("embedding")).withColumn("row", F.monotonically_increasing_id())
+    index = written(numbered, "vector-index")
     counts = np.zeros(len(books.first) * len(books.second), np.int64)
     for r in index.groupBy("cell").count().collect():
         counts[r["cell"]] = r["count"]
-    wanted = int(share * counts.sum() + 10 * math.sqrt(counts.sum()))
+    total = int(counts.sum())
+    wanted = int(share * total + 10 * math.sqrt(total))
     # neighbouring cells share a block of vectors; a crowded cell is cut into several blocks
-    pieces = np.maximum(-(-counts // BLOCK_VECTORS), 1)
-    start = np.where(pieces > 1, 0, np.cumsum(np.where(pieces > 1, 0, counts)) // BLOCK_VECTORS)
+    size_of_block = min(max(total // (4 * vectors.sparkSession.sparkContext.defaultParallelism), LEAST_BLOCK), LARGEST_BLOCK)
+    pieces = np.maximum(-(-counts // size_of_block), 1)
+    start = np.where(pieces > 1, 0, np.cumsum(np.where(pieces > 1, 0, counts)) // size_of_block)
     crowded = np.flatnonzero(pieces > 1)
     start[crowded] = start.max() + 1 + np.cumsum(pieces[crowded]) - pieces[crowded]
 
@@ -136,41 +217,15 @@ def nearest(
             yield pd.Series(out, dtype=object)
 
     @F.pandas_udf("int")
-    def block_of(cells: pd.Series, ids: pd.Series) -> pd.Series:
+    def block_of(cells: pd.Series, rows: pd.Series) -> pd.Series:
         c = cells.to_numpy()
-        return pd.Series(start[c] + ids.to_numpy() % pieces[c], dtype="int32")
-
-    asked = queries.where(usable(F.col("embedding")) & same).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).distinct()
-    n_asked = asked.count()
-    asked = written(asked.repartition(n_asked // TASK_QUERIES + 1).withColumn("visits", visit("query")), "vector-queries")
-    parts = n_asked // BLOCK_QUERIES + 1
-    left = asked.select("query_id", "query", F.inline("visits"), F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part"))
-    right = index.withColumn("block", block_of("cell", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)))).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-    )
-
-    def rank(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(vectors):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        x, ids = np.array(vectors["embedding"].tolist(), float), vectors["vec_id"].to_numpy()
-        held, cell_of = np.unique(vectors["cell"].to_numpy(), return_inverse=True)
-        out = []
-        for at in range(0, len(queries), 512):
-            part = queries.iloc[at : at + 512]
-            q = np.array(part["query"].tolist(), float)
-            rough = q @ x.T
-            visited = np.array([np.isin(held, cells) for cells in part["cells"]])
-            rough[~visited[:, cell_of] | (part["query_id"].to_numpy()[:, None] == ids[None])] = -np.inf
-            top = min(k, len(ids))
-            bar = np.partition(rough, len(ids) - top, axis=1)[:, len(ids) - top] - 1e-9
-            for i, query_id in enumerate(part["query_id"]):
-                near = np.flatnonzero((rough[i] >= bar[i]) & (rough[i] > -np.inf))
-                score = (x[near] * q[i]).sum(1)
-                best = np.lexsort((ids[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(out)
-
-    keys = ["block", "part"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(rank, "query_id bigint, vec_id bigint, score double")
+        return pd.Series(start[c] + rows.to_numpy() % pieces[c], dtype="int32")
+
+    asked = queries.where(usable(F.col("embedding")) & same).select(F.col("vec_id").alias("id"), "embedding").distinct()
+    asked = written(asked.repartition(asked.count() // TASK_QUERIES + 1).withColumn("visits", visit("embedding")), "vector-queries")
+    asking = asked.select("id", "embedding", F.inline("visits")).withColumn("asks", F.lit(True))
+    stored = index.select(F.col("vec_id").alias("id"), "embedding", "cell", block_of("cell", "row").alias("block"), F.lit(False).alias("asks"))
+    blocks = int((start + pieces).max())
+    found = rank_blocks(stored.unionByName(asking, allowMissingColumns=True), blocks, k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
