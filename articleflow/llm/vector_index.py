@@ -52,22 +52,26 @@ class Codebooks:
         near = [_nearest(part, book) for part, book in ((x[:, :half], self.first), (x[:, half:], self.second))]
         return near[0] * len(self.second) + near[1]
 
-    def visit(self, query: np.ndarray, counts: np.ndarray, wanted: int) -> list[int]:
+    def visit(self, query: np.ndarray, counts: list[int], wanted: int) -> list[int]:
         """Cells by falling summed product, until they hold ``wanted`` vectors."""
         half = self.first.shape[1]
         a, b = self.first @ query[:half], self.second @ query[half:]
         by_a, by_b = np.argsort(-a, kind="stable"), np.argsort(-b, kind="stable")
-        heap, found, covered = [(-a[by_a[0]] - b[by_b[0]], 0, 0)], [], 0
+        # plain lists, since the heap takes one pair of centroids at a time
+        a, b, rows, columns = (-a[by_a]).tolist(), (-b[by_b]).tolist(), (by_a * len(b)).tolist(), by_b.tolist()
+        heap, found, covered = [(a[0] + b[0], 0, 0)], [], 0
         while heap and covered < wanted:
-            _, i, j = heapq.heappop(heap)
-            cell = int(by_a[i] * len(b) + by_b[j])
+            _, i, j = heap[0]
+            cell = rows[i] + columns[j]
             if counts[cell]:
                 found.append(cell)
                 covered += counts[cell]
             if j + 1 < len(b):
-                heapq.heappush(heap, (-a[by_a[i]] - b[by_b[j + 1]], i, j + 1))
+                heapq.heapreplace(heap, (a[i] + b[j + 1], i, j + 1))
+            else:
+                heapq.heappop(heap)
             if j == 0 and i + 1 < len(a):
-                heapq.heappush(heap, (-a[by_a[i + 1]] - b[by_b[0]], i + 1, 0))
+                heapq.heappush(heap, (a[i + 1] + b[0], i + 1, 0))
         return found
 
 
@@ -204,16 +208,20 @@ def nearest(
     crowded = np.flatnonzero(pieces > 1)
     start[crowded] = start.max() + 1 + np.cumsum(pieces[crowded]) - pieces[crowded]
 
+    held = counts.tolist()
+
     @F.pandas_udf("array<struct<block:int,cells:array<int>>>")
     def visit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
             out = []
             for query in x:
-                cells = np.array(books.visit(np.asarray(query, float), counts, wanted), np.int64)
-                cells = np.repeat(cells, pieces[cells])
-                nth = np.concatenate([np.arange(pieces[c]) for c in dict.fromkeys(cells.tolist())])
-                block = start[cells] + nth
-                out.append([{"block": int(b), "cells": cells[block == b].tolist()} for b in np.unique(block)])
+                cells = np.array(books.visit(np.asarray(query, float), held, wanted), np.int64)
+                n = pieces[cells]
+                nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                block, cells = np.repeat(start[cells], n) + nth, np.repeat(cells, n)
+                order = np.argsort(block, kind="stable")
+                blocks, first = np.unique(block[order], return_index=True)
+                out.append([{"block": b, "cells": c} for b, c in zip(blocks.tolist(), np.split(cells[order], first[1:]))])
             yield pd.Series(out, dtype=object)
 
     @F.pandas_udf("int")
