@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -195,36 +195,38 @@ def read_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_sessions(spark: SparkSession, paths: StreamPaths, schema, *, max_files: int | None = FILES_PER_TRIGGER,
-                   once: bool = True, late_after_seconds: float = 6 * 3600, gap: str = "30 minutes") -> StreamingQuery:
-    """Per host: activity sessions separated by more than ``gap`` of silence; ``read_fetch_sessions`` reads them."""
+                   once: bool = True, late_after_seconds: float = 6 * 3600, gap_seconds: int = 1800) -> StreamingQuery:
+    """Per host: activity sessions separated by more than ``gap_seconds`` of silence; ``read_fetch_sessions`` reads them.
+
+    The log is counted in slots as long as the gap.  A host's fetches of one slot always
+    belong to one session, so a busy host is spread over as many tasks as it has slots,
+    and a fetch that comes later only adds to its slot.
+    """
 
     def counts(new: DataFrame) -> DataFrame:
-        return (
-            new.groupBy("host", F.session_window(ntz_to_instant("fetched_at"), gap).alias("_s"))
-            .agg(F.count(F.lit(1)).alias("fetches"), F.collect_set("crawl_id").alias("crawl_ids"))
-            .select("host", F.col("_s.start").alias("start"), F.col("_s.end").alias("end"), "fetches", "crawl_ids")
+        slot = F.floor(F.unix_micros(ntz_to_instant("fetched_at")) / F.lit(gap_seconds * 1_000_000))
+        return new.groupBy("host", slot.alias("slot"), "crawl_id").agg(
+            F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count(F.lit(1)).alias("fetches")
         )
 
     return _count_fetches(spark, paths, schema, max_files, once, late_after_seconds, counts)
 
 
-def read_fetch_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per host and session over all batches.
+def read_fetch_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """One row per host and session over all batches; ``gap_seconds`` is that of ``fetch_sessions``.
 
-    A later batch may fill the silence between two sessions, so those that touch are
-    joined: each one is an event whose gap is its own length.
+    Only slots are put in order, at most one row per host and gap of time, however many
+    fetches they hold.
     """
-    length = F.concat(F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")).cast("string"), F.lit(" microseconds"))
-    return (
-        read_batches(spark, folder).groupBy("host", F.session_window("start", length).alias("_s"))
-        .agg(F.sum("fetches").alias("fetches"), F.array_distinct(F.flatten(F.collect_list("crawl_ids"))).alias("_crawls"))
-        .select(
-            "host",
-            instant_to_ntz("_s.start").alias("session_start"),
-            instant_to_ntz("_s.end").alias("session_end"),
-            "fetches",
-            F.size("_crawls").cast("long").alias("crawls"),
-        )
+    counts, gap = read_batches(spark, folder), F.make_dt_interval(secs=F.lit(gap_seconds))
+    slots = counts.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    order = Window.partitionBy("host").orderBy("slot")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(order) + gap, F.lit(True))
+    opened = slots.withColumn("_start", F.when(opens, F.col("first")))
+    sessions = opened.select(F.col("host").alias("_host"), F.col("slot").alias("_slot"), F.last("_start", ignorenulls=True).over(order).alias("session_start"))
+    own = F.col("host").eqNullSafe(F.col("_host")) & (F.col("slot") == F.col("_slot"))
+    return counts.join(sessions, own).groupBy("host", "session_start").agg(
+        (F.max("last") + gap).alias("session_end"), F.sum("fetches").alias("fetches"), F.count_distinct("crawl_id").alias("crawls")
     )
 
 
