@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..contract import ARTICLE_FIELDS, UNKNOWN_AUTHOR
 from ..functions import html as H
 from ..functions.text import canonical_url, iso_text
-from ..runtime import bounded_broadcast
+from ..runtime import bound_batches, bounded_broadcast
 from .fetches import distinct_fetches
 
 ANCHOR_COLUMNS = ("crawl_id", "page_rank", "dom_pos", "selector_rank", "href", "url", "text")
@@ -39,7 +39,7 @@ def crawl_info(crawls: DataFrame, sites: DataFrame) -> DataFrame:
 
 def raw_anchors(listing: DataFrame) -> DataFrame:
     """Anchors of every stored listing row (copies of a page included)."""
-    return H.extract_anchors(listing.where(F.col("html").isNotNull()))
+    return H.extract_anchors(bound_batches(listing.where(F.col("html").isNotNull())))
 
 
 def extract_anchors(listing: DataFrame) -> DataFrame:
