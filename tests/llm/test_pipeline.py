@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from articleflow.llm import queries
+from articleflow.llm.common import maybe_listed
 
 SCHEMA = (
     "doc_id long, text string, lang string, source string, n_chars long, "
@@ -70,3 +71,20 @@ def test_packed_result_holds_every_kept_document(spark, folders):
     whole = packed.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("n")).collect()
     assert whole and all(r["n"] % r["doc_tokens"] == 0 for r in whole)
     assert corpus_pipeline.run(spark, folders["empty"]).count() == 0
+
+
+def test_only_rows_that_may_match_are_marked(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    keys = rows.where("doc_id % 50 = 0")
+    marked = maybe_listed(rows, "doc_id", keys)
+    assert marked.count() == 50_000
+    assert marked.where("maybe and doc_id % 50 = 0").count() == 1000
+    assert marked.where("maybe").count() < 6000
+    assert maybe_listed(rows, "doc_id", keys.limit(0)).where("maybe").count() == 0
+
+
+def test_texts_without_copies_are_not_shuffled(spark, folders):
+    docs = spark.read.parquet(f"{folders['odd']}/documents.parquet")
+    kept = corpus_pipeline.drop_copies(spark, docs, folders["odd"])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and plan.count("LeftAnti") == 1
