@@ -2,10 +2,11 @@
 
 Pairs are found with an exact set-similarity join (prefix filtering): token
 sets are ordered by global token frequency, rarest first, and two sets with
-Jaccard >= t must share a token among the first ``n - ceil(t*n) + 1`` tokens
-of each.  Joining on those prefix tokens gives every true pair as a
-candidate while rare tokens keep the candidate groups small; every candidate
-is then verified exactly.  No pair is missed and no cross join is needed.
+Jaccard >= t must share k tokens among the first ``n - ceil(t*n) + k`` tokens
+of each.  Sets meet under the hashes of all combinations of k such tokens, so
+that common words alone bring few sets together.  A 64-bit summary of the
+tokens rules out nearly all wrong candidates before they are shuffled, and the
+rest are verified exactly.  No pair is missed and no cross join is needed.
 
 Clusters are the connected components of the pair graph, computed by
 min-label propagation with pointer jumping.  Each round's labels are
@@ -15,8 +16,11 @@ written to the shared work folder to cut the lineage.
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import computed_once, written
@@ -32,15 +36,9 @@ def title_tokens(stories: DataFrame, key: str = "canonical_url", title: str = "t
     return computed_once(keyed, tokens=toks.alias("tokens")).select("key", "tokens").where(F.size("tokens") > 0)
 
 
-def _prefix_len(n, t: Fraction):
-    """``n - ceil(t * n) + 1`` in exact integer arithmetic."""
-    num, den = t.numerator, t.denominator
-    return n - F.floor((n * num + den - 1) / den).cast("int") + 1
-
-
 def _token_groups(stories: DataFrame, key: str, title: str) -> tuple[DataFrame, DataFrame]:
     """The distinct token sets, each keyed by its smallest story, and ``(key, first)`` of every story."""
-    sets = title_tokens(stories, key, title).select("key", F.sort_array("tokens").alias("tokens"))
+    sets = written(title_tokens(stories, key, title).select("key", F.sort_array("tokens").alias("tokens")), "title-tokens")
     firsts = sets.groupBy("tokens").agg(F.min("key").alias("first"))
     return firsts.select(F.col("first").alias("key"), "tokens"), sets.join(firsts, "tokens").select("key", "first").distinct()
 
@@ -68,35 +66,71 @@ def story_links(stories: DataFrame, threshold: float = 0.8, key: str = "canonica
     return _set_pairs(sets, threshold).select("url_a", "url_b").unionByName(copies)
 
 
+def _shared_count(n: int, t: Fraction) -> int:
+    """How many common tokens the larger set of a pair, with ``n`` tokens, is looked up by.
+
+    Two different sets with Jaccard >= t share at least t / (1 - t) tokens.  More tokens
+    find fewer wrong candidates, but large sets would have too many combinations.
+    """
+    least = -(-t.numerator // (t.denominator - t.numerator)) if t < 1 else 4
+    return max(1, min(least, 4 if n <= 20 else 3 if n <= 30 else 2 if n <= 100 else 1))
+
+
+def _token_keys(threshold: str):
+    """A function from token hashes, rarest first, to the keys under which a set meets similar ones."""
+
+    def run(words: pd.Series) -> pd.Series:
+        t, picks = Fraction(threshold), {}
+
+        def keys(own: np.ndarray) -> np.ndarray:
+            n, out = len(own), []
+            for k in {_shared_count(m, t) for m in range(n, int(n / t) + 1)}:
+                p = min(n, n - -(-n * t.numerator // t.denominator) + k)
+                if (p, k) not in picks:
+                    picks[p, k] = np.array(list(combinations(range(p), k)), int).reshape(-1, k)
+                mixed = np.full(len(picks[p, k]), k, np.uint64)
+                for column in picks[p, k].T:
+                    mixed = (mixed ^ own[column].astype(np.int64).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                    mixed ^= mixed >> np.uint64(32)
+                out.append(mixed.view(np.int64))
+            return np.concatenate(out)
+
+        return words.map(keys)
+
+    return F.pandas_udf(run, "array<bigint>")
+
+
+def _candidates(sets: DataFrame, t: Fraction) -> DataFrame:
+    """Pairs ``(id_a, id_b)`` of token sets ``(id, tokens)`` that may be similar; no similar pair is missing."""
+    num, den = t.numerator, t.denominator
+    exploded = sets.select("id", F.explode("tokens").alias("token"))
+    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    word = F.xxhash64("token").alias("word")
+    ranked = exploded.join(freq, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", word)))["word"].alias("words"))
+    # one of 64 bits a token: bits that differ are at most as many as tokens that differ
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)).cast("int"))
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc.bitwiseOR(bit(w)))
+    entries = ranked.select("id", F.size("words").alias("n"), bits.alias("bits"), F.explode(_token_keys(str(t))("words")).alias("key"))
+    a, b = (entries.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "bits")]) for x in "ab")
+    differ = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    return a.join(b, "key").where(
+        (F.col("id_a") < F.col("id_b"))
+        & (F.least("n_a", "n_b") * den >= F.greatest("n_a", "n_b") * num)
+        & (differ * (den + num) <= (F.col("n_a") + F.col("n_b")) * (den - num))
+    ).select("id_a", "id_b").distinct()
+
+
 def _set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Similar pairs of distinct token sets ``(key, tokens)``."""
     t = Fraction(str(threshold))
-    exploded = sets.select("key", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "token")
-    order = Window.partitionBy("key").orderBy("df", "token")
-    prefix = ranked.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= _prefix_len(F.col("n"), t))
-    a = prefix.select(F.col("token"), F.col("key").alias("url_a"), F.col("n").alias("n_a"))
-    b = prefix.select(F.col("token"), F.col("key").alias("url_b"), F.col("n").alias("n_b"))
     num, den = t.numerator, t.denominator
-    cand = (
-        a.join(b, "token")
-        .where(F.col("url_a") < F.col("url_b"))
-        .where(
-            (F.least("n_a", "n_b") * den >= F.greatest("n_a", "n_b") * num)
-        )
-        .select("url_a", "url_b")
-        .distinct()
-    )
-    ta = sets.select(F.col("key").alias("url_a"), F.col("tokens").alias("ta"))
-    tb = sets.select(F.col("key").alias("url_b"), F.col("tokens").alias("tb"))
-    verified = cand.join(ta, "url_a").join(tb, "url_b")
-    inter = F.size(F.array_intersect("ta", "tb"))
-    union = F.size(F.array_union("ta", "tb"))
-    return verified.select(
-        "url_a", "url_b", inter.alias("_i"), union.alias("_u")
-    ).where(F.col("_i") * den >= F.col("_u") * num).select(
-        "url_a", "url_b", (F.col("_i") / F.col("_u")).cast("double").alias("jaccard")
+    sets = written(sets.withColumn("id", F.monotonically_increasing_id()), "title-sets")
+    cand = _candidates(sets, t)
+    ta, tb = (sets.select(F.col("id").alias(f"id_{x}"), F.col("key").alias(x), F.col("tokens").alias(f"t{x}")) for x in "ab")
+    inter, union = F.size(F.array_intersect("ta", "tb")), F.size(F.array_union("ta", "tb"))
+    verified = cand.join(ta, "id_a").join(tb, "id_b").select("a", "b", inter.alias("_i"), union.alias("_u"))
+    return verified.where((F.col("a") != F.col("b")) & (F.col("_i") * den >= F.col("_u") * num)).select(
+        F.least("a", "b").alias("url_a"), F.greatest("a", "b").alias("url_b"), (F.col("_i") / F.col("_u")).cast("double").alias("jaccard")
     )
 
 
