@@ -10,7 +10,8 @@ rest are verified exactly.  No pair is missed and no cross join is needed.
 
 Clusters are the connected components of the pair graph, computed by
 min-label propagation with pointer jumping.  Each round's labels are
-written to the shared work folder to cut the lineage.
+written to the shared work folder to cut the lineage.  Stories with the words of
+another one take its cluster at the end, so copies are not shuffled every round.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..runtime import computed_once, written
+from ..runtime import computed_once, written, written_lookup
 
 TOKEN = r"[\p{L}\p{N}]+"
 SLICES = 64  # into how many parts the rows of one component are cut
@@ -37,10 +38,21 @@ def title_tokens(stories: DataFrame, key: str = "canonical_url", title: str = "t
 
 
 def _token_groups(stories: DataFrame, key: str, title: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct token sets, each keyed by its smallest story, and ``(key, first)`` of every story."""
-    sets = written(title_tokens(stories, key, title).select("key", F.sort_array("tokens").alias("tokens")), "title-tokens")
-    firsts = sets.groupBy("tokens").agg(F.min("key").alias("first"))
-    return firsts.select(F.col("first").alias("key"), "tokens"), sets.join(firsts, "tokens").select("key", "first").distinct()
+    """The distinct token sets ``(id, key, tokens)``, each keyed by its smallest story, and the
+    other stories of each set: ``(first, key, single)``, where a ``single`` story has no other set.
+
+    Stories find their set by a digest.  Few sets have several stories, so the table of those
+    is mostly small enough to send to every task, and the stories stay where they are.
+    """
+    digest = F.substring(F.unhex(F.sha2(F.concat_ws(" ", "tokens"), 256)), 1, 16)
+    own = title_tokens(stories, key, title).select("key", F.sort_array("tokens").alias("tokens")).distinct()
+    single = F.count(F.lit(1)).over(Window.partitionBy("key")) == 1
+    rows = written(own.select("key", "tokens", digest.alias("digest"), single.alias("single")), "title-tokens")
+    sets = rows.groupBy("digest").agg(F.min("key").alias("key"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("stories"))
+    sets = written(sets.withColumn("id", F.monotonically_increasing_id()), "title-sets")
+    shared = written_lookup(sets.where(F.col("stories") > 1).select("digest", F.col("key").alias("first")), "shared-titles")
+    others = rows.select("key", "digest", "single").join(shared, "digest").where(F.col("key") != F.col("first"))
+    return sets.select("id", "key", "tokens"), others.select("first", "key", "single")
 
 
 def similar_pairs(stories: DataFrame, threshold: float = 0.8, key: str = "canonical_url", title: str = "title") -> DataFrame:
@@ -49,7 +61,9 @@ def similar_pairs(stories: DataFrame, threshold: float = 0.8, key: str = "canoni
     Distinct token sets are compared once; the stories that share one enter only
     when the pairs are listed.
     """
-    sets, members = _token_groups(stories, key, title)
+    sets, others = _token_groups(stories, key, title)
+    firsts = sets.where(F.col("key").isNotNull()).select(F.col("key").alias("first"), "key")
+    members = firsts.unionByName(others.select("first", "key"))
     pairs = _set_pairs(sets, threshold)
     own = sets.select(F.col("key").alias("url_a"), F.col("key").alias("url_b"), F.lit(1.0).alias("jaccard"))
     a, b = (members.select(F.col("first").alias(f"url_{x}"), F.col("key").alias(x)) for x in "ab")
@@ -60,10 +74,13 @@ def similar_pairs(stories: DataFrame, threshold: float = 0.8, key: str = "canoni
 
 def story_links(stories: DataFrame, threshold: float = 0.8, key: str = "canonical_url", title: str = "title") -> DataFrame:
     """Enough pairs to connect all similar stories: those of distinct token sets,
-    and every further story with the same set linked to the first one."""
-    sets, members = _token_groups(stories, key, title)
-    copies = members.where(F.col("key") != F.col("first")).select(F.col("first").alias("url_a"), F.col("key").alias("url_b"))
-    return _set_pairs(sets, threshold).select("url_a", "url_b").unionByName(copies)
+    and every further story with the same set linked to the first one.
+
+    ``leaf`` marks pairs whose ``url_b`` is in no other pair.
+    """
+    sets, others = _token_groups(stories, key, title)
+    copies = others.select(F.col("first").alias("url_a"), F.col("key").alias("url_b"), F.col("single").alias("leaf"))
+    return _set_pairs(sets, threshold).select("url_a", "url_b", F.lit(False).alias("leaf")).unionByName(copies)
 
 
 def _shared_count(n: int, t: Fraction) -> int:
@@ -121,10 +138,9 @@ def _candidates(sets: DataFrame, t: Fraction) -> DataFrame:
 
 
 def _set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Similar pairs of distinct token sets ``(key, tokens)``."""
+    """Similar pairs of distinct token sets ``(id, key, tokens)``."""
     t = Fraction(str(threshold))
     num, den = t.numerator, t.denominator
-    sets = written(sets.withColumn("id", F.monotonically_increasing_id()), "title-sets")
     cand = _candidates(sets, t)
     ta, tb = (sets.select(F.col("id").alias(f"id_{x}"), F.col("key").alias(x), F.col("tokens").alias(f"t{x}")) for x in "ab")
     inter, union = F.size(F.array_intersect("ta", "tb")), F.size(F.array_union("ta", "tb"))
@@ -174,9 +190,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def story_clusters(pairs: DataFrame) -> DataFrame:
-    """Clusters of near-duplicate stories: component id and size per story."""
-    comp = connected_components(pairs.select(F.col("url_a").alias("src"), F.col("url_b").alias("dst")))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node").alias("canonical_url"), F.col("component").alias("cluster_id"), "cluster_size"
+    """Clusters of near-duplicate stories: component id and size per story.
+
+    Pairs may be marked as ``leaf`` (see ``story_links``).  Such a story takes the
+    cluster of its ``url_a``, which must be the smaller URL, and does not take part
+    in the rounds that connect the others.
+    """
+    leaf = F.col("leaf") if "leaf" in pairs.columns else F.lit(False)
+    comp = connected_components(pairs.where(~leaf).select(F.col("url_a").alias("src"), F.col("url_b").alias("dst")))
+    leaves = pairs.where(leaf).select("url_a", "url_b")
+    known = comp.select(F.col("node").alias("url_a"), "component", F.lit(1).alias("n"))
+    held = leaves.groupBy("url_a").agg(F.count(F.lit(1)).alias("n")).select("url_a", F.lit(None).cast("string").alias("component"), "n")
+    heads = known.unionByName(held).groupBy("url_a").agg(
+        F.coalesce(F.max("component"), "url_a").alias("cluster_id"), (F.sum("n") + F.when(F.max("component").isNull(), 1).otherwise(0)).alias("n")
     )
+    heads = written(heads, "cluster-heads")
+    sizes = heads.groupBy("cluster_id").agg(F.sum("n").alias("cluster_size"))
+    heads = written_lookup(heads.select("url_a", "cluster_id").join(sizes, "cluster_id"), "cluster-heads")
+    columns = "cluster_id", "cluster_size"
+    own = heads.select(F.col("url_a").alias("canonical_url"), *columns)
+    return own.unionByName(leaves.join(heads, "url_a").select(F.col("url_b").alias("canonical_url"), *columns))

@@ -493,12 +493,12 @@ def approx_title_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of stories whose current titles share almost all words."""
-    return similarity.similar_pairs(warehouse.latest_story_version(_warehouse(spark, base)))
+    return similarity.similar_pairs(warehouse.latest_titles(_warehouse(spark, base)))
 
 
 def story_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Connected components of the near-duplicate title relation."""
-    return similarity.story_clusters(similarity.story_links(warehouse.latest_story_version(_warehouse(spark, base))))
+    return similarity.story_clusters(similarity.story_links(warehouse.latest_titles(_warehouse(spark, base))))
 
 
 # --- streaming jobs over the stored tables ----------------------------------
