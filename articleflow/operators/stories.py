@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..contract import UNKNOWN_AUTHOR
 from ..functions.text import PY_WHITESPACE, canonical_url, has_text, iso_to_timestamp, seconds_between
+from ..runtime import written, written_lookup
 from .fetches import distinct_fetches, is_ok, page_metadata
 from .warehouse import WAREHOUSE_COLUMNS, latest_story_version, micros_desc
 
@@ -73,13 +74,22 @@ def syndication_origins(wh: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per story of a cluster of copies: the story that appeared first, and the delay since.
 
     ``clusters`` has ``canonical_url`` and ``cluster_id``.  Stories without a scrape
-    time come last; equal times go to the smallest URL.
+    time come last; equal times go to the smallest URL.  Only stories whose rows name
+    different sources need the whole rows compared to find the newest.
     """
-    seen = wh.groupBy(canonical_url("url").alias("canonical_url")).agg(F.min(iso_to_timestamp("scraped_at")).alias("first_scraped_at"))
-    sources = latest_story_version(wh).select("canonical_url", "source")
-    rows = clusters.select("canonical_url", "cluster_id").join(seen, "canonical_url").join(sources, "canonical_url")
+    story, unnamed = canonical_url("url").alias("canonical_url"), F.col("source").isNull()
+    seen = wh.groupBy(story).agg(
+        F.min(iso_to_timestamp("scraped_at")).alias("first_scraped_at"), F.min("source").alias("_source"),
+        (~F.min("source").eqNullSafe(F.max("source")) | (F.bool_or(unnamed) & ~F.bool_and(unnamed))).alias("_mixed"),
+    )
+    rows = written(clusters.select("canonical_url", "cluster_id").join(seen, "canonical_url"), "clustered-stories")
+    mixed = written_lookup(rows.where("_mixed").select("canonical_url"), "stories-of-several-sources")
+    newest = latest_story_version(wh.withColumn("canonical_url", story).join(mixed, "canonical_url", "left_semi").drop("canonical_url"))
+    rows = rows.join(written_lookup(newest.select("canonical_url", "source"), "newest-sources"), "canonical_url", "left")
+    rows = rows.withColumn("source", F.when(F.col("_mixed"), F.col("source")).otherwise(F.col("_source")))
     at = F.col("first_scraped_at")
     first = rows.groupBy("cluster_id").agg(F.min(F.struct(at.isNull().alias("late"), at.alias("at"), F.col("canonical_url").alias("url"))).alias("_o"))
+    first = written_lookup(first, "cluster-origins")
     return rows.join(first, "cluster_id").select(
         "canonical_url", "cluster_id", "source", "first_scraped_at", F.col("_o.url").alias("origin_url"),
         seconds_between("first_scraped_at", "_o.at").alias("lag_seconds"),
