@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import hash_sample, hash_share, written
+from .common import bound_batches, hash_sample, hash_share, written
 
 NAMED = (
     r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
@@ -258,7 +258,7 @@ def fit_field(docs: DataFrame, max_docs: int = 5_000, max_chains: int = 4_000) -
         found = written(found.where(F.array_contains("tags", BEGIN) == match), "secret-examples")
         return hash_sample(found, max_chains // 4 if match else max_chains * 3 // 4, "doc_id", "n").collect()
 
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    texts = bound_batches(docs).select("doc_id", "text").where(F.col("text").isNotNull())
     # patterns are looked for once; only the ids of their documents are kept
     with_match = sample(written(texts.where(F.col("text").rlike(MATCH)).select("doc_id"), "secret-documents"), True)
     if not with_match:

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .byte_tokens import byte_level_encoder
+from .common import bound_batches
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -130,4 +131,4 @@ def pack_documents(docs: DataFrame, config: str, capacity: int = 2048, end_id: i
         packer.pack()
         yield packer.drain()
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    return bound_batches(docs).select("doc_id", "text").mapInPandas(run, SCHEMA)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import computed_once
-from .common import labelled_sample, written
+from .common import bound_batches, labelled_sample, written
 
 TOKEN = re.compile(r"[^\W\d_]+")
 STEMS = (7, 6, 5, 4)
@@ -128,7 +128,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> T
     counts as toxic.  The final lexicon comes from the whole sample.  Without
     toxic examples nothing scores above 0.5.
     """
-    sample = labelled_sample(docs, labels, "toxic", per_class, 5, 0)
+    sample = labelled_sample(bound_batches(docs), labels, "toxic", per_class, 5, 0)
     sample = written(sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))), "toxicity-sample")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     placed = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i - 1).alias("before")))

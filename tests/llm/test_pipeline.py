@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from articleflow.llm import queries
 from articleflow.llm.common import maybe_listed
+from tests.test_runtime import largest_batch
 
 SCHEMA = (
     "doc_id long, text string, lang string, source string, n_chars long, "
@@ -73,6 +74,16 @@ def test_packed_result_holds_every_kept_document(spark, folders):
     assert corpus_pipeline.run(spark, folders["empty"]).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_copies, corpus_pipeline.mask_secrets, corpus_pipeline.pack_tokens])
+def test_texts_reach_python_in_small_batches(spark, folders, stage):
+    fresh = spark.newSession()
+    stage(fresh, fresh.read.parquet(f"{folders['empty']}/documents.parquet"), folders["empty"])
+    texts = fresh.range(0, 60, 1, 1).select(F.expr("repeat(' ', 100000)").alias("text"))
+    size = F.pandas_udf(lambda batch: batch.map(lambda _: batch.str.len().sum()), "long", F.PandasUDFType.SCALAR)
+    assert texts.select(size("text").alias("n")).agg({"n": "max"}).first()[0] < 1_500_000
+    assert largest_batch(texts, "text") < 1_500_000
+
+
 def test_only_rows_that_may_match_are_marked(spark):
     rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
     keys = rows.where("doc_id % 50 = 0")
